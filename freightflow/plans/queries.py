@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freightflow.operators import checks, drift, expand, metrics, perturb, reports, validate
+from freightflow.operators import forecast as fc
 from freightflow.plans import ingest, marts, monitor
 from freightflow.plans.models import star_models, valid_from_landed
 from freightflow.session import new_workspace
@@ -344,3 +345,93 @@ def append_reports(spark: SparkSession, root: str) -> DataFrame:
     return reports.append_reports(todays, f"{ws}/report_log", run_ts)
 
 
+
+
+# ---------------------------------------------------------------- forecasting
+
+
+def _demand_inputs(spark: SparkSession, root: str):
+    m = star_models(spark, root)
+    return m["fact_shipments"], m["dim_part"]
+
+
+def _trained(spark: SparkSession, root: str):
+    from freightflow.plans.forecasting import trained_for
+
+    return trained_for(spark, root, *_demand_inputs(spark, root))
+
+
+def daily_demand(spark: SparkSession, root: str) -> DataFrame:
+    return fc.daily_demand(*_demand_inputs(spark, root))
+
+
+def calendar_features(spark: SparkSession, root: str) -> DataFrame:
+    return fc.calendar_features(daily_demand(spark, root))
+
+
+def lag_features(spark: SparkSession, root: str) -> DataFrame:
+    return fc.lag_features(calendar_features(spark, root))
+
+
+def encode_parts(spark: SparkSession, root: str) -> DataFrame:
+    demand = daily_demand(spark, root)
+    return fc.encode_parts(demand, fc.fit_part_encoder(demand))
+
+
+def time_split(spark: SparkSession, root: str) -> DataFrame:
+    return fc.time_split(lag_features(spark, root)).select(
+        "order_date", "part_name", "total_quantity", "split"
+    )
+
+
+def train_demand_model(spark: SparkSession, root: str) -> DataFrame:
+    trained = _trained(spark, root)
+    return fc.score_holdout(trained.split, trained.model.predict)
+
+
+def evaluate_forecast(spark: SparkSession, root: str) -> DataFrame:
+    from freightflow.plans.forecasting import holdout_report
+
+    return holdout_report(_trained(spark, root))
+
+
+def feature_layout(spark: SparkSession, root: str) -> DataFrame:
+    """The layout stored beside the saved model."""
+    trained = _trained(spark, root)
+    return spark.read.parquet(f"{trained.model_dir}/feature_layout").orderBy("feature_position")
+
+
+def recursive_forecast(spark: SparkSession, root: str) -> DataFrame:
+    from freightflow.plans.forecasting import roll_forward
+
+    return roll_forward(spark, _trained(spark, root))
+
+
+def naive_recursive_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return fc.recursive_forecast(daily_demand(spark, root), fc.rolling_mean_predictor)
+
+
+def forecast_totals(spark: SparkSession, root: str) -> DataFrame:
+    return metrics.forecast_totals(recursive_forecast(spark, root))
+
+
+def top_forecast_parts(spark: SparkSession, root: str) -> DataFrame:
+    return metrics.top_forecast_parts(recursive_forecast(spark, root))
+
+
+def demand_forecast_run(spark: SparkSession, root: str) -> DataFrame:
+    """Train on the whole landed history, evaluate, save the model and
+    replace the demand_forecast table; returns the written forecast."""
+    from freightflow.plans.forecasting import demand_forecast_run as run
+
+    ws = new_workspace(spark, "demand-forecast")
+    fact, parts = _demand_inputs(spark, root)
+    return run(spark, fact, parts, ws, f"{ws}/demand_forecast")
+
+
+def write_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Replace the demand_forecast table with the newest forecast."""
+    ws = new_workspace(spark, "forecast-table")
+    target = f"{ws}/demand_forecast"
+    overwrite_parquet(recursive_forecast(spark, root), target)
+    return spark.read.parquet(target)
