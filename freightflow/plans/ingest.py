@@ -51,7 +51,8 @@ def ingest_batch(landed: DataFrame, staged_path: str, quarantine_path: str, run_
 
 
 def ingest_by_load_day(landed: DataFrame, staged_path: str, quarantine_path: str,
-                       gate_path: str, threshold: float = 0.10) -> DataFrame:
+                       gate_path: str, threshold: float = 0.10,
+                       replace_gate_days: bool = False) -> DataFrame:
     """Validate each load day (calendar day of loaded_at) as its own batch.
 
     Repeated ids count within their day. Staged rows go to
@@ -60,7 +61,9 @@ def ingest_by_load_day(landed: DataFrame, staged_path: str, quarantine_path: str
     rerunning or resuming a day gives the same contents as one clean run. All
     days are processed in one distributed pass (the day is part of every key),
     and a failed day is marked ``passed = false`` for the caller to act on.
-    The gate table holds one row per day and is rewritten as a whole.
+    The gate table holds one row per day; it is rewritten as a whole, or with
+    ``replace_gate_days`` only for the days of this run (used when days
+    arrive over time).
     """
     with_day = landed.withColumn("load_date", F.to_date("loaded_at"))
     annotated = annotate_shipments(with_day, batch_keys=["load_date"]).persist(
@@ -71,7 +74,10 @@ def ingest_by_load_day(landed: DataFrame, staged_path: str, quarantine_path: str
         rejects = quarantined_shipments(annotated).withColumnRenamed("load_date", "run_date")
         replace_partitions(rejects, quarantine_path, ["run_date"])
         gates = gate_counts(annotated, threshold, group_by=["load_date"])
-        overwrite_parquet(gates.coalesce(1), gate_path)
+        if replace_gate_days:
+            replace_partitions(gates, gate_path, ["load_date"])
+        else:
+            overwrite_parquet(gates.coalesce(1), gate_path)
     finally:
         annotated.unpersist()
     result = landed.sparkSession.read.parquet(gate_path).select("load_date", *GATE_COLUMNS)

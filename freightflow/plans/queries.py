@@ -435,3 +435,30 @@ def write_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
     target = f"{ws}/demand_forecast"
     overwrite_parquet(recursive_forecast(spark, root), target)
     return spark.read.parquet(target)
+
+
+# ---------------------------------------------------------------- streaming
+
+
+def streaming_shipment_ingest(spark: SparkSession, root: str) -> DataFrame:
+    from freightflow.streaming.ingest import streaming_shipment_ingest as run
+
+    return run(spark, root, new_workspace(spark, "stream-ingest"))
+
+
+def streaming_latest_shipment_status(spark: SparkSession, root: str) -> DataFrame:
+    from freightflow.streaming.scans import streaming_latest_shipment_status as run
+
+    return run(spark, root, new_workspace(spark, "stream-latest-status"))
+
+
+def streaming_hourly_scan_counts(spark: SparkSession, root: str) -> DataFrame:
+    from freightflow.streaming.scans import streaming_hourly_scan_counts as run
+
+    return run(spark, root, new_workspace(spark, "stream-hourly-scans"))
+
+
+def streaming_drift_monitor(spark: SparkSession, root: str) -> DataFrame:
+    from freightflow.streaming.drift import streaming_drift_monitor as run
+
+    return run(spark, root, new_workspace(spark, "stream-drift"))
