@@ -462,3 +462,13 @@ def streaming_drift_monitor(spark: SparkSession, root: str) -> DataFrame:
     from freightflow.streaming.drift import streaming_drift_monitor as run
 
     return run(spark, root, new_workspace(spark, "stream-drift"))
+
+
+# ---------------------------------------------------------------- the daily chain
+
+
+def daily_batch(spark: SparkSession, root: str) -> DataFrame:
+    """Run the whole daily chain; returns the step log."""
+    from freightflow.plans.batch import run_daily_batch
+
+    return run_daily_batch(spark, root, new_workspace(spark, "daily-batch"))
