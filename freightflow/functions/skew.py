@@ -6,14 +6,15 @@ placeholder such as 'n/a', or one massively re-sent record) that task becomes
 the whole job. Here the counts are still computed with map-side partial
 aggregation, and then:
 
-* keys holding at least ``hot_share`` of all rows are found from the counts;
-  there can be at most ``1 / hot_share`` of them, so broadcasting them is
-  bounded no matter how large the table grows;
-* rows of hot keys (and rows with a NULL key, which match nothing) get their
-  count from that broadcast and a spreading salt, so they are scattered over
-  all shuffle partitions instead of one;
+* the ``max_hot_keys`` keys with the largest counts are taken as a top-k
+  (each task keeps its own k best, so nothing unbounded is gathered). Any key
+  holding at least 1/max_hot_keys of all rows is necessarily among them, and
+  the broadcast holds at most ``max_hot_keys`` rows however large the table;
+* rows of those keys (and rows with a NULL key, which match nothing) get
+  their count from that broadcast and a spreading salt, so they are
+  scattered over all shuffle partitions instead of one;
 * every other row joins the remaining counts on (key, salt 0) by a normal
-  shuffle join.
+  shuffle join (or a broadcast, when AQE finds the counts small).
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def with_key_count(df: DataFrame, keys, out: str, hot_share: float = 0.001) -> DataFrame:
+def with_key_count(df: DataFrame, keys, out: str, max_hot_keys: int = 1000) -> DataFrame:
     """``df`` plus column ``out``: the number of rows of ``df`` sharing the row's
     key values; NULL for rows where any key column is NULL."""
     keys = list(keys)
@@ -38,10 +39,9 @@ def with_key_count(df: DataFrame, keys, out: str, hot_share: float = 0.001) -> D
         .groupBy(*keys)
         .agg(F.count(F.lit(1)).alias(out))
     )
-    total = counts.agg(F.sum(out).alias("_ff_total"))
     hot = (
-        counts.crossJoin(F.broadcast(total))
-        .where(F.col(out) >= F.col("_ff_total") * F.lit(hot_share))
+        counts.orderBy(F.desc(out), *keys)
+        .limit(max_hot_keys)
         .select(*keys, F.col(out).alias("_ff_hot_rows"))
     )
     cold = counts.join(F.broadcast(hot.select(*keys)), keys, "left_anti").withColumn(

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from freightflow.operators import star
 from freightflow.operators.validate import annotate_shipments, valid_shipments
+from freightflow.session import ensure_checkpoint_dir
 from freightflow.sources import tables
 
 
@@ -14,13 +15,21 @@ def valid_from_landed(landed: DataFrame) -> DataFrame:
     return valid_shipments(annotate_shipments(landed))
 
 
-def star_models(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+def star_models(spark: SparkSession, root: str, stage_once: bool = True) -> dict[str, DataFrame]:
     """Staging models, dimensions and facts from the landed tables at ``root``.
 
-    Nothing runs until a model is used; a job that uses several models should
-    persist or write the staged frames it reuses."""
+    The shipment dimensions and the shipment fact all derive from the staged
+    shipments. With ``stage_once`` (the default) the staged shipments are
+    validated once and written as a reliable checkpoint into the shared
+    checkpoint folder, so a query that uses several models (a fact and its
+    dimension, or the whole check suite) reads the staged rows instead of
+    repeating the validation for every model. Without it every model is a
+    lazy plan over the landed tables."""
     valid = valid_from_landed(tables.landed_shipments(spark, root))
     stg = star.stg_shipments(valid)
+    if stage_once:
+        ensure_checkpoint_dir(spark)
+        stg = stg.checkpoint(eager=True)
     stg_inv = star.stg_inventory_snapshots(tables.stock_snapshots(spark, root))
     stg_events = star.stg_status_history(tables.tracking_scans(spark, root))
     return models_from_staging(spark, stg, stg_inv, stg_events)

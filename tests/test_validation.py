@@ -87,7 +87,7 @@ def test_key_count_handles_a_hot_key_and_null_keys(spark):
     # A third of the rows share one id; every row must still get its exact count.
     ids = ["hot"] * 300 + [f"k{i % 200}" for i in range(600)] + [None] * 50
     df = spark.createDataFrame([(i,) for i in ids], "shipment_id string").repartition(7)
-    got = with_key_count(df, ["shipment_id"], "n", hot_share=0.05)
+    got = with_key_count(df, ["shipment_id"], "n", max_hot_keys=20)
     rows = got.groupBy("shipment_id", "n").count().collect()
     counts = {r.shipment_id: (r.n, r["count"]) for r in rows}
     assert counts["hot"] == (300, 300)
