@@ -79,3 +79,39 @@ def snapshot_grid(parts: DataFrame, warehouses: DataFrame, end_date: str = "2025
         "part_name",
         "warehouse_id",
     )
+
+
+def snapshot_coverage(stg_inventory: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Per warehouse and day between the first and last snapshot date: how
+    many catalog parts a complete history holds (parts_expected), how many
+    have a snapshot (parts_present) and how many are missing.
+
+    Days without any snapshot are included: each warehouse row is exploded
+    into the day range (two scalar subqueries), so the dense day x warehouse
+    frame is generated per row instead of joined, and the part dimension of
+    the grid is never materialised."""
+    dated = stg_inventory.where(F.col("snapshot_date").isNotNull() & F.col("warehouse_id").isNotNull())
+    names = catalog.select("part_name").where(F.col("part_name").isNotNull()).distinct()
+    expected = names.agg(F.count(F.lit(1))).scalar()
+    first_day = dated.agg(F.min("snapshot_date")).scalar()
+    last_day = dated.agg(F.max("snapshot_date")).scalar()
+    days = (
+        dated.select("warehouse_id").distinct()
+        .select("warehouse_id", F.explode(F.sequence(first_day, last_day)).alias("snapshot_date"))
+    )
+    present = (
+        dated.join(names, "part_name", "left_semi")
+        .groupBy("snapshot_date", "warehouse_id")
+        .agg(F.count_distinct("part_name").alias("parts_present"))
+    )
+    return (
+        days.join(present, ["snapshot_date", "warehouse_id"], "left")
+        .select(
+            "snapshot_date",
+            "warehouse_id",
+            expected.alias("parts_expected"),
+            F.coalesce(F.col("parts_present"), F.lit(0)).cast("bigint").alias("parts_present"),
+        )
+        .withColumn("parts_missing", F.col("parts_expected") - F.col("parts_present"))
+        .orderBy("snapshot_date", "warehouse_id")
+    )

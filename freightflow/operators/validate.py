@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from freightflow.functions.parse import PARSERS, parse_date, parse_double, parse_int
+from freightflow.functions.parse import PARSERS
 from freightflow.functions.skew import with_key_count
 from freightflow.sources.tables import LOAD_STAMP, SHIPMENT_COLUMNS
 
@@ -173,16 +173,16 @@ def conform_by_name(df: DataFrame, schema) -> DataFrame:
     return df.select(*out)
 
 
-__all__ = [
-    "annotate_shipments",
-    "coerce_shipment_types",
-    "conform_by_name",
-    "duplicate_shipment_ids",
-    "gate_counts",
-    "parse_date",
-    "parse_double",
-    "parse_int",
-    "quarantined_shipments",
-    "valid_shipments",
-    "validate_shipments",
-]
+
+
+def reject_reasons(annotated: DataFrame, group_by=("load_date",)) -> DataFrame:
+    """Rejected rows per group and rule message: each rejected row counts
+    once for every rule it fails. An aggregate over the exploded messages,
+    combined map-side."""
+    rejected = annotated.where(F.col("reason") != "")
+    return (
+        rejected.select(*group_by, F.explode(F.split("reason", "; ")).alias("rule_message"))
+        .groupBy(*group_by, "rule_message")
+        .agg(F.count(F.lit(1)).alias("rejected_rows"))
+        .orderBy(*group_by, F.desc("rejected_rows"), "rule_message")
+    )

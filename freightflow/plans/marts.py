@@ -6,7 +6,6 @@ import logging
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from freightflow.operators import star
 from freightflow.operators.checks import check_suite, raise_on_failures
@@ -68,6 +67,18 @@ def load_raw_tables(spark: SparkSession, root: str, target_root: str) -> DataFra
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
+def materialize_marts(models: dict[str, DataFrame], target: str) -> dict[str, DataFrame]:
+    """Expose the staging models as temporary views and write dimensions and
+    facts as tables under ``target``, replacing earlier content. Returns the
+    written marts."""
+    for name in STAGING:
+        models[name].createOrReplaceTempView(name)
+    for name in DIMENSIONS + FACTS:
+        overwrite_parquet(models[name], f"{target}/{name}")
+    spark = next(iter(models.values())).sparkSession
+    return {name: spark.read.parquet(f"{target}/{name}") for name in DIMENSIONS + FACTS}
+
+
 def build_star_schema(spark: SparkSession, raw_root: str, target: str,
                       stop_on_failure: bool = False) -> tuple[DataFrame, DataFrame]:
     """Build the marts from the typed raw tables under ``raw_root``.
@@ -83,14 +94,9 @@ def build_star_schema(spark: SparkSession, raw_root: str, target: str,
     stg_inv = spark.read.parquet(f"{raw_root}/inventory_snapshots")
     stg_events = spark.read.parquet(f"{raw_root}/shipment_status_history")
     try:
-        models = models_from_staging(spark, stg, stg_inv, stg_events)
-        for name in STAGING:
-            models[name].createOrReplaceTempView(name)
-        for name in DIMENSIONS + FACTS:
-            overwrite_parquet(models[name], f"{target}/{name}")
+        marts = materialize_marts(models_from_staging(spark, stg, stg_inv, stg_events), target)
     finally:
         stg.unpersist()
-    marts = {name: spark.read.parquet(f"{target}/{name}") for name in DIMENSIONS + FACTS}
     checked = {**{n: spark.table(n) for n in STAGING}, **marts}
     suite_path = f"{target}/_check_suite"
     overwrite_parquet(check_suite(checked), suite_path)
@@ -109,7 +115,3 @@ def materialized_facts(spark: SparkSession, root: str, target: str) -> dict[str,
     load_raw_tables(spark, root, f"{target}/raw")
     build_star_schema(spark, f"{target}/raw", f"{target}/marts")
     return {n: spark.read.parquet(f"{target}/marts/{n}") for n in DIMENSIONS + FACTS}
-
-
-def count_rows(df: DataFrame) -> int:
-    return df.select(F.lit(1)).count()

@@ -56,6 +56,12 @@ def quarantine_gate(spark: SparkSession, root: str) -> DataFrame:
     return ingest.ingest_batch(landed, f"{ws}/staged/shipments", f"{ws}/quarantine", run_date)
 
 
+def reject_reasons_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Rejected rows per load day and rule, each day validated on its own."""
+    landed = tables.landed_shipments(spark, root).withColumn("load_date", F.to_date("loaded_at"))
+    return validate.reject_reasons(validate.annotate_shipments(landed, batch_keys=["load_date"]))
+
+
 def daily_shipment_ingest(spark: SparkSession, root: str) -> DataFrame:
     ws = new_workspace(spark, "daily-ingest")
     return ingest.ingest_by_load_day(
@@ -95,6 +101,12 @@ def inventory_snapshot_grid(spark: SparkSession, root: str) -> DataFrame:
     return expand.snapshot_grid(tables.part_catalog(spark, root), tables.stock_snapshots(spark, root))
 
 
+def snapshot_coverage_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Catalog parts expected, present and missing per warehouse and day."""
+    stg_inv = star_models(spark, root, stage_once=False)["stg_inventory_snapshots"]
+    return expand.snapshot_coverage(stg_inv, tables.part_catalog(spark, root))
+
+
 def build_status_history(spark: SparkSession, root: str) -> DataFrame:
     ws = new_workspace(spark, "status-history")
     target = f"{ws}/shipment_status_history"

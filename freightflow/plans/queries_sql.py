@@ -26,7 +26,7 @@ def _date(col: str) -> str:
 
 
 # The validation chain: typed copies, reasons, valid rows, staged rows.
-SHIPMENT_CHAIN = f"""
+_CHAIN = f"""
 typed AS (
   SELECT *,
     CASE WHEN regexp_matches(trim(quantity), '^[+-]?[0-9]+$')
@@ -43,7 +43,7 @@ typed AS (
 annotated AS (
   SELECT *, concat_ws('; ',
     CASE WHEN shipment_id IS NULL OR trim(shipment_id) = '' THEN 'shipment_id is null' END,
-    CASE WHEN shipment_id IS NOT NULL AND count(*) OVER (PARTITION BY shipment_id) > 1
+    CASE WHEN shipment_id IS NOT NULL AND count(*) OVER (PARTITION BY {{scope}}) > 1
          THEN 'shipment_id is duplicate' END,
     CASE WHEN typed_quantity IS NULL THEN 'quantity cannot be coerced to int' END,
     CASE WHEN typed_quantity <= 0 THEN 'quantity is not a positive integer' END,
@@ -114,6 +114,14 @@ fact_inv AS (
 """
 
 
+def _chain(scope: str = "shipment_id") -> str:
+    """The chain with repeated ids counted within ``scope`` (a window key)."""
+    return _CHAIN.replace("{scope}", scope)
+
+
+SHIPMENT_CHAIN = _chain()
+
+
 def _with(body: str) -> str:
     return f"WITH {SHIPMENT_CHAIN}\n{body}"
 
@@ -347,6 +355,31 @@ FROM shipments_raw"""
 APPEND_REPORTS_SQL = """SELECT (SELECT max(run_ts) FROM report_log) AS run_ts, report_type, content
 FROM report_log
 WHERE CAST(run_ts AS DATE) = (SELECT CAST(max(run_ts) AS DATE) FROM report_log)"""
+REJECT_REASONS_BY_DAY_SQL = "WITH " + _chain("CAST(loaded_at AS DATE), shipment_id") + """
+SELECT load_date, rule_message, count(*) AS rejected_rows
+FROM (SELECT CAST(loaded_at AS DATE) AS load_date,
+             unnest(string_split(reason, '; ')) AS rule_message
+      FROM annotated WHERE reason <> '')
+GROUP BY ALL"""
+SNAPSHOT_COVERAGE_BY_DAY_SQL = f"""WITH stg_inv AS (
+  SELECT {_date("snapshot_date")} AS snapshot_date, part_name, warehouse_id FROM inventory_snapshots
+),
+dated AS (SELECT * FROM stg_inv WHERE snapshot_date IS NOT NULL AND warehouse_id IS NOT NULL),
+names AS (SELECT DISTINCT part_name FROM part_catalog WHERE part_name IS NOT NULL),
+days AS (
+  SELECT w.warehouse_id, CAST(d AS DATE) AS snapshot_date
+  FROM (SELECT DISTINCT warehouse_id FROM dated) w,
+       range((SELECT min(snapshot_date) FROM dated), (SELECT max(snapshot_date) FROM dated)
+             + INTERVAL 1 DAY, INTERVAL 1 DAY) t(d)
+),
+present AS (
+  SELECT snapshot_date, warehouse_id, count(DISTINCT part_name) AS parts_present
+  FROM dated WHERE part_name IN (SELECT part_name FROM names) GROUP BY ALL
+)
+SELECT d.snapshot_date, d.warehouse_id, (SELECT count(*) FROM names) AS parts_expected,
+       coalesce(p.parts_present, 0) AS parts_present,
+       (SELECT count(*) FROM names) - coalesce(p.parts_present, 0) AS parts_missing
+FROM days d LEFT JOIN present p USING (snapshot_date, warehouse_id)"""
 INVENTORY_SNAPSHOT_GRID_SQL = """SELECT CAST(d AS DATE) AS snapshot_date, p.part_name, w.warehouse_id
 FROM (SELECT DISTINCT part_name FROM part_catalog) p
 CROSS JOIN (SELECT DISTINCT warehouse_id FROM inventory_snapshots WHERE warehouse_id IS NOT NULL) w
@@ -402,4 +435,6 @@ EXPECTED_SQL = {
     "profile_batch": PROFILE_BATCH_SQL,
     "append_reports": APPEND_REPORTS_SQL,
     "inventory_snapshot_grid": INVENTORY_SNAPSHOT_GRID_SQL,
+    "reject_reasons_by_day": REJECT_REASONS_BY_DAY_SQL,
+    "snapshot_coverage_by_day": SNAPSHOT_COVERAGE_BY_DAY_SQL,
 }

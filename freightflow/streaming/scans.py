@@ -82,9 +82,9 @@ class LatestStatusTable:
 
     Each micro-batch reduces its scans to the best scan per shipment and
     stores them under ``updates/batch=<id>`` (replaced on replay). The table
-    is the best row per shipment over the compacted base and all updates, so
-    a late scan only wins when it ranks higher, whatever the arrival order;
-    ``compact`` folds the updates into a new base."""
+    is the best row per shipment over all updates (merge on read), so a late
+    scan only wins when it ranks higher, whatever the arrival order, and a
+    replayed batch cannot add a duplicate."""
 
     def __init__(self, spark: SparkSession, work: str):
         self.spark = spark
@@ -96,15 +96,11 @@ class LatestStatusTable:
 
     def current(self) -> DataFrame:
         updates = read_or_none(self.spark, self.updates)
-        base = read_or_none(self.spark, f"{self.work}/base")
-        parts = [d.select("shipment_id", "event_status", "event_ts", "event_sequence", "received_at")
-                 for d in (base, updates) if d is not None]
-        if not parts:
+        if updates is None:
             schema = ("shipment_id string, event_status string, event_ts timestamp_ntz, "
                       "event_sequence int, received_at timestamp_ntz")
             return self.spark.createDataFrame([], schema)
-        merged = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-        return best_scan_per_shipment(merged)
+        return best_scan_per_shipment(updates.drop("batch"))
 
     def run(self, stream: DataFrame) -> DataFrame:
         run_available(typed_scans(stream), self.handle_batch, f"{self.work}/_checkpoint",
