@@ -217,11 +217,16 @@ def drift_findings_all_runs(history: DataFrame, pct: float = 20.0, rise: float =
 
 def pair_profiles(current: DataFrame, previous: DataFrame | None) -> DataFrame:
     """Pairs from a current profile frame and an optional previous profile of
-    at most one row. The previous fields enter as scalar subqueries, each
-    evaluated once; an empty ``previous`` gives NULLs and ``has_prev`` false."""
+    at most one row. The previous profile enters as one scalar subquery (a
+    struct of its fields), evaluated once and shared by every use; an empty
+    ``previous`` gives NULLs and ``has_prev`` false."""
     if previous is None:
         prev_cols = {f"prev_{f}": F.lit(None) for f in PROFILE_FIELDS}
         return current.withColumns(prev_cols).withColumn("has_prev", F.lit(False))
-    prev_cols = {f"prev_{f}": previous.select(f).scalar() for f in PROFILE_FIELDS}
-    present = previous.select(F.lit(True)).scalar()
-    return current.withColumns(prev_cols).withColumn("has_prev", F.coalesce(present, F.lit(False)))
+    prev = previous.select(
+        F.struct(F.lit(True).alias("present"), *[F.col(f) for f in PROFILE_FIELDS])
+    ).scalar()
+    prev_cols = {f"prev_{f}": prev[f] for f in PROFILE_FIELDS}
+    return current.withColumns(prev_cols).withColumn(
+        "has_prev", F.coalesce(prev["present"], F.lit(False))
+    )

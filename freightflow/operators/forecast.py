@@ -245,7 +245,7 @@ def recursive_forecast(demand: DataFrame, predictor: Callable[[DataFrame], DataF
 
 
 def rolling_mean_predictor(rows: DataFrame) -> DataFrame:
-    """Baseline: predict the step's rolling_mean_7."""
+    """Naive forecast: predict the step's rolling_mean_7."""
     return rows.withColumn("prediction", F.col("rolling_mean_7").cast("double"))
 
 

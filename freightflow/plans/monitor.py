@@ -78,12 +78,12 @@ def findings_by_load_day(landed: DataFrame) -> DataFrame:
 def perturbation_findings(landed: DataFrame) -> DataFrame:
     """Each perturbation scenario (default parameters) against the untouched
     table: (scenario, check_name, column_name, value, previous_value,
-    current_value). The baseline profile is one aggregate shared by all."""
-    baseline = profile_batch(landed)
+    current_value). The untouched table is profiled once for all scenarios."""
+    untouched = profile_batch(landed)
     frames = []
     for name, perturb in SCENARIOS.items():
         current = profile_batch(perturb(landed))
-        found = drift_findings(pair_profiles(current, baseline), ids=[])
+        found = drift_findings(pair_profiles(current, untouched), ids=[])
         frames.append(found.select(F.lit(name).alias("scenario"), "*"))
     out = frames[0]
     for f in frames[1:]:

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the published queries return.
+"""Expected results as SQL (DuckDB dialect): what the published queries return.
 
 Each statement runs over the landed tables registered as views under their
 table names. They restate the rules independently of the Spark code: ids are

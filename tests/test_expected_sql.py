@@ -1,4 +1,4 @@
-"""Every query with a reference statement returns exactly the statement's
+"""Every query with an expected-result statement returns exactly the statement's
 rows, on the regular tables and on the copy full of NULLs and repeats."""
 
 import os
@@ -37,7 +37,7 @@ def views(data_dir):
 
 @pytest.mark.parametrize("name", sorted(EXPECTED_SQL))
 @pytest.mark.parametrize("which", ["regular", "odd"])
-def test_query_matches_reference_sql(spark, data_dir, views, name, which):
+def test_query_matches_expected_sql(spark, data_dir, views, name, which):
     folders = _folders(data_dir)
     if which == "odd" and len(folders) < 2:
         pytest.skip("no odd copy of the tables")
