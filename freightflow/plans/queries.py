@@ -75,7 +75,7 @@ def daily_shipment_ingest(spark: SparkSession, root: str) -> DataFrame:
 
 def _model(name: str):
     def query(spark: SparkSession, root: str) -> DataFrame:
-        return star_models(spark, root)[name]
+        return star_models(spark, root, stage_once=False)[name]
 
     query.__name__ = name
     query.__doc__ = f"The {name} model built from the landed tables."
@@ -140,7 +140,7 @@ def check_unique(spark: SparkSession, root: str) -> DataFrame:
 
 
 def check_accepted_values(spark: SparkSession, root: str) -> DataFrame:
-    return checks.check_accepted_values(star_models(spark, root))
+    return checks.check_accepted_values(star_models(spark, root, stage_once=False))
 
 
 def check_relationships(spark: SparkSession, root: str) -> DataFrame:
@@ -159,16 +159,20 @@ def _facts(spark: SparkSession, root: str):
     return m["fact_shipments"], m["dim_carrier"], m["fact_inventory_snapshot"]
 
 
+def _shipment_fact(spark: SparkSession, root: str) -> DataFrame:
+    return star_models(spark, root, stage_once=False)["fact_shipments"]
+
+
 def otif_pct(spark: SparkSession, root: str) -> DataFrame:
-    return metrics.otif_pct(_facts(spark, root)[0])
+    return metrics.otif_pct(_shipment_fact(spark, root))
 
 
 def avg_lead_time_days(spark: SparkSession, root: str) -> DataFrame:
-    return metrics.avg_lead_time_days(_facts(spark, root)[0])
+    return metrics.avg_lead_time_days(_shipment_fact(spark, root))
 
 
 def delay_rate_pct(spark: SparkSession, root: str) -> DataFrame:
-    return metrics.delay_rate_pct(_facts(spark, root)[0])
+    return metrics.delay_rate_pct(_shipment_fact(spark, root))
 
 
 def stockout_rate_pct(spark: SparkSession, root: str) -> DataFrame:
@@ -209,7 +213,7 @@ def daily_metrics(spark: SparkSession, root: str) -> DataFrame:
 
 
 def status_transition_avg_hours(spark: SparkSession, root: str) -> DataFrame:
-    events = star_models(spark, root)["fact_shipment_status_history"]
+    events = star_models(spark, root, stage_once=False)["fact_shipment_status_history"]
     return metrics.status_transition_avg_hours(events)
 
 
