@@ -25,9 +25,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def with_key_count(df: DataFrame, keys, out: str, max_hot_keys: int = 1000) -> DataFrame:
+def with_key_count(df: DataFrame, keys, out: str, max_hot_keys: int = 1000,
+                   repeated_only: bool = False) -> DataFrame:
     """``df`` plus column ``out``: the number of rows of ``df`` sharing the row's
-    key values; NULL for rows where any key column is NULL."""
+    key values; NULL for rows where any key column is NULL.
+
+    With ``repeated_only`` only keys carried by two or more rows get their
+    count (others get NULL). Repeated keys are usually a small share of all
+    keys, so the lookup side shrinks accordingly and AQE can broadcast it
+    instead of shuffling the rows."""
     keys = list(keys)
     cols = df.columns
     spark = df.sparkSession
@@ -39,6 +45,8 @@ def with_key_count(df: DataFrame, keys, out: str, max_hot_keys: int = 1000) -> D
         .groupBy(*keys)
         .agg(F.count(F.lit(1)).alias(out))
     )
+    if repeated_only:
+        counts = counts.where(F.col(out) > 1)
     hot = (
         counts.orderBy(F.desc(out), *keys)
         .limit(max_hot_keys)

@@ -97,8 +97,10 @@ def annotate_shipments(df: DataFrame, batch_keys=()) -> DataFrame:
     ``batch_keys`` names columns that split the input into independent batches
     (for example the load day); repeated ids are counted within a batch only.
     """
-    counted = with_key_count(coerce_shipment_types(df), [*batch_keys, "shipment_id"], _ID_ROWS)
-    annotated = annotate_reasons(counted, shipment_rules(F.col(_ID_ROWS) > 1))
+    counted = with_key_count(
+        coerce_shipment_types(df), [*batch_keys, "shipment_id"], _ID_ROWS, repeated_only=True
+    )
+    annotated = annotate_reasons(counted, shipment_rules(F.col(_ID_ROWS).isNotNull()))
     return annotated.drop(_ID_ROWS)
 
 

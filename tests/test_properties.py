@@ -16,12 +16,20 @@ SETTINGS = settings(max_examples=12, deadline=None,
 
 
 @SETTINGS
-@given(keys=st.lists(ids, min_size=0, max_size=60), parts=st.integers(1, 9), hot=st.integers(1, 4))
-def test_key_count_equals_a_plain_count(spark, keys, parts, hot):
+@given(keys=st.lists(ids, min_size=0, max_size=60), parts=st.integers(1, 9), hot=st.integers(1, 4),
+       repeated_only=st.booleans())
+def test_key_count_equals_a_plain_count(spark, keys, parts, hot, repeated_only):
     df = spark.createDataFrame([(k, i) for i, k in enumerate(keys)], "k string, i int").repartition(parts)
-    got = {r.i: r.n for r in with_key_count(df, ["k"], "n", max_hot_keys=hot).collect()}
+    out = with_key_count(df, ["k"], "n", max_hot_keys=hot, repeated_only=repeated_only)
+    got = {r.i: r.n for r in out.collect()}
     plain = Counter(k for k in keys if k is not None)
-    assert got == {i: (plain[k] if k is not None else None) for i, k in enumerate(keys)}
+
+    def expected(k):
+        if k is None or (repeated_only and plain[k] < 2):
+            return None
+        return plain[k]
+
+    assert got == {i: expected(k) for i, k in enumerate(keys)}
 
 
 quantities = st.sampled_from(["1", "0", "-3", " 7", "abc", "12.5", None])
