@@ -44,9 +44,13 @@ def append_profile(batch: DataFrame, history_path: str, run_id: int, feed: str,
 
 def latest_load_day(landed: DataFrame) -> DataFrame:
     """The rows loaded on the latest load day (calendar day of loaded_at).
-    The day is a scalar subquery, so a day-partitioned table is pruned."""
-    latest = landed.agg(F.max(F.to_date("loaded_at"))).scalar()
-    return landed.where(F.to_date("loaded_at") == latest)
+
+    The day's start is a scalar subquery evaluated once; the filter is a
+    half-open range on loaded_at itself (not a function of it), so it is a
+    plain comparison that Parquet row-group statistics can skip on."""
+    start = landed.agg(F.max(F.to_date("loaded_at")).cast("timestamp_ntz")).scalar()
+    stamp = F.col("loaded_at")
+    return landed.where((stamp >= start) & (stamp < start + F.expr("INTERVAL 1 DAY")))
 
 
 def drift_monitor_run(spark: SparkSession, batch: DataFrame, history_path: str, findings_path: str,
