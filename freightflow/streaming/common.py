@@ -30,17 +30,24 @@ def landed_stream(spark: SparkSession, root: str, table: str,
 
 
 def run_available(stream: DataFrame, handle_batch: Callable[[DataFrame, int], None],
-                  checkpoint: str, name: str, output_mode: str = "append") -> StreamingQuery:
-    """Process everything available now through ``handle_batch`` and stop.
-    Rerunning with the same checkpoint resumes after the last committed batch."""
-    query = (
+                  checkpoint: str, name: str, output_mode: str = "append",
+                  processing_time: str | None = None) -> StreamingQuery:
+    """Run ``handle_batch`` on every micro-batch of ``stream``.
+
+    By default everything available now is processed and the call returns
+    when it is done; rerunning with the same checkpoint resumes after the last
+    committed batch. With ``processing_time`` (for example "1 minute") the
+    query keeps running on that trigger and is returned at once; the caller
+    owns it (``awaitTermination`` / ``stop``)."""
+    writer = (
         stream.writeStream.queryName(name)
         .outputMode(output_mode)
         .foreachBatch(handle_batch)
         .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
     )
+    if processing_time:
+        return writer.trigger(processingTime=processing_time).start()
+    query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
     return query
 
