@@ -5,6 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from freightflow.operators import forecast as fc
+from freightflow.plans import queries
 from freightflow.plans.forecasting import load_model, save_model
 
 DEMAND = "order_date date, part_name string, total_quantity bigint"
@@ -76,3 +77,13 @@ def test_every_part_gets_seven_rows_and_the_model_round_trips(spark, tmp_path):
 def test_evaluation_has_no_row_for_an_empty_holdout(spark):
     empty = spark.createDataFrame([], "total_quantity bigint, prediction double")
     assert fc.evaluate_forecast(empty).count() == 0
+
+
+def test_model_beats_the_previous_value_on_the_holdout(spark, data_dir):
+    root = f"{data_dir}/sf0.01"
+    trained = queries._trained(spark, root)
+    model = fc.evaluate_forecast(fc.score_holdout(trained.split, trained.model.predict)).first()
+    naive = fc.evaluate_forecast(fc.score_holdout(trained.split, fc.lag_1_predictor)).first()
+    assert model.test_rows == naive.test_rows > 0
+    assert 0 <= model.mae <= model.rmse
+    assert model.mae <= naive.mae
