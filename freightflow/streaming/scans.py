@@ -82,9 +82,15 @@ class LatestStatusTable:
 
     Each micro-batch reduces its scans to the best scan per shipment and
     stores them under ``updates/batch=<id>`` (replaced on replay). The table
-    is the best row per shipment over all updates (merge on read), so a late
+    is the best row per shipment over the updates (merge on read), so a late
     scan only wins when it ranks higher, whatever the arrival order, and a
-    replayed batch cannot add a duplicate."""
+    replayed batch cannot add a duplicate.
+
+    ``compact`` writes the current table as a base covering every batch up to
+    the newest one (``base/upto=<id>``); readers then take the newest base
+    plus only the later batches, which partition pruning skips to. Nothing is
+    deleted, and taking the best row is idempotent, so a base that overlaps
+    later updates is still correct."""
 
     def __init__(self, spark: SparkSession, work: str):
         self.spark = spark
@@ -95,12 +101,29 @@ class LatestStatusTable:
         overwrite_parquet(best_scan_per_shipment(batch), f"{self.updates}/batch={batch_id}")
 
     def current(self) -> DataFrame:
+        cols = ["shipment_id", "event_status", "event_ts", "event_sequence", "received_at"]
         updates = read_or_none(self.spark, self.updates)
-        if updates is None:
+        base = read_or_none(self.spark, f"{self.work}/base")
+        if base is not None:
+            upto = base.agg(F.max("upto")).first()[0]
+            base = base.where(F.col("upto") == upto).select(*cols)
+            if updates is not None:
+                updates = updates.where(F.col("batch") > upto)
+        parts = [d.select(*cols) for d in (base, updates) if d is not None]
+        if not parts:
             schema = ("shipment_id string, event_status string, event_ts timestamp_ntz, "
                       "event_sequence int, received_at timestamp_ntz")
             return self.spark.createDataFrame([], schema)
-        return best_scan_per_shipment(updates.drop("batch"))
+        merged = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+        return best_scan_per_shipment(merged)
+
+    def compact(self) -> None:
+        """Fold every stored batch into a new base."""
+        updates = read_or_none(self.spark, self.updates)
+        if updates is None:
+            return
+        upto = updates.agg(F.max("batch")).first()[0]
+        overwrite_parquet(self.current(), f"{self.work}/base/upto={upto}")
 
     def run(self, stream: DataFrame) -> DataFrame:
         run_available(typed_scans(stream), self.handle_batch, f"{self.work}/_checkpoint",

@@ -69,6 +69,8 @@ def test_scan_streams_resume_and_match_batch(spark, data_dir, tmp_path):
     streaming_hourly_scan_counts(spark, root, hourly_work, 1)
     LatestStatusTable(spark, latest_work).run(landed_stream(spark, root, "shipment_events", 1))
     land()
+    LatestStatusTable(spark, latest_work).run(landed_stream(spark, root, "shipment_events", 1))
+    LatestStatusTable(spark, latest_work).compact()
     land()
     hourly = streaming_hourly_scan_counts(spark, root, hourly_work, 1)
     latest = LatestStatusTable(spark, latest_work).run(landed_stream(spark, root, "shipment_events", 1))
