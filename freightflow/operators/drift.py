@@ -85,8 +85,12 @@ def history_pairs(history: DataFrame) -> DataFrame:
 
 def consecutive_pairs(profiles: DataFrame, order_col: str) -> DataFrame:
     """Pairs for a frame of per-batch profiles (e.g. one per load day): each
-    batch with the previous batch present. One row per batch."""
-    w = Window.partitionBy(F.lit(0)).orderBy(order_col)
+    batch with the previous batch present.
+
+    The input holds one aggregated row per batch (a year of daily batches is
+    365 rows), so this ordering window runs in a single task by design; it
+    never sees shipment rows."""
+    w = Window.orderBy(order_col)
     prev = {f"prev_{f}": F.lag(f).over(w) for f in PROFILE_FIELDS}
     return profiles.withColumns(prev).withColumn(
         "has_prev", F.lag(F.lit(True)).over(w).isNotNull()

@@ -106,3 +106,47 @@ def test_plans_have_no_python_evaluation(spark, data_dir, name):
     df = getattr(queries, name)(spark, f"{data_dir}/sf0.001")
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert not any(node in plan for node in PYTHON_NODES)
+
+
+@pytest.mark.parametrize("name", ["validate_shipments", "carrier_scorecard", "lag_features",
+                                  "status_transition_avg_hours", "milestone_transition_hours",
+                                  "check_suite", "latest_reports"])
+def test_fact_plans_have_no_unpartitioned_window(spark, data_dir, name):
+    df = getattr(queries, name)(spark, f"{data_dir}/sf0.001")
+    df.write.format("noop").mode("overwrite").save()
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert not unpartitioned_windows(plan), plan
+
+
+def unpartitioned_windows(plan: str) -> list[str]:
+    """Window operators printed with two bracket groups (expressions, order)
+    instead of three (expressions, partition keys, order)."""
+    found = []
+    for line in plan.split("\n"):
+        at = line.find("Window [")
+        if at < 0:
+            continue
+        groups, depth = 0, 0
+        for ch in line[at + len("Window "):]:
+            if ch == "[":
+                depth += 1
+            elif ch == "]":
+                depth -= 1
+                if depth == 0:
+                    groups += 1
+        if groups == 2:
+            found.append(line)
+    return found
+
+
+def test_window_check_detects_an_unpartitioned_window(spark):
+    from pyspark.sql import Window
+
+    bad = spark.range(10).withColumn("r", F.row_number().over(Window.orderBy("id")))
+    good = spark.range(10).withColumn(
+        "r", F.row_number().over(Window.partitionBy(F.col("id") % 2).orderBy("id"))
+    )
+    for df in (bad, good):
+        df.collect()
+    assert unpartitioned_windows(bad._jdf.queryExecution().executedPlan().toString())
+    assert not unpartitioned_windows(good._jdf.queryExecution().executedPlan().toString())
