@@ -386,6 +386,165 @@ CROSS JOIN (SELECT DISTINCT warehouse_id FROM inventory_snapshots WHERE warehous
 CROSS JOIN range(DATE '2025-12-31' - INTERVAL 729 DAY, DATE '2025-12-31' + INTERVAL 1 DAY,
                  INTERVAL 1 DAY) t(d)"""
 
+
+# ---------------------------------------------------------------- jobs and checks
+
+_DIM_DATE = """dim_date AS (
+  SELECT CAST(d AS DATE) AS date_key
+  FROM range(DATE '2023-01-01', DATE '2023-01-01' + INTERVAL 1826 DAY, INTERVAL 1 DAY) t(d)
+)"""
+_CHAIN_WITH_DATES = SHIPMENT_CHAIN + ",\n" + _DIM_DATE
+
+# Model name -> the chain's name for it.
+_MODEL_CTE = {
+    "stg_shipments": "stg",
+    "stg_inventory_snapshots": "stg_inv",
+    "stg_status_history": "stg_events",
+    "dim_carrier": "dim_carrier",
+    "dim_warehouse": "dim_warehouse",
+    "dim_part": "dim_part",
+    "dim_date": "dim_date",
+    "fact_shipments": "fact",
+    "fact_inventory_snapshot": "fact_inv",
+    "fact_shipment_status_history": "stg_events",
+}
+
+# The declared checks, as stated by the star schema.
+_NOT_NULL = [
+    ("stg_shipments", "shipment_id"), ("stg_shipments", "quantity"), ("stg_shipments", "cost"),
+    ("stg_inventory_snapshots", "part_name"), ("stg_inventory_snapshots", "warehouse_id"),
+    ("stg_inventory_snapshots", "warehouse_inventory"), ("stg_status_history", "shipment_id"),
+    ("stg_status_history", "event_status"), ("dim_carrier", "carrier_key"),
+    ("dim_warehouse", "warehouse_key"), ("dim_part", "part_key"), ("dim_date", "date_key"),
+    ("fact_shipments", "shipment_id"), ("fact_shipments", "carrier_key"),
+    ("fact_shipments", "warehouse_key"), ("fact_shipments", "part_key"),
+    ("fact_inventory_snapshot", "part_key"), ("fact_inventory_snapshot", "warehouse_key"),
+    ("fact_inventory_snapshot", "warehouse_inventory"),
+    ("fact_shipment_status_history", "shipment_id"),
+    ("fact_shipment_status_history", "event_status"),
+]
+_UNIQUE = [
+    ("stg_shipments", "shipment_id"), ("dim_carrier", "carrier_key"),
+    ("dim_warehouse", "warehouse_key"), ("dim_part", "part_key"), ("dim_date", "date_key"),
+    ("fact_shipments", "shipment_id"),
+]
+_ACCEPTED = [
+    ("stg_shipments", "status", ("delivered", "in_transit", "delayed")),
+    ("stg_status_history", "event_status",
+     ("created", "picked", "packed", "shipped", "out_for_delivery", "delivered")),
+]
+_RELATIONSHIPS = [
+    ("fact_shipments", "carrier_key", "dim_carrier", "carrier_key"),
+    ("fact_shipments", "warehouse_key", "dim_warehouse", "warehouse_key"),
+    ("fact_shipments", "part_key", "dim_part", "part_key"),
+    ("fact_inventory_snapshot", "part_key", "dim_part", "part_key"),
+    ("fact_inventory_snapshot", "warehouse_key", "dim_warehouse", "warehouse_key"),
+    ("fact_shipment_status_history", "shipment_id", "fact_shipments", "shipment_id"),
+]
+
+
+def _not_null_rows() -> str:
+    return "\nUNION ALL\n".join(
+        f"SELECT '{m}' AS model, '{c}' AS column_name, count_if({c} IS NULL) AS null_rows "
+        f"FROM {_MODEL_CTE[m]}"
+        for m, c in _NOT_NULL
+    )
+
+
+def _unique_rows() -> str:
+    return "\nUNION ALL\n".join(
+        f"SELECT '{m}' AS model, '{c}' AS column_name, CAST({c} AS VARCHAR) AS value, "
+        f"count(*) AS occurrences FROM {_MODEL_CTE[m]} WHERE {c} IS NOT NULL "
+        f"GROUP BY {c} HAVING count(*) > 1"
+        for m, c in _UNIQUE
+    )
+
+
+def _accepted_rows() -> str:
+    return "\nUNION ALL\n".join(
+        f"SELECT '{m}' AS model, '{c}' AS column_name, {c} AS value, count(*) AS occurrences "
+        f"FROM {_MODEL_CTE[m]} WHERE {c} IS NOT NULL AND {c} NOT IN "
+        f"({', '.join(repr(v) for v in allowed)}) GROUP BY {c}"
+        for m, c, allowed in _ACCEPTED
+    )
+
+
+def _relationship_rows() -> str:
+    return "\nUNION ALL\n".join(
+        f"SELECT '{m}' AS model, '{c}' AS column_name, CAST({c} AS VARCHAR) AS value, "
+        f"count(*) AS occurrences FROM {_MODEL_CTE[m]} WHERE {c} IS NOT NULL AND {c} NOT IN "
+        f"(SELECT {f} FROM {_MODEL_CTE[p]} WHERE {f} IS NOT NULL) GROUP BY {c}"
+        for m, c, p, f in _RELATIONSHIPS
+    )
+
+
+def _declared() -> str:
+    rows = (
+        [(m, "not_null", c) for m, c in _NOT_NULL]
+        + [(m, "unique", c) for m, c in _UNIQUE]
+        + [(m, "accepted_values", c) for m, c, _ in _ACCEPTED]
+        + [(m, "relationships", c) for m, c, _, _ in _RELATIONSHIPS]
+    )
+    values = ", ".join(f"('{m}', '{t}', '{c}')" for m, t, c in rows)
+    return f"declared(model, test_name, column_name) AS (VALUES {values})"
+
+
+CHECK_NOT_NULL_SQL = f"WITH {_CHAIN_WITH_DATES}\n{_not_null_rows()}"
+CHECK_UNIQUE_SQL = f"WITH {_CHAIN_WITH_DATES}\n{_unique_rows()}"
+CHECK_ACCEPTED_VALUES_SQL = f"WITH {_CHAIN_WITH_DATES}\n{_accepted_rows()}"
+CHECK_RELATIONSHIPS_SQL = f"WITH {_CHAIN_WITH_DATES}\n{_relationship_rows()}"
+CHECK_SUITE_SQL = f"""WITH {_CHAIN_WITH_DATES},
+{_declared()},
+nn AS ({_not_null_rows()}),
+un AS ({_unique_rows()}),
+av AS ({_accepted_rows()}),
+rel AS ({_relationship_rows()}),
+found AS (
+  SELECT model, 'not_null' AS test_name, column_name, null_rows AS failures FROM nn
+  UNION ALL SELECT model, 'unique', column_name, count(*) FROM un GROUP BY ALL
+  UNION ALL SELECT model, 'accepted_values', column_name, count(*) FROM av GROUP BY ALL
+  UNION ALL SELECT model, 'relationships', column_name, sum(occurrences) FROM rel GROUP BY ALL
+)
+SELECT d.model, d.test_name, d.column_name, CAST(coalesce(f.failures, 0) AS BIGINT) AS failures,
+       coalesce(f.failures, 0) = 0 AS passed
+FROM declared d LEFT JOIN found f USING (model, test_name, column_name)"""
+
+DAILY_SHIPMENT_INGEST_SQL = "WITH " + _chain("CAST(loaded_at AS DATE), shipment_id") + """
+SELECT CAST(loaded_at AS DATE) AS load_date, count(*) AS total_rows,
+       count_if(reason = '') AS valid_rows, count_if(reason <> '') AS rejected_rows,
+       count_if(reason <> '') / count(*) AS reject_ratio,
+       count_if(reason <> '') / count(*) <= 0.10 AS passed
+FROM annotated GROUP BY 1"""
+LOAD_RAW_TABLES_SQL = _with(
+    """SELECT 'shipments' AS table_name, count(*) AS row_count FROM valid
+UNION ALL SELECT 'shipment_status_history', count(*) FROM shipment_events
+UNION ALL SELECT 'inventory_snapshots', count(*) FROM inventory_snapshots"""
+)
+BUILD_STAR_SCHEMA_SQL = f"""WITH {_CHAIN_WITH_DATES}
+""" + "\nUNION ALL\n".join(
+    f"SELECT '{m}' AS model, count(*) AS row_count FROM {cte}" for m, cte in _MODEL_CTE.items()
+)
+STREAMING_HOURLY_SCAN_COUNTS_SQL = _with(
+    """SELECT date_trunc('hour', event_ts) AS hour_start, event_status, count(*) AS scans
+FROM stg_events WHERE event_ts IS NOT NULL GROUP BY 1, 2"""
+)
+STREAMING_LATEST_SHIPMENT_STATUS_SQL = """SELECT shipment_id, event_status, event_ts, event_sequence,
+       received_at
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY shipment_id
+           ORDER BY event_sequence DESC, event_ts DESC NULLS LAST, received_at ASC,
+                    event_status COLLATE "C" ASC) AS rn
+  FROM (
+    SELECT shipment_id, event_status,
+           CASE WHEN regexp_matches(event_ts,
+                  '^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}Z?$')
+                THEN TRY_CAST(replace(regexp_replace(event_ts, 'Z$', ''), 'T', ' ') AS TIMESTAMP)
+           END AS event_ts,
+           event_sequence, received_at
+    FROM shipment_events))
+WHERE rn = 1"""
+
+
 # Query name -> statement.
 EXPECTED_SQL = {
     "validate_shipments": VALIDATE_SHIPMENTS_SQL,
@@ -437,4 +596,17 @@ EXPECTED_SQL = {
     "inventory_snapshot_grid": INVENTORY_SNAPSHOT_GRID_SQL,
     "reject_reasons_by_day": REJECT_REASONS_BY_DAY_SQL,
     "snapshot_coverage_by_day": SNAPSHOT_COVERAGE_BY_DAY_SQL,
+    "check_not_null": CHECK_NOT_NULL_SQL,
+    "check_unique": CHECK_UNIQUE_SQL,
+    "check_accepted_values": CHECK_ACCEPTED_VALUES_SQL,
+    "check_relationships": CHECK_RELATIONSHIPS_SQL,
+    "check_suite": CHECK_SUITE_SQL,
+    "daily_shipment_ingest": DAILY_SHIPMENT_INGEST_SQL,
+    "streaming_shipment_ingest": DAILY_SHIPMENT_INGEST_SQL,
+    "build_status_history": EXPAND_MILESTONES_SQL,
+    "daily_metrics": HEADLINE_METRICS_SQL,
+    "load_raw_tables": LOAD_RAW_TABLES_SQL,
+    "build_star_schema": BUILD_STAR_SCHEMA_SQL,
+    "streaming_hourly_scan_counts": STREAMING_HOURLY_SCAN_COUNTS_SQL,
+    "streaming_latest_shipment_status": STREAMING_LATEST_SHIPMENT_STATUS_SQL,
 }
