@@ -14,16 +14,9 @@ DELAYED_STAGES = 4
 OTHER_STAGES = 5
 
 
-def expand_milestones(shipments: DataFrame) -> DataFrame:
-    """One row per shipment and planned milestone, evenly spaced in time.
-
-    A delivered shipment ends at its actual delivery date (promised when
-    absent); any other ends at the promised date; an end that is NULL or not
-    after the order date becomes order date + 1 day. Milestone i of n lies at
-    order-date midnight + i/(n-1) of the span to end-date midnight, which is a
-    whole number of seconds since 86,400 divides by 3, 4 and 5. The expansion
-    is a ``posexplode`` of a per-row array: narrow, no shuffle.
-    """
+def _milestone_plan(shipments: DataFrame) -> DataFrame:
+    """Per shipment: start (order-date midnight), span in seconds to the end
+    date's midnight, and its stage list (4, 5 or 6 stages by status)."""
     status = F.col("status")
     n = (
         F.when(status == "delivered", F.lit(DELIVERED_STAGES))
@@ -38,25 +31,61 @@ def expand_milestones(shipments: DataFrame) -> DataFrame:
         end.isNull() | (end <= F.col("order_date")), F.date_add(F.col("order_date"), 1)
     ).otherwise(end)
     stages = F.array(*[F.lit(s) for s in STAGES])
-    base = shipments.select(
+    return shipments.select(
         "shipment_id",
         F.col("order_date").cast("timestamp_ntz").alias("_start"),
         (F.datediff(end, F.col("order_date")).cast("long") * 86400).alias("_span"),
         F.slice(stages, 1, n).alias("_stages"),
     )
-    exploded = base.select(
-        "shipment_id", "_start", "_span", F.size("_stages").alias("_n"),
+
+
+def _milestone_time(i) -> F.Column:
+    offset = (F.col("_span") * i / (F.size("_stages") - 1)).cast("long")
+    return F.timestamp_add("SECOND", offset, F.col("_start"))
+
+
+def expand_milestones(shipments: DataFrame) -> DataFrame:
+    """One row per shipment and planned milestone, evenly spaced in time.
+
+    A delivered shipment ends at its actual delivery date (promised when
+    absent); any other ends at the promised date; an end that is NULL or not
+    after the order date becomes order date + 1 day. Milestone i of n lies at
+    order-date midnight + i/(n-1) of the span to end-date midnight, which is a
+    whole number of seconds since 86,400 divides by 3, 4 and 5. The expansion
+    is a ``posexplode`` of a per-row array: narrow, no shuffle.
+    """
+    exploded = _milestone_plan(shipments).select(
+        "shipment_id", "_start", "_span", "_stages",
         F.posexplode("_stages").alias("event_sequence", "event_status"),
     )
-    offset = (F.col("_span") * F.col("event_sequence") / (F.col("_n") - 1)).cast("long")
     return exploded.select(
         "shipment_id",
         "event_status",
-        F.timestamp_add("SECOND", offset, F.col("_start")).alias("event_ts"),
+        _milestone_time(F.col("event_sequence")).alias("event_ts"),
         F.col("event_sequence").cast("int").alias("event_sequence"),
     )
 
 
+def milestone_pairs(shipments: DataFrame) -> DataFrame:
+    """Consecutive milestone pairs of each shipment, generated from the
+    shipment row itself: (transition 'a -> b', start time, next time).
+
+    Every pair of a shipment's milestones is known from its own row, so no
+    window over the expanded events (and no shuffle by shipment) is needed."""
+    plan = _milestone_plan(shipments)
+    pairs = plan.select(
+        "_start", "_span", "_stages",
+        F.posexplode(F.slice("_stages", 1, F.size("_stages") - 1)).alias("_i", "_from"),
+    )
+    return pairs.select(
+        F.concat_ws(" -> ", F.col("_from"), F.element_at("_stages", F.col("_i") + 2)).alias(
+            "transition"
+        ),
+        _milestone_time(F.col("_i")).alias("event_ts"),
+        _milestone_time(F.col("_i") + 1).alias("next_ts"),
+    )
+
+
 def snapshot_grid(parts: DataFrame, warehouses: DataFrame, end_date: str = "2025-12-31",
                   days: int = 730, broadcast_limit: int = 100_000) -> DataFrame:
     """Every (day, part, warehouse) a complete snapshot history must hold, for

@@ -213,6 +213,22 @@ def transition_avg_hours(events: DataFrame) -> DataFrame:
     )
 
 
+def milestone_transition_avg_hours(pairs: DataFrame) -> DataFrame:
+    """Mean hours per label over (transition, event_ts, next_ts) pairs whose
+    times are always known; aggregated map-side by label."""
+    return (
+        pairs.groupBy("transition")
+        .agg(
+            ratio_half_up(
+                F.sum(hour_boundaries_crossed("event_ts", "next_ts").cast("long")),
+                F.count(F.lit(1)),
+                multiplier=1,
+            ).alias("avg_hours")
+        )
+        .orderBy("transition")
+    )
+
+
 def status_transition_avg_hours(status_fact: DataFrame) -> DataFrame:
     """Average hours between consecutive tracking scans, per status pair."""
     return transition_avg_hours(status_fact)

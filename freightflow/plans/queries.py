@@ -218,8 +218,10 @@ def status_transition_avg_hours(spark: SparkSession, root: str) -> DataFrame:
 
 
 def milestone_transition_hours(spark: SparkSession, root: str) -> DataFrame:
-    milestones = expand.expand_milestones(valid_from_landed(tables.landed_shipments(spark, root)))
-    return metrics.transition_avg_hours(milestones)
+    """Hours between consecutive planned milestones. Valid shipment ids are
+    unique, so each shipment's pairs come straight from its own row."""
+    valid = valid_from_landed(tables.landed_shipments(spark, root))
+    return metrics.milestone_transition_avg_hours(expand.milestone_pairs(valid))
 
 
 def approx_lead_time_percentiles(spark: SparkSession, root: str) -> DataFrame:
