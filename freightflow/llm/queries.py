@@ -15,6 +15,7 @@ from freightflow.llm.columns import filled
 from freightflow.llm.fingerprint import fingerprint, likeness, to_hex
 from freightflow.llm.linededup import drop_shared_lines
 from freightflow.llm.mixing import mix_sources
+from freightflow.llm.nearcopies import near_copies
 from freightflow.llm.neighbours import with_next
 from freightflow.llm.packing import pack
 from freightflow.llm.repetition import repetition
@@ -70,3 +71,8 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
     return sized.select(
         "doc_id", "mix.size", "mix.source_size", "mix.target", (F.col("mix.copies") * F.col("mix.size")).cast("long").alias("taken")
     )
+
+
+def near_copy_groups(spark: SparkSession, root: str) -> DataFrame:
+    """The group of near copies of every document, and the one to keep of each."""
+    return near_copies(read_table(spark, root, "documents").select("doc_id", "text"))
