@@ -22,12 +22,13 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from freightflow.llm.graph import components
 from freightflow.llm.storage import stored
 from freightflow.llm.textarrays import mix, range_hash, slices, windows, words
+from freightflow.llm.units import block_pairs, units
 
 SHINGLE_WORDS = 5
 BANDS, BAND_SIZE = 40, 5
@@ -121,26 +122,6 @@ def _forest(size: int, linked: Callable[[int, np.ndarray], np.ndarray]) -> Itera
             left = left[~hit]
 
 
-def _units(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[list[pa.Array]]:
-    """The rows of each run of equal values in the first ``width`` columns."""
-    held: list[pa.RecordBatch] = []
-    last = None
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        keys = [np.asarray(batch.column(k)) for k in range(width)]
-        cuts = np.flatnonzero(np.any([k[1:] != k[:-1] for k in keys], axis=0)) + 1
-        for a, b in zip([0, *cuts], [*cuts, batch.num_rows]):
-            key = tuple(k[a] for k in keys)
-            if held and key != last:
-                yield pa.Table.from_batches(held).combine_chunks().to_batches()[0].columns
-                held = []
-            held.append(batch.slice(a, b - a))
-            last = key
-    if held:
-        yield pa.Table.from_batches(held).combine_chunks().to_batches()[0].columns
-
-
 def _links(ids: pa.Array, found: list[tuple[int, int]]) -> pa.RecordBatch:
     a, b = ([p[k] for p in found] for k in (0, 1))
     return pa.RecordBatch.from_arrays([ids.take(pa.array(a, pa.int64())), ids.take(pa.array(b, pa.int64()))], names=["a", "b"])
@@ -150,7 +131,7 @@ def _similar_sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
     """Links between the classes of a bucket block that may be similar enough."""
     least = SKETCH * (SKETCH_LIMIT + (1 - SKETCH_LIMIT) / 256)
     heads, tails = [], []
-    for _, _, _, ids, sketches in _units(batches, 3):
+    for _, _, _, ids, sketches in units(batches, 3):
         if len(ids) < 2:
             continue
         table = np.frombuffer(b"".join(sketches.to_pylist()), np.uint8).reshape(-1, SKETCH)
@@ -168,7 +149,7 @@ def _similar_sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
 def _confirmed(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Links between the classes of a family block whose full sets are similar enough."""
-        for _, _, _, ids, d1, d2, texts in _units(batches, 3):
+        for _, _, _, ids, d1, d2, texts in units(batches, 3):
             sets = list(shingle_sets(texts))
             # Of several rows with one id, the one that the class is named after counts.
             right = [i for i, s in enumerate(sets) if digest(s) == (d1[i].as_py(), d2[i].as_py())]
@@ -197,14 +178,6 @@ def _confirmed(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa
     return confirm
 
 
-def _block_pairs(size: Column, block: int, item: str) -> Column:
-    """The units that an item takes part in, as structs ``i <= j``: with one block
-    there is one unit, with n blocks each item is in the n that hold its block."""
-    blocks = F.greatest(F.ceil(size / block), F.lit(1)).cast("int")
-    own = F.pmod(F.xxhash64(F.lit("block"), item), blocks).cast("int")
-    return F.transform(F.sequence(F.lit(0), blocks - 1), lambda k: F.struct(F.least(k, own).alias("i"), F.greatest(k, own).alias("j")))
-
-
 def near_copies(df: DataFrame, doc_id: str = "doc_id", text: str = "text", percent: int = 75) -> DataFrame:
     """Group the texts whose sets of five-word shingles have a Jaccard similarity
     of at least ``percent`` per cent, directly or through others.
@@ -231,7 +204,7 @@ def near_copies(df: DataFrame, doc_id: str = "doc_id", text: str = "text", perce
     crowded = banded.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     met = (
         banded.join(crowded, "bucket")
-        .select("bucket", "id", F.explode(_block_pairs(F.col("size"), BUCKET_BLOCK, "id")).alias("unit"))
+        .select("bucket", "id", F.explode(block_pairs(F.col("size"), BUCKET_BLOCK, "id")).alias("unit"))
         .join(named.select("id", "sketch"), "id")
         .select("bucket", "unit.i", "unit.j", "id", "sketch")
     )
@@ -243,7 +216,7 @@ def near_copies(df: DataFrame, doc_id: str = "doc_id", text: str = "text", perce
     members = stored(members.drop("node", "bands", "sketch"), "families")
     weights = members.groupBy("component").agg(F.sum("n_shingles").alias("weight"))
     placed = members.join(weights, "component").select(
-        "component", "id", "d1", "d2", F.explode(_block_pairs(F.col("weight"), FAMILY_BLOCK, "id")).alias("unit")
+        "component", "id", "d1", "d2", F.explode(block_pairs(F.col("weight"), FAMILY_BLOCK, "id")).alias("unit")
     )
     full = placed.join(rows, "id").select("component", "unit.i", "unit.j", "id", "d1", "d2", "text")
     links = full.repartition("component", "i", "j").sortWithinPartitions("component", "i", "j").mapInArrow(_confirmed(percent), f"a {kind}, b {kind}")

@@ -11,13 +11,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from freightflow.llm.chunks import drop_repeated_chunks
 from freightflow.llm.columns import filled
 from freightflow.llm.fingerprint import fingerprint, likeness, to_hex
 from freightflow.llm.linededup import drop_shared_lines
+from freightflow.llm.maintext import main_text
 from freightflow.llm.mixing import mix_sources
 from freightflow.llm.nearcopies import near_copies
 from freightflow.llm.neighbours import with_next
 from freightflow.llm.packing import pack
+from freightflow.llm.repeats import remove_repeats
 from freightflow.llm.repetition import repetition
 from freightflow.sources.tables import read_table
 
@@ -76,3 +79,20 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
 def near_copy_groups(spark: SparkSession, root: str) -> DataFrame:
     """The group of near copies of every document, and the one to keep of each."""
     return near_copies(read_table(spark, root, "documents").select("doc_id", "text"))
+
+
+def repeated_passages_removed(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without the strings of 400 bytes that repeat."""
+    cut = remove_repeats(read_table(spark, root, "documents").select("doc_id", "text"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def repeated_chunks_dropped(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without the passages that stand in earlier documents."""
+    return drop_repeated_chunks(read_table(spark, root, "documents").select("doc_id", "text"))
+
+
+def page_main_text(spark: SparkSession, root: str) -> DataFrame:
+    """The article of every web page as plain text."""
+    pages = main_text(read_table(spark, root, "pages").select("page_id", "url", "html"))
+    return pages.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
