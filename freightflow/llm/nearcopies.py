@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from freightflow.llm.graph import components
+from freightflow.llm.sieve import may_join
 from freightflow.llm.storage import stored
 from freightflow.llm.textarrays import mix, range_hash, slices, windows, words
 from freightflow.llm.units import block_pairs, units
@@ -218,7 +219,7 @@ def near_copies(df: DataFrame, doc_id: str = "doc_id", text: str = "text", perce
     placed = members.join(weights, "component").select(
         "component", "id", "d1", "d2", F.explode(block_pairs(F.col("weight"), FAMILY_BLOCK, "id")).alias("unit")
     )
-    full = placed.join(rows, "id").select("component", "unit.i", "unit.j", "id", "d1", "d2", "text")
+    full = placed.join(may_join(rows, members, "id"), "id").select("component", "unit.i", "unit.j", "id", "d1", "d2", "text")
     links = full.repartition("component", "i", "j").sortWithinPartitions("component", "i", "j").mapInArrow(_confirmed(percent), f"a {kind}, b {kind}")
     groups = components(links)
 
