@@ -40,7 +40,10 @@ def money_mean_half_up(values: Column, scale: int = 2) -> Column:
     it that infinity (both signs together make NaN), as float arithmetic would."""
     inf = float("inf")
     finite = F.when(~F.isnan(values) & (F.abs(values) != F.lit(inf)), values)
-    exact = F.round(F.avg(finite.cast(_MONEY)), scale).cast("double")
+    money = finite.try_cast(_MONEY)
+    # A value too large for exact money arithmetic makes the mean a plain one.
+    exact = F.when(F.count(money) == F.count(finite), F.round(F.try_avg(money), scale).cast("double"))
+    exact = F.coalesce(exact, F.round(F.avg(finite), scale))
     has_nan = F.max(F.isnan(values))
     has_pos = F.max(values == F.lit(inf))
     has_neg = F.max(values == F.lit(-inf))

@@ -17,6 +17,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from freightflow.functions.times import wall_time
 from freightflow.sources.tables import LOAD_STAMP, SHIPMENT_COLUMNS
 
 MONITORED_NULLABLE = ("part_name", "carrier_name", "warehouse_id")
@@ -64,7 +65,7 @@ def previous_profile(history: DataFrame, before=None) -> DataFrame:
     """Per feed, the stored profile with the greatest run_ts (ties: greatest
     run_id), optionally only among runs strictly before ``before``. A grouped
     ``max_by``: partial aggregation, one row per feed and task shuffled."""
-    h = history if before is None else history.where(F.col("run_ts") < F.lit(before).cast("timestamp_ntz"))
+    h = history if before is None else history.where(F.col("run_ts") < wall_time(before))
     cols = [c for c in history.columns if c != "feed"]
     best = h.groupBy("feed").agg(
         F.max_by(F.struct(*cols), F.struct("run_ts", "run_id")).alias("_p")

@@ -84,9 +84,14 @@ def headline_metrics(fact: DataFrame, inventory_fact: DataFrame) -> DataFrame:
     return shipments.select("*", stock.alias("stockout_rate_pct"))
 
 
-def _per_carrier(fact: DataFrame, carriers: DataFrame, measures: dict) -> DataFrame:
+def _per_carrier(fact: DataFrame, carriers: DataFrame | None, measures: dict) -> DataFrame:
     """Aggregate ``measures`` per carrier key, then attach the carrier name.
-    Rows whose key finds no carrier (NULL keys) are left out."""
+    Rows whose key finds no carrier (NULL keys) are left out. Without a carrier
+    table ``fact`` is the staged shipments, which have the names themselves."""
+    if carriers is None:
+        return fact.where(F.col("carrier_name").isNotNull()).groupBy("carrier_name").agg(
+            *[m.alias(name) for name, m in measures.items()]
+        )
     per_key = fact.where(F.col("carrier_key").isNotNull()).groupBy("carrier_key").agg(
         *[m.alias(name) for name, m in measures.items()]
     )
@@ -103,7 +108,7 @@ def _carrier_measures():
     }
 
 
-def carrier_performance(fact: DataFrame, carriers: DataFrame) -> DataFrame:
+def carrier_performance(fact: DataFrame, carriers: DataFrame | None = None) -> DataFrame:
     """Per carrier: OTIF and mean cost over all statuses, worst OTIF first
     (NULL last), then carrier name."""
     per = _per_carrier(fact, carriers, _carrier_measures())
@@ -114,7 +119,7 @@ def carrier_performance(fact: DataFrame, carriers: DataFrame) -> DataFrame:
     ).orderBy(F.asc_nulls_last("otif_pct"), F.asc("carrier_name"))
 
 
-def delay_rate_by_carrier(fact: DataFrame, carriers: DataFrame) -> DataFrame:
+def delay_rate_by_carrier(fact: DataFrame, carriers: DataFrame | None = None) -> DataFrame:
     """Per carrier: share of its rows with status 'delayed', highest first."""
     per = _per_carrier(fact, carriers, _carrier_measures())
     return per.select(
@@ -122,7 +127,7 @@ def delay_rate_by_carrier(fact: DataFrame, carriers: DataFrame) -> DataFrame:
     ).orderBy(F.desc_nulls_last("delay_rate_pct"), F.asc("carrier_name"))
 
 
-def carrier_scorecard(fact: DataFrame, carriers: DataFrame) -> DataFrame:
+def carrier_scorecard(fact: DataFrame, carriers: DataFrame | None = None) -> DataFrame:
     """OTIF, mean cost and delay rate per carrier from a single aggregate."""
     per = _per_carrier(fact, carriers, _carrier_measures())
     return per.select(
@@ -133,7 +138,7 @@ def carrier_scorecard(fact: DataFrame, carriers: DataFrame) -> DataFrame:
     ).orderBy(F.asc_nulls_last("otif_pct"), F.asc("carrier_name"))
 
 
-def approx_lead_time_percentiles(fact: DataFrame, carriers: DataFrame,
+def approx_lead_time_percentiles(fact: DataFrame, carriers: DataFrame | None = None,
                                  accuracy: int = 10000) -> DataFrame:
     """Per carrier: the exact count of known lead times and approximate p50 and
     p90, each a value that occurs among them, within 1/accuracy of its rank.
@@ -246,3 +251,44 @@ def forecast_totals(forecast: DataFrame) -> DataFrame:
 def top_forecast_parts(forecast: DataFrame, k: int = 10) -> DataFrame:
     """The first k rows of ``forecast_totals``; a top-k, not a full sort."""
     return forecast_totals(forecast).limit(k)
+
+
+def carrier_weekly_trend(stg: DataFrame) -> DataFrame:
+    """Per carrier and week (its Monday) of the shipment date: number of shipments,
+    on-time share, delay rate and mean lead time. Rows without a carrier are left out."""
+    week = F.date_trunc("week", "shipment_date").cast("date").alias("week_start")
+    return stg.where(F.col("carrier_name").isNotNull()).groupBy("carrier_name", week).agg(
+        F.count(F.lit(1)).alias("shipments"),
+        _otif(F.count_if(_delivered() & F.col("is_on_time")), F.count_if(_delivered())).alias("otif_pct"),
+        ratio_half_up(F.count_if(F.col("status") == "delayed"), F.count(F.lit(1))).alias("delay_rate_pct"),
+        mean_half_up(F.col("lead_time_days")).alias("avg_lead_time_days"),
+    )
+
+
+def scan_arrival_delay(scans: DataFrame, shipments: DataFrame) -> DataFrame:
+    """Per event hour and status: how many scans there are and how many seconds
+    after the event they arrived (median, 95 and 99 %, longest), with the carrier of
+    the slowest one. Scans without an event time are left out.
+
+    ``scans`` has typed ``event_ts``; ``shipments`` gives one carrier per shipment.
+    Only the slowest scans of each group are looked up there."""
+    keys = ["hour_start", "event_status"]
+    arrived = F.col("received_at").cast("timestamp_ntz")
+    delays = scans.where(F.col("event_ts").isNotNull()).select(
+        F.date_trunc("hour", "event_ts").cast("timestamp_ntz").alias("hour_start"),
+        "event_status",
+        "shipment_id",
+        (F.timestamp_diff("MICROSECOND", F.col("event_ts"), arrived) / 1e6).alias("delay"),
+    )
+    found = delays.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("scans"),
+        *[F.expr(f"percentile_disc({p / 100}) WITHIN GROUP (ORDER BY delay)").alias(f"p{p}_delay_s") for p in (50, 95, 99)],
+        F.max("delay").alias("max_delay_s"),
+    )
+    slowest = (
+        delays.join(found.select(*keys, F.col("max_delay_s").alias("delay")), [*keys, "delay"])
+        .join(shipments.select("shipment_id", "carrier_name"), "shipment_id", "left")
+        .groupBy(*keys)
+        .agg(F.min("carrier_name").alias("slowest_carrier"))
+    )
+    return found.join(slowest, keys)

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from freightflow.functions.times import wall_time
+
 
 def _epoch():
     return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
@@ -13,7 +15,7 @@ def _epoch():
 def stamp_reports(reports: DataFrame, run_ts) -> DataFrame:
     """(run_ts, report_type, content) rows stamped with ``run_ts``."""
     return reports.select(
-        F.lit(run_ts).cast("timestamp_ntz").alias("run_ts"), "report_type", "content"
+        wall_time(run_ts).alias("run_ts"), "report_type", "content"
     )
 
 

@@ -10,6 +10,7 @@ step that ran or was skipped.
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,11 +46,15 @@ def _metrics_text(row) -> str:
 
 
 def run_daily_batch(spark: SparkSession, root: str, work: str, feed: str = monitor.DEFAULT_FEED,
-                    history_path: str | None = None, report_log_path: str | None = None) -> DataFrame:
+                    history_path: str | None = None, report_log_path: str | None = None,
+                    run_ts: dt.datetime | None = None) -> DataFrame:
     """Run the chain over the landed tables at ``root``; outputs go under
     ``work``. The profile history and report log default to copies of the
-    landed ones under ``work`` (the landed tables are never written)."""
+    landed ones under ``work`` (the landed tables are never written). The
+    profile and the reports are stamped with ``run_ts``, by default the time of
+    the call (UTC)."""
     work = work.rstrip("/")
+    run_ts = run_ts or dt.datetime.now(dt.UTC).replace(tzinfo=None)
     steps: list[tuple[str, str, int | None, str]] = []
     landed = tables.landed_shipments(spark, root)
 
@@ -83,7 +88,7 @@ def run_daily_batch(spark: SparkSession, root: str, work: str, feed: str = monit
         raise_on_failures(suite)
         steps.append(("star_schema", "passed", counts.agg(F.sum("row_count")).first()[0], "35 checks"))
     except CheckSuiteFailed as failed:
-        steps.append(("star_schema", "failed", len(failed.failures), str(failed)[:2000]))
+        steps.append(("star_schema", "failed", len(failed.failures), str(failed)))
         return finish()
     facts = {n: spark.read.parquet(f"{work}/marts/{n}") for n in marts.DIMENSIONS + marts.FACTS}
 
@@ -91,11 +96,10 @@ def run_daily_batch(spark: SparkSession, root: str, work: str, feed: str = monit
     history = history_path or f"{work}/quality_history"
     if history_path is None:
         overwrite_parquet(tables.profile_history(spark, root), history)
-    stored = spark.read.parquet(history).agg(F.max("run_id"), F.max("run_ts")).first()
-    run_id = 0 if stored[0] is None else stored[0] + 1
-    stamp = F.lit(stored[1]) + F.expr("INTERVAL 1 DAY") if stored[1] else F.lit(None)
+    last_id = spark.read.parquet(history).agg(F.max("run_id")).first()[0]
+    run_id = 0 if last_id is None else last_id + 1
     findings = monitor.drift_monitor_run(spark, monitor.latest_load_day(landed), history,
-                                         f"{work}/drift_findings", feed, run_id, stamp)
+                                         f"{work}/drift_findings", feed, run_id, run_ts)
     steps.append(("drift_monitor", "passed", findings.count(), "findings stored"))
 
     # 6. demand forecast
@@ -120,7 +124,6 @@ def run_daily_batch(spark: SparkSession, root: str, work: str, feed: str = monit
          ("quality_review", f"{findings.count()} drift finding(s) for feed {feed}.")],
         "report_type string, content string",
     )
-    stamp_row = spark.read.parquet(history).agg(F.max("run_ts")).first()[0]
-    append_reports(texts, log_path, stamp_row)
+    append_reports(texts, log_path, run_ts)
     steps.append(("reports", "passed", 2, "appended to the report log"))
     return finish()

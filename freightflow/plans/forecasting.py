@@ -8,9 +8,11 @@ from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from freightflow.operators import forecast as fc
 from freightflow.session import new_workspace
+from freightflow.sources import tables
 from freightflow.sources.io import overwrite_parquet
 
 log = logging.getLogger(__name__)
@@ -93,13 +95,26 @@ def demand_forecast_run(spark: SparkSession, fact: DataFrame, parts: DataFrame,
     return spark.read.parquet(forecast_path)
 
 
-# Models trained in this process, by (application, landed-table folder): the
-# published queries over one folder share a single training run.
-_TRAINED: dict[tuple[str, str], TrainedForecast] = {}
+# The last model trained for each (application, landed-table folder), with the
+# state of the files it was trained on: the published queries over one folder
+# share a training run until the landed data change.
+_TRAINED: dict[tuple[str, str], tuple[int, TrainedForecast]] = {}
+
+
+def landed_state(spark: SparkSession, root: str) -> int | None:
+    """A hash of the names, sizes and times of the files that demand comes from."""
+    seen = None
+    for name in (tables.SHIPMENTS, tables.SNAPSHOTS):
+        files = spark.read.parquet(tables.table_path(root, name)).select(
+            "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time"
+        )
+        found = files.distinct().agg(F.sum(F.xxhash64("*").cast("decimal(38,0)"))).first()[0]
+        seen = hash((seen, found))
+    return seen
 
 
 def trained_for(spark: SparkSession, root: str, fact: DataFrame, parts: DataFrame) -> TrainedForecast:
-    key = (spark.sparkContext.applicationId, root)
-    if key not in _TRAINED:
-        _TRAINED[key] = train(spark, fact, parts, new_workspace(spark, "demand-model"))
-    return _TRAINED[key]
+    key, state = (spark.sparkContext.applicationId, root), landed_state(spark, root)
+    if _TRAINED.get(key, (None,))[0] != state:
+        _TRAINED[key] = state, train(spark, fact, parts, new_workspace(spark, "demand-model"))
+    return _TRAINED[key][1]

@@ -14,7 +14,7 @@ from freightflow.operators.validate import (
     quarantined_shipments,
     valid_shipments,
 )
-from freightflow.sources.io import overwrite_parquet, replace_partitions, write_quarantine
+from freightflow.sources.io import clear_partitions, overwrite_parquet, replace_partitions, write_quarantine
 
 log = logging.getLogger(__name__)
 
@@ -78,6 +78,9 @@ def ingest_by_load_day(landed: DataFrame, staged_path: str, quarantine_path: str
             replace_partitions(gates, gate_path, ["load_date"])
         else:
             overwrite_parquet(gates.coalesce(1), gate_path)
+        spark = landed.sparkSession
+        clear_partitions(spark, staged_path, "load_date", gates.where("valid_rows = 0").select("load_date"))
+        clear_partitions(spark, quarantine_path, "run_date", gates.where("rejected_rows = 0").select("load_date"))
     finally:
         annotated.unpersist()
     result = landed.sparkSession.read.parquet(gate_path).select("load_date", *GATE_COLUMNS)

@@ -107,11 +107,3 @@ def build_star_schema(spark: SparkSession, raw_root: str, target: str,
     if stop_on_failure:
         raise_on_failures(suite)
     return row_counts, suite
-
-
-def materialized_facts(spark: SparkSession, root: str, target: str) -> dict[str, DataFrame]:
-    """Load the raw tables from ``root`` and build the marts under ``target``;
-    returns the written marts."""
-    load_raw_tables(spark, root, f"{target}/raw")
-    build_star_schema(spark, f"{target}/raw", f"{target}/marts")
-    return {n: spark.read.parquet(f"{target}/marts/{n}") for n in DIMENSIONS + FACTS}

@@ -12,13 +12,10 @@ from freightflow.operators.drift import (
     profile_batch,
 )
 from freightflow.operators.perturb import SCENARIOS
+from freightflow.functions.times import wall_time
 from freightflow.sources.io import append_parquet, overwrite_parquet
 
 DEFAULT_FEED = "shipments/region-0001"
-HISTORY_SCHEMA = (
-    "run_id bigint, feed string, run_ts timestamp_ntz, row_count bigint, "
-    "null_rates map<string,double>, distinct_statuses array<string>, columns array<string>"
-)
 
 
 def stamped_profile(profile: DataFrame, run_id: int, feed: str, run_ts) -> DataFrame:
@@ -26,7 +23,7 @@ def stamped_profile(profile: DataFrame, run_id: int, feed: str, run_ts) -> DataF
     return profile.select(
         F.lit(run_id).cast("bigint").alias("run_id"),
         F.lit(feed).alias("feed"),
-        F.lit(run_ts).cast("timestamp_ntz").alias("run_ts"),
+        wall_time(run_ts).alias("run_ts"),
         "row_count",
         "null_rates",
         "distinct_statuses",

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from freightflow.operators import checks, drift, expand, metrics, perturb, reports, validate
 from freightflow.operators import forecast as fc
 from freightflow.plans import ingest, marts, monitor
+from freightflow.functions.parse import parse_local_timestamp
+from freightflow.functions.times import wall_time
 from freightflow.plans.models import star_models, valid_from_landed
 from freightflow.session import new_workspace
 from freightflow.sources import tables
@@ -154,9 +156,13 @@ def check_suite(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- metrics
 
 
-def _facts(spark: SparkSession, root: str):
-    m = star_models(spark, root)
-    return m["fact_shipments"], m["dim_carrier"], m["fact_inventory_snapshot"]
+def _staged(spark: SparkSession, root: str) -> DataFrame:
+    return star_models(spark, root, stage_once=False)["stg_shipments"]
+
+
+def _stock(spark: SparkSession, root: str) -> DataFrame:
+    """Staged snapshots; the stock fact only adds keys to them."""
+    return star_models(spark, root, stage_once=False)["stg_inventory_snapshots"]
 
 
 def _shipment_fact(spark: SparkSession, root: str) -> DataFrame:
@@ -176,37 +182,32 @@ def delay_rate_pct(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stockout_rate_pct(spark: SparkSession, root: str) -> DataFrame:
-    return metrics.stockout_rate_pct(_facts(spark, root)[2])
+    return metrics.stockout_rate_pct(_stock(spark, root))
 
 
 def carrier_performance(spark: SparkSession, root: str) -> DataFrame:
-    fact, carriers, _ = _facts(spark, root)
-    return metrics.carrier_performance(fact, carriers)
+    return metrics.carrier_performance(_staged(spark, root))
 
 
 def delay_rate_by_carrier(spark: SparkSession, root: str) -> DataFrame:
-    fact, carriers, _ = _facts(spark, root)
-    return metrics.delay_rate_by_carrier(fact, carriers)
+    return metrics.delay_rate_by_carrier(_staged(spark, root))
 
 
 def carrier_scorecard(spark: SparkSession, root: str) -> DataFrame:
-    fact, carriers, _ = _facts(spark, root)
-    return metrics.carrier_scorecard(fact, carriers)
+    return metrics.carrier_scorecard(_staged(spark, root))
 
 
 def headline_metrics(spark: SparkSession, root: str) -> DataFrame:
-    fact, _, inventory = _facts(spark, root)
-    return metrics.headline_metrics(fact, inventory)
+    return metrics.headline_metrics(_staged(spark, root), _stock(spark, root))
 
 
 def daily_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Build the facts from the whole landed tables, compute the headline row
     and publish it for readers; returns the published row."""
     ws = new_workspace(spark, "daily-metrics")
-    facts = marts.materialized_facts(spark, root, ws)
     published = f"{ws}/published/daily_metrics"
     overwrite_parquet(
-        metrics.headline_metrics(facts["fact_shipments"], facts["fact_inventory_snapshot"]),
+        headline_metrics(spark, root),
         published,
     )
     return spark.read.parquet(published)
@@ -225,8 +226,16 @@ def milestone_transition_hours(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_lead_time_percentiles(spark: SparkSession, root: str) -> DataFrame:
-    fact, carriers, _ = _facts(spark, root)
-    return metrics.approx_lead_time_percentiles(fact, carriers)
+    return metrics.approx_lead_time_percentiles(_staged(spark, root))
+
+
+def carrier_weekly_trend(spark: SparkSession, root: str) -> DataFrame:
+    return metrics.carrier_weekly_trend(_staged(spark, root))
+
+
+def scan_arrival_delay(spark: SparkSession, root: str) -> DataFrame:
+    scans = tables.tracking_scans(spark, root).withColumn("event_ts", parse_local_timestamp("event_ts"))
+    return metrics.scan_arrival_delay(scans, valid_from_landed(tables.landed_shipments(spark, root)))
 
 
 def approx_daily_distinct_shipments(spark: SparkSession, root: str) -> DataFrame:
@@ -301,7 +310,7 @@ def append_profile(spark: SparkSession, root: str) -> DataFrame:
     landed = tables.landed_shipments(spark, root)
     run_id, run_ts = _next_run(spark.read.parquet(path), landed)
     return monitor.append_profile(landed, path, run_id, monitor.DEFAULT_FEED,
-                                  F.lit(run_ts) + F.expr("INTERVAL 1 SECOND"))
+                                  wall_time(run_ts) + F.expr("INTERVAL 1 SECOND"))
 
 
 def drift_monitor_run(spark: SparkSession, root: str) -> DataFrame:
@@ -311,7 +320,7 @@ def drift_monitor_run(spark: SparkSession, root: str) -> DataFrame:
     path = _history_copy(spark, root, ws)
     landed = tables.landed_shipments(spark, root)
     run_id, run_ts = _next_run(spark.read.parquet(path), landed)
-    stamp = F.lit(run_ts) + F.expr("INTERVAL 1 SECOND")
+    stamp = wall_time(run_ts) + F.expr("INTERVAL 1 SECOND")
     found = monitor.drift_monitor_run(
         spark, monitor.latest_load_day(landed), path, f"{ws}/findings",
         monitor.DEFAULT_FEED, run_id, stamp,
@@ -359,7 +368,7 @@ def append_reports(spark: SparkSession, root: str) -> DataFrame:
     ws = new_workspace(spark, "append-reports")
     log = tables.report_log(spark, root)
     run_ts = log.agg(F.max("run_ts")).first()[0]
-    todays = log.where(F.to_date("run_ts") == F.to_date(F.lit(run_ts)))
+    todays = log.where(F.to_date("run_ts") == F.to_date(wall_time(run_ts)))
     return reports.append_reports(todays, f"{ws}/report_log", run_ts)
 
 

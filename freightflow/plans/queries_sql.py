@@ -546,6 +546,35 @@ WHERE rn = 1"""
 
 
 # Query name -> statement.
+CARRIER_WEEKLY_TREND_SQL = _with(
+    f"""
+SELECT carrier_name, date_trunc('week', shipment_date)::DATE AS week_start, count(*) AS shipments,
+  {_half_up("count(*) FILTER (status = 'delivered' AND is_on_time)", "count(*) FILTER (status = 'delivered')")} AS otif_pct,
+  {_half_up("count(*) FILTER (status = 'delayed')", "count(*)")} AS delay_rate_pct,
+  {_half_up("sum(lead_time_days)", "count(lead_time_days)", mult=1)} AS avg_lead_time_days
+FROM stg WHERE carrier_name IS NOT NULL GROUP BY ALL"""
+)
+
+SCAN_ARRIVAL_DELAY_SQL = _with(
+    """
+SELECT date_trunc('hour', event_ts) AS hour_start, event_status, count(*) AS scans,
+  quantile_disc(delay, 0.5) AS p50_delay_s, quantile_disc(delay, 0.95) AS p95_delay_s,
+  quantile_disc(delay, 0.99) AS p99_delay_s, max(delay) AS max_delay_s,
+  min(carrier_name) FILTER (delay = longest) AS slowest_carrier
+FROM (
+  SELECT *, max(delay) OVER (PARTITION BY date_trunc('hour', event_ts), event_status) AS longest
+  FROM (
+    SELECT e.event_ts, e.event_status, e.shipment_id,
+      date_diff('microsecond', e.event_ts, e.received_at::TIMESTAMP) / 1e6 AS delay
+    FROM (SELECT * REPLACE (
+            CASE WHEN regexp_matches(event_ts, '^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}Z?$')
+                 THEN TRY_CAST(replace(rtrim(event_ts, 'Z'), 'T', ' ') AS TIMESTAMP) END AS event_ts)
+          FROM shipment_events) e
+    WHERE e.event_ts IS NOT NULL)
+) LEFT JOIN valid USING (shipment_id)
+GROUP BY ALL"""
+)
+
 EXPECTED_SQL = {
     "validate_shipments": VALIDATE_SHIPMENTS_SQL,
     "coerce_shipment_types": COERCE_SHIPMENT_TYPES_SQL,
@@ -570,6 +599,8 @@ EXPECTED_SQL = {
     "carrier_performance": CARRIER_PERFORMANCE_SQL,
     "delay_rate_by_carrier": DELAY_RATE_BY_CARRIER_SQL,
     "carrier_scorecard": CARRIER_SCORECARD_SQL,
+    "carrier_weekly_trend": CARRIER_WEEKLY_TREND_SQL,
+    "scan_arrival_delay": SCAN_ARRIVAL_DELAY_SQL,
     "expand_milestones": EXPAND_MILESTONES_SQL,
     "status_transition_avg_hours": STATUS_TRANSITION_AVG_HOURS_SQL,
     "milestone_transition_hours": MILESTONE_TRANSITION_HOURS_SQL,

@@ -8,17 +8,12 @@ running it again.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.utils import AnalysisException
 
 from freightflow.operators.validate import conform_by_name
 
 
-def scan_parquet(spark: SparkSession, path: str, columns=None) -> DataFrame:
-    df = spark.read.parquet(path)
-    return df.select(*columns) if columns else df
-
-
 def overwrite_parquet(df: DataFrame, path: str, partition_by=()) -> None:
     """Replace the dataset at ``path`` (created when absent)."""
     writer = df.write.mode("overwrite")
@@ -43,17 +38,30 @@ def replace_partitions(df: DataFrame, path: str, partition_by) -> None:
     )
 
 
-def append_parquet(df: DataFrame, path: str) -> None:
-    """Append rows to an append-only log (created when absent)."""
-    df.write.mode("append").parquet(path)
-
-
-def read_if_exists(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The dataset at ``path``, or an empty frame of ``schema`` when absent."""
+def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    """The dataset at ``path``; None when there is none or it has no files yet."""
     try:
         return spark.read.parquet(path)
     except AnalysisException:
-        return spark.createDataFrame([], schema)
+        return None
+
+
+def clear_partitions(spark: SparkSession, path: str, column: str, days: DataFrame) -> None:
+    """Empty the partitions of ``path`` whose value of ``column`` is in ``days`` (one
+    column). Replacing partitions can't do that, since it only touches those that
+    have new rows. The days are bounded by the calendar."""
+    stored = read_or_none(spark, path)
+    if stored is None:
+        return
+    named = days.toDF(column)
+    empty = stored.drop(column).limit(0)
+    for row in stored.select(column).distinct().join(named, column, "left_semi").collect():
+        overwrite_parquet(empty, f"{path.rstrip('/')}/{column}={row[0]}")
+
+
+def append_parquet(df: DataFrame, path: str) -> None:
+    """Append rows to an append-only log (created when absent)."""
+    df.write.mode("append").parquet(path)
 
 
 def write_quarantine(rejects: DataFrame, path: str, run_date: str) -> str:

@@ -6,7 +6,6 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from freightflow.sources.tables import table_path
 
@@ -50,10 +49,3 @@ def run_available(stream: DataFrame, handle_batch: Callable[[DataFrame, int], No
     query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
     return query
-
-
-def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None

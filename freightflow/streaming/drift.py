@@ -18,9 +18,9 @@ from freightflow.operators.drift import (
     consecutive_pairs,
     drift_findings,
 )
-from freightflow.sources.io import overwrite_parquet, replace_partitions
+from freightflow.sources.io import overwrite_parquet, read_or_none, replace_partitions
 from freightflow.sources.tables import LOAD_STAMP
-from freightflow.streaming.common import landed_stream, read_or_none, run_available
+from freightflow.streaming.common import landed_stream, run_available
 from freightflow.streaming.days import pending_days
 
 
@@ -53,7 +53,10 @@ class StreamingDriftMonitor:
         partials = read_or_none(self.spark, self.partials)
         if partials is None:
             return
-        days = pending_days(partials, read_or_none(self.spark, self.history), include_last)
+        counts = partials.groupBy("load_date").agg(F.sum("rows").alias("rows"))
+        history = read_or_none(self.spark, self.history)
+        done = None if history is None else history.select("load_date", F.col("row_count").alias("rows"))
+        days = pending_days(counts, done, include_last)
         if days.isEmpty():
             return
         chosen = partials.join(F.broadcast(days), "load_date", "left_semi")

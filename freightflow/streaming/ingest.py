@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freightflow.plans.ingest import GATE_COLUMNS, ingest_by_load_day
-from freightflow.sources.io import overwrite_parquet
-from freightflow.streaming.common import landed_stream, read_or_none, run_available
+from freightflow.sources.io import overwrite_parquet, read_or_none
+from freightflow.streaming.common import landed_stream, run_available
 from freightflow.streaming.days import pending_days
 
 
@@ -15,7 +15,8 @@ class StreamingIngest:
     """Land each micro-batch under ``landing/batch=<id>`` (partitioned by load
     day); when days complete, validate them with the batch ingest, which
     replaces their staged, quarantine and gate partitions. Replaying a batch
-    rewrites its own landing folder; re-finalizing a day rewrites that day."""
+    rewrites its own landing folder. When more rows of a finished day arrive,
+    also after a restart, the day is validated again as a whole."""
 
     def __init__(self, spark: SparkSession, work: str, threshold: float = 0.10):
         self.spark = spark
@@ -35,7 +36,10 @@ class StreamingIngest:
         arrived = read_or_none(self.spark, self.landing)
         if arrived is None:
             return
-        days = pending_days(arrived, read_or_none(self.spark, self.gate), include_last)
+        counts = arrived.groupBy("load_date").agg(F.count(F.lit(1)).alias("rows"))
+        gate = read_or_none(self.spark, self.gate)
+        done = None if gate is None else gate.select("load_date", F.col("total_rows").alias("rows"))
+        days = pending_days(counts, done, include_last)
         if days.isEmpty():
             return
         complete = arrived.join(F.broadcast(days), "load_date", "left_semi").drop("batch", "load_date")

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freightflow.functions.parse import parse_local_timestamp
-from freightflow.sources.io import overwrite_parquet
-from freightflow.streaming.common import landed_stream, read_or_none, run_available
+from freightflow.sources.io import overwrite_parquet, read_or_none
+from freightflow.streaming.common import landed_stream, run_available
 
 _EPOCH_NTZ = "1970-01-01 00:00:00"
 
