@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from freightflow.llm.ranges import without_ranges
+from freightflow.llm.sieve import may_join
 from freightflow.llm.storage import stored
 from freightflow.llm.textarrays import Texts, range_hash, slices
 
@@ -98,7 +99,8 @@ def drop_repeated_chunks(df: DataFrame, doc_id: str = "doc_id", text: str = "tex
     rows = df.select(F.col(doc_id).alias("id"), F.xxhash64(body).alias("h"), body.alias("text"))
     found = stored(rows.mapInArrow(_chunks, f"id {kind}, h long, digest long, start long, stop long"), "chunks")
     firsts = found.groupBy("digest").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("id", "h", "start")).alias("keeper")).where("n > 1")
-    repeats = found.join(firsts, "digest").where(~F.struct("id", "h", "start").eqNullSafe(F.col("keeper")))
+    firsts = stored(firsts, "repeated")
+    repeats = may_join(found, firsts, "digest").join(firsts, "digest").where(~F.struct("id", "h", "start").eqNullSafe(F.col("keeper")))
     spans = (
         repeats.groupBy("id", "h")
         .agg(F.collect_list("start").alias("starts"), F.collect_list("stop").alias("stops"), F.array_sort(F.collect_set("keeper.id")).alias("from"))
