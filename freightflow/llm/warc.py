@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import html
 import json
 import re
 import uuid
@@ -19,10 +20,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from freightflow.llm.dom import SILENT, kept_text, parse
+from freightflow.llm.dom import INLINE, SILENT
 
 _CHARSET = re.compile(r"charset=[\"']?([\w.:-]+)", re.I)
 _TITLE = re.compile(r"<title[^>]*>(.*?)</title>", re.I | re.S)
+_UNSEEN = re.compile(rf"<!--.*?-->|<({'|'.join(sorted(SILENT - {'head'}))})\b[^>]*>.*?</\1\s*>", re.I | re.S)
+_INLINE = re.compile(rf"</?(?:{'|'.join(sorted(INLINE - {'wbr'}))})\b[^>]*>", re.I)
+_TAGS = re.compile(r"<[/!?a-zA-Z][^>]*>")
 SCHEMA = (
     "struct<type: string, record_id: string, refers_to: string, target_uri: string, date: string, content_type: string, "
     "block_digest: string, source_headers: map<string, string>, content: binary, record: binary>"
@@ -71,6 +75,12 @@ def _decoded(body: bytes, content_type: str) -> str:
         return body.decode("utf-8", "replace")
 
 
+def visible_text(page: str) -> str:
+    """All text of a page, menus included, with white space made single. Blocks are
+    kept apart; inline elements don't split words."""
+    return " ".join(html.unescape(_TAGS.sub(" ", _INLINE.sub("", _UNSEEN.sub(" ", page)))).split())
+
+
 def derive(record: bytes | None) -> list[dict]:
     """The two records derived from a response; none from anything else."""
     read = read_record(record or b"")
@@ -83,8 +93,7 @@ def derive(record: bytes | None) -> list[dict]:
     page = _decoded(body, kind)
     title = _TITLE.search(page)
     if "html" in kind or not kind:
-        nodes = parse(page)
-        text = kept_text(nodes, [n.tag not in SILENT for n in nodes])
+        text = visible_text(page)
     else:
         text = page if kind.startswith("text/") else ""
     about = {
