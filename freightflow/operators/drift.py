@@ -12,9 +12,7 @@ check is a projection of the pairs, so one call covers any number of runs.
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from freightflow.functions.times import wall_time
@@ -24,6 +22,10 @@ MONITORED_NULLABLE = ("part_name", "carrier_name", "warehouse_id")
 CATEGORY_COLUMN = "status"
 PROFILE_FIELDS = ("row_count", "null_rates", "distinct_statuses", "columns")
 FINDING_COLUMNS = ("check_name", "column_name", "value", "previous_value", "current_value")
+FINDINGS = (
+    "array<struct<_order:int,check_name:string,column_name:string,value:string,"
+    "previous_value:double,current_value:double>>"
+)
 
 
 def profile_batch(df: DataFrame, group_by=(), monitored=MONITORED_NULLABLE,
@@ -98,57 +100,71 @@ def consecutive_pairs(profiles: DataFrame, order_col: str) -> DataFrame:
     )
 
 
-def row_count_findings(pairs: DataFrame, pct: float = 20.0) -> DataFrame:
-    """Runs whose row count moved strictly more than ``pct`` percent either
-    way; a previous count of 0 never fires."""
-    prev = F.col("prev_row_count").cast("double")
-    change = F.abs((F.col("row_count").cast("double") - prev) / prev * F.lit(100.0))
-    return pairs.where(F.col("has_prev") & (F.col("prev_row_count") > 0) & (change > F.lit(pct)))
+# Each check is a column: the findings of one pair as an array of structs. A
+# frame of pairs is read once, however many checks are listed from it.
 
 
-def null_rate_findings(pairs: DataFrame, rise: float = 0.02) -> DataFrame:
-    """(pairs row, column_name, previous_rate, current_rate) where a monitored
-    column's null rate rose strictly more than ``rise`` (double arithmetic).
-    A key or map missing from the predecessor counts as rate 0."""
-    exploded = pairs.where(F.col("has_prev")).select(
-        "*", F.explode(F.map_entries("null_rates")).alias("_e")
-    )
-    prev_rate = F.coalesce(F.try_element_at("prev_null_rates", F.col("_e.key")), F.lit(0.0))
-    out = exploded.select(
-        "*",
-        F.col("_e.key").alias("column_name"),
-        prev_rate.alias("previous_rate"),
-        F.col("_e.value").alias("current_rate"),
-    ).drop("_e")
-    return out.where(F.col("current_rate") - F.col("previous_rate") > F.lit(rise))
-
-
-def new_value_findings(pairs: DataFrame) -> DataFrame:
-    """(pairs row, value): statuses present now and absent from the predecessor."""
-    return pairs.where(F.col("has_prev")).select(
-        "*", F.explode(F.array_except("distinct_statuses", "prev_distinct_statuses")).alias("value")
+def _finding(order: int, check: str, column=None, value=None, previous=None, current=None) -> Column:
+    def typed(x, kind: str) -> Column:
+        return (x if isinstance(x, Column) else F.lit(x)).cast(kind)
+
+    return F.struct(
+        F.lit(order).alias("_order"),
+        F.lit(check).alias("check_name"),
+        typed(column, "string").alias("column_name"),
+        typed(value, "string").alias("value"),
+        typed(previous, "double").alias("previous_value"),
+        typed(current, "double").alias("current_value"),
     )
 
 
-def schema_findings(pairs: DataFrame) -> DataFrame:
-    """(pairs row, change, column_name): columns removed or added."""
-    with_prev = pairs.where(F.col("has_prev"))
-    removed = with_prev.select(
-        "*", F.lit("removed").alias("change"),
-        F.explode(F.array_except("prev_columns", "columns")).alias("column_name"),
+def _listed(condition: Column, findings: Column) -> Column:
+    """``findings`` where the condition holds and they are known, else none."""
+    return F.coalesce(F.when(condition, findings), F.array().cast(FINDINGS))
+
+
+def row_count_findings(pct: float = 20.0) -> Column:
+    """The row count moved strictly more than ``pct`` percent either way; a
+    previous count of 0 never fires."""
+    now, prev = F.col("row_count").cast("double"), F.col("prev_row_count").cast("double")
+    change = F.abs(F.try_divide(now - prev, prev) * F.lit(100.0))
+    return _listed(
+        F.col("has_prev") & (prev > 0) & (change > F.lit(pct)),
+        F.array(_finding(1, "row_count", previous=prev, current=now)),
     )
-    added = with_prev.select(
-        "*", F.lit("added").alias("change"),
-        F.explode(F.array_except("columns", "prev_columns")).alias("column_name"),
+
+
+def null_rate_findings(rise: float = 0.02) -> Column:
+    """Monitored columns whose null rate rose strictly more than ``rise``
+    (double arithmetic). A key or map missing from the predecessor counts as
+    rate 0."""
+    before = F.transform(
+        F.map_entries("null_rates"),
+        lambda e: _finding(2, "null_rate", column=e["key"], current=e["value"],
+                           previous=F.coalesce(F.try_element_at("prev_null_rates", e["key"]), F.lit(0.0))),
     )
-    return removed.unionByName(added)
+    return _listed(F.col("has_prev"), F.filter(before, lambda f: f["current_value"] - f["previous_value"] > F.lit(rise)))
+
 
+def new_value_findings() -> Column:
+    """Statuses present now and absent from the predecessor."""
+    new = F.array_except("distinct_statuses", "prev_distinct_statuses")
+    return _listed(F.col("has_prev"), F.transform(new, lambda v: _finding(3, "new_value", column=CATEGORY_COLUMN, value=v)))
 
-def missing_column_findings(profiles: DataFrame, expected=SHIPMENT_COLUMNS) -> DataFrame:
-    """(profile row, column_name) for each expected column absent from
-    ``columns``; first runs included."""
-    exp = F.array(*[F.lit(c) for c in expected])
-    return profiles.select("*", F.explode(F.array_except(exp, F.col("columns"))).alias("column_name"))
+
+def schema_findings() -> Column:
+    """Columns removed or added since the predecessor."""
+    def changed(value: str, left: str, right: str) -> Column:
+        names = F.array_except(left, right)
+        return _listed(F.col("has_prev"), F.transform(names, lambda c: _finding(4, "schema", column=c, value=value)))
+
+    return F.concat(changed("removed", "prev_columns", "columns"), changed("added", "columns", "prev_columns"))
+
+
+def missing_column_findings(expected=SHIPMENT_COLUMNS) -> Column:
+    """Expected columns absent from the profile; first runs included."""
+    absent = F.array_except(F.array(*map(F.lit, expected)), F.col("columns"))
+    return _listed(F.lit(True), F.transform(absent, lambda c: _finding(5, "missing_column", column=c)))
 
 
 def drift_findings(pairs: DataFrame, ids, pct: float = 20.0, rise: float = 0.02,
@@ -157,62 +173,43 @@ def drift_findings(pairs: DataFrame, ids, pct: float = 20.0, rise: float = 0.02,
     column_name, value, previous_value, current_value, in check order
     row_count, null_rate, new_value, schema, missing_column."""
     ids = list(ids)
-    null_str = F.lit(None).cast("string")
-    null_dbl = F.lit(None).cast("double")
-    parts = [
-        row_count_findings(pairs, pct).select(
-            *ids, F.lit("row_count").alias("check_name"), null_str.alias("column_name"),
-            null_str.alias("value"), F.col("prev_row_count").cast("double").alias("previous_value"),
-            F.col("row_count").cast("double").alias("current_value"), F.lit(1).alias("_order"),
-        ),
-        null_rate_findings(pairs, rise).select(
-            *ids, F.lit("null_rate").alias("check_name"), "column_name", null_str.alias("value"),
-            F.col("previous_rate").alias("previous_value"), F.col("current_rate").alias("current_value"),
-            F.lit(2).alias("_order"),
-        ),
-        new_value_findings(pairs).select(
-            *ids, F.lit("new_value").alias("check_name"), F.lit("status").alias("column_name"),
-            "value", null_dbl.alias("previous_value"), null_dbl.alias("current_value"),
-            F.lit(3).alias("_order"),
-        ),
-        schema_findings(pairs).select(
-            *ids, F.lit("schema").alias("check_name"), "column_name", F.col("change").alias("value"),
-            null_dbl.alias("previous_value"), null_dbl.alias("current_value"), F.lit(4).alias("_order"),
-        ),
-        missing_column_findings(pairs, expected).select(
-            *ids, F.lit("missing_column").alias("check_name"), "column_name", null_str.alias("value"),
-            null_dbl.alias("previous_value"), null_dbl.alias("current_value"), F.lit(5).alias("_order"),
-        ),
-    ]
-    found = reduce(lambda a, b: a.unionByName(b), parts)
-    return found.orderBy(*ids, "_order", "column_name", "value").drop("_order")
+    found = F.concat(
+        row_count_findings(pct), null_rate_findings(rise), new_value_findings(),
+        schema_findings(), missing_column_findings(expected),
+    )
+    return pairs.select(*ids, F.inline(found)).orderBy(*ids, "_order", "column_name", "value").drop("_order")
 
 
 # Per-check views of the stored history, each in its own shape.
 
 def row_count_drift(history: DataFrame, pct: float = 20.0) -> DataFrame:
-    return row_count_findings(history_pairs(history), pct).select(
-        "feed", "run_id", F.col("prev_row_count").alias("previous_row_count"),
-        F.col("row_count").alias("current_row_count"),
+    return history_pairs(history).select("feed", "run_id", F.inline(row_count_findings(pct))).select(
+        "feed", "run_id", F.col("previous_value").cast("bigint").alias("previous_row_count"),
+        F.col("current_value").cast("bigint").alias("current_row_count"),
     )
 
 
 def null_rate_drift(history: DataFrame, rise: float = 0.02) -> DataFrame:
-    return null_rate_findings(history_pairs(history), rise).select(
-        "feed", "run_id", "column_name", "previous_rate", "current_rate"
+    return history_pairs(history).select("feed", "run_id", F.inline(null_rate_findings(rise))).select(
+        "feed", "run_id", "column_name", F.col("previous_value").alias("previous_rate"),
+        F.col("current_value").alias("current_rate"),
     )
 
 
 def new_category_values(history: DataFrame) -> DataFrame:
-    return new_value_findings(history_pairs(history)).select("feed", "run_id", "value")
+    return history_pairs(history).select("feed", "run_id", F.inline(new_value_findings())).select("feed", "run_id", "value")
 
 
 def schema_drift(history: DataFrame) -> DataFrame:
-    return schema_findings(history_pairs(history)).select("feed", "run_id", "change", "column_name")
+    return history_pairs(history).select("feed", "run_id", F.inline(schema_findings())).select(
+        "feed", "run_id", F.col("value").alias("change"), "column_name"
+    )
 
 
 def missing_expected_columns(history: DataFrame, expected=SHIPMENT_COLUMNS) -> DataFrame:
-    return missing_column_findings(history, expected).select("feed", "run_id", "column_name")
+    return history.select("feed", "run_id", F.inline(missing_column_findings(expected))).select(
+        "feed", "run_id", "column_name"
+    )
 
 
 def drift_findings_all_runs(history: DataFrame, pct: float = 20.0, rise: float = 0.02) -> DataFrame:

@@ -13,6 +13,7 @@ from freightflow.operators.drift import (
 )
 from freightflow.operators.perturb import SCENARIOS
 from freightflow.functions.times import wall_time
+from freightflow.session import new_workspace
 from freightflow.sources.io import append_parquet, overwrite_parquet
 
 DEFAULT_FEED = "shipments/region-0001"
@@ -39,13 +40,17 @@ def append_profile(batch: DataFrame, history_path: str, run_id: int, feed: str,
     return batch.sparkSession.read.parquet(history_path)
 
 
-def latest_load_day(landed: DataFrame) -> DataFrame:
-    """The rows loaded on the latest load day (calendar day of loaded_at).
+def latest_load_day(landed: DataFrame, newest=None) -> DataFrame:
+    """The rows loaded on the latest load day (calendar day of loaded_at), or on
+    the day of ``newest`` where the caller knows the latest stamp already.
 
     The day's start is a scalar subquery evaluated once; the filter is a
     half-open range on loaded_at itself (not a function of it), so it is a
     plain comparison that Parquet row-group statistics can skip on."""
-    start = landed.agg(F.max(F.to_date("loaded_at")).cast("timestamp_ntz")).scalar()
+    if newest is None:
+        start = landed.agg(F.max(F.to_date("loaded_at")).cast("timestamp_ntz")).scalar()
+    else:
+        start = F.to_date(wall_time(newest)).cast("timestamp_ntz")
     stamp = F.col("loaded_at")
     return landed.where((stamp >= start) & (stamp < start + F.expr("INTERVAL 1 DAY")))
 
@@ -56,10 +61,13 @@ def drift_monitor_run(spark: SparkSession, batch: DataFrame, history_path: str,
     ``run_ts``, store the findings, then append the batch's profile to the
     history. The findings are written before the append, so they always
     describe the previous profile, never the one just stored. Never fails the
-    batch: a missing monitored column is a finding, not an error."""
+    batch: a missing monitored column is a finding, not an error. The batch is
+    read once: its one-row profile is stored first, and both steps start from it."""
     history = spark.read.parquet(history_path).where(F.col("feed") == feed)
     previous = previous_profile(history, before=run_ts)
-    current = profile_batch(batch)
+    profile_path = f"{new_workspace(spark, 'batch-profile')}/profile"
+    overwrite_parquet(profile_batch(batch), profile_path)
+    current = spark.read.parquet(profile_path)
     findings = drift_findings(pair_profiles(current, previous), ids=[])
     overwrite_parquet(findings, findings_path)
     append_parquet(stamped_profile(current, run_id, feed, run_ts), history_path)

@@ -293,13 +293,14 @@ def _history_copy(spark: SparkSession, root: str, ws: str) -> str:
 
 
 def _next_run(history: DataFrame, landed: DataFrame):
-    """The next run id and a run time later than every stored run and load."""
+    """The next run id, the latest time of all stored runs and loads, and the
+    latest load."""
     row = history.agg(F.max("run_id"), F.max("run_ts")).first()
     loaded = landed.agg(F.max("loaded_at")).first()[0]
     stamps = [t for t in (row[1], loaded) if t is not None]
     run_ts = max(stamps) if stamps else None
     next_id = 0 if row[0] is None else row[0] + 1
-    return next_id, run_ts
+    return next_id, run_ts, loaded
 
 
 def append_profile(spark: SparkSession, root: str) -> DataFrame:
@@ -308,7 +309,7 @@ def append_profile(spark: SparkSession, root: str) -> DataFrame:
     ws = new_workspace(spark, "append-profile")
     path = _history_copy(spark, root, ws)
     landed = tables.landed_shipments(spark, root)
-    run_id, run_ts = _next_run(spark.read.parquet(path), landed)
+    run_id, run_ts, _ = _next_run(spark.read.parquet(path), landed)
     return monitor.append_profile(landed, path, run_id, monitor.DEFAULT_FEED,
                                   wall_time(run_ts) + F.expr("INTERVAL 1 SECOND"))
 
@@ -319,10 +320,10 @@ def drift_monitor_run(spark: SparkSession, root: str) -> DataFrame:
     ws = new_workspace(spark, "drift-monitor")
     path = _history_copy(spark, root, ws)
     landed = tables.landed_shipments(spark, root)
-    run_id, run_ts = _next_run(spark.read.parquet(path), landed)
+    run_id, run_ts, loaded = _next_run(spark.read.parquet(path), landed)
     stamp = wall_time(run_ts) + F.expr("INTERVAL 1 SECOND")
     found = monitor.drift_monitor_run(
-        spark, monitor.latest_load_day(landed), path, f"{ws}/findings",
+        spark, monitor.latest_load_day(landed, loaded), path, f"{ws}/findings",
         monitor.DEFAULT_FEED, run_id, stamp,
     )
     return found

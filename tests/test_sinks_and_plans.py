@@ -108,6 +108,11 @@ def test_plans_have_no_python_evaluation(spark, data_dir, name):
     assert not any(node in plan for node in PYTHON_NODES)
 
 
+def test_daily_drift_findings_read_shipments_once(spark, data_dir):
+    df = queries.drift_findings_by_load_day(spark, f"{data_dir}/sf0.001")
+    assert df._jdf.queryExecution().sparkPlan().toString().count("FileScan") == 1
+
+
 @pytest.mark.parametrize("name", ["validate_shipments", "carrier_scorecard", "lag_features",
                                   "status_transition_avg_hours", "milestone_transition_hours",
                                   "check_suite", "latest_reports"])
