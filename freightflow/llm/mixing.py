@@ -44,14 +44,15 @@ def _targets(sources: DataFrame, max_copies: float) -> DataFrame:
 def mix_sources(
     df: DataFrame,
     source: str = "source",
-    text: str = "text",
+    size: Column | None = None,
     doc_id: str = "doc_id",
     weights: Sequence[int] = (1, 2, 3),
     max_copies: int = 3,
     offsets: int = 64,
 ) -> DataFrame:
-    """``df`` plus a struct column ``mix``: ``size`` (words), ``source_size``,
-    ``target`` (of its source) and ``copies``, how often the mix takes the row.
+    """``df`` plus a struct column ``mix``: ``size`` (by default the words of the
+    column ``text``), ``source_size``, ``target`` (of its source) and ``copies``,
+    how often the mix takes the row.
 
     The sources, in code point order with null last, weigh ``weights`` in turn
     and share the size of the whole table. No source gets more than
@@ -64,11 +65,12 @@ def mix_sources(
     are taken independently. An existing ``mix`` column is replaced.
 
     Rows are sorted by range over the cluster, so a source that holds most rows
-    is spread over many tasks.
+    is spread over many tasks. All columns of ``df`` travel through the sort: where
+    texts aren't needed afterwards, give ``size`` and leave them out.
     """
     by = [F.col(source).asc_nulls_last(), F.col("mix"), F.col(doc_id)]
     lined = stored(
-        df.withColumn("mix", word_count(filled(text)))
+        df.withColumn("mix", word_count(filled("text")) if size is None else size)
         .repartitionByRange(*by)
         .sortWithinPartitions(*by)
         .withColumn("_at", F.monotonically_increasing_id()),

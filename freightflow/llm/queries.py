@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freightflow.llm.chunks import drop_repeated_chunks
-from freightflow.llm.columns import filled
+from freightflow.llm.columns import filled, word_count
 from freightflow.llm.fingerprint import fingerprint, likeness, to_hex
 from freightflow.llm.linededup import drop_shared_lines
 from freightflow.llm.maintext import main_text
@@ -69,8 +69,8 @@ def repetition_quality(spark: SparkSession, root: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """How many words of every document the mix of all sources takes."""
-    docs = read_table(spark, root, "documents").select("doc_id", "source", "text")
-    sized = mix_sources(docs)
+    docs = read_table(spark, root, "documents").select("doc_id", "source", word_count(filled("text")).alias("words"))
+    sized = mix_sources(docs, size=F.col("words"))
     return sized.select(
         "doc_id", "mix.size", "mix.source_size", "mix.target", (F.col("mix.copies") * F.col("mix.size")).cast("long").alias("taken")
     )

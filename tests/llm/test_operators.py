@@ -17,6 +17,7 @@ from tokenizers import Tokenizer
 sys.path[:0] = [os.path.dirname(__file__)]
 import brute
 from freightflow.llm import chunks, dom, maintext, warc
+from freightflow.llm.columns import filled, word_count
 from freightflow.llm.fingerprint import fingerprint, likeness, to_hex
 from freightflow.llm.linededup import drop_shared_lines
 from freightflow.llm.mixing import mix_sources
@@ -120,6 +121,8 @@ def test_mix(docs, texts):
     rows = mix_sources(docs).collect()
     assert sorted((r.doc_id, r.mix) for r in rows) == sorted((r.doc_id, r.mix) for r in mix_sources(docs.repartition(5)).collect())
     assert len(rows) == len(texts)
+    sized = docs.select("doc_id", "source", word_count(filled("text")).alias("words"))
+    assert sorted((r.doc_id, r.mix) for r in rows) == sorted((r.doc_id, r.mix) for r in mix_sources(sized, size=F.col("words")).collect())
     found = defaultdict(lambda: [0, 0, 0])
     for r in rows:
         assert r.mix.size == brute.counts(texts[r.doc_id])[0] and 0 <= r.mix.copies <= 3
