@@ -17,12 +17,14 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from freightflow.session import ensure_checkpoint_dir
+
 NUMERIC_FEATURES = ("day_of_week", "day_of_month", "lag_1", "lag_7", "rolling_mean_7")
 HORIZON = 7
 WINDOW_ROWS = 7
@@ -76,34 +78,43 @@ def lag_features(featured: DataFrame) -> DataFrame:
     )
 
 
-def fit_part_encoder(demand: DataFrame) -> PipelineModel:
-    """Indicator positions over every part of the series (before any row is
-    dropped): the 0-based rank of the name in ascending order. The positions
-    live in the model (one per part, as the feature vector needs them)."""
-    indexer = StringIndexer(
-        inputCol="part_name", outputCol="part_index", stringOrderType="alphabetAsc"
+def part_positions(demand: DataFrame) -> DataFrame:
+    """(part_name, part_index): the 0-based rank of every name of the series in
+    ascending order, before any row is dropped.
+
+    The distinct names are sorted by range, and each partition counts on from
+    the ones before it, so no task and no driver holds all names."""
+    ensure_checkpoint_dir(demand.sparkSession)
+    lined = (
+        demand.select("part_name")
+        .distinct()
+        .repartitionByRange("part_name")
+        .sortWithinPartitions("part_name")
+        .select("part_name", F.monotonically_increasing_id().alias("at"))
+        .checkpoint()
+    )
+    # The upper bits of the id are the partition, the lower 33 the row in it.
+    placed = lined.select("part_name", F.shiftright("at", 33).alias("range"), F.col("at").bitwiseAND((1 << 33) - 1).alias("row"))
+    ranges = placed.groupBy("range").agg(F.count(F.lit(1)).alias("n"))
+    before = F.sum("n").over(Window.orderBy("range")) - F.col("n")
+    # One row per partition, so small enough to broadcast at any size.
+    return placed.join(F.broadcast(ranges.select("range", before.alias("before"))), "range").select(
+        "part_name", (F.col("before") + F.col("row")).cast("int").alias("part_index")
     )
-    onehot = OneHotEncoder(inputCols=["part_index"], outputCols=["part_vector"], dropLast=False)
-    return Pipeline(stages=[indexer, onehot]).fit(demand.select("part_name").distinct())
-
-
-def part_labels(encoder: PipelineModel) -> list[str]:
-    return list(encoder.stages[0].labels)
 
 
-def encode_parts(demand: DataFrame, encoder: PipelineModel) -> DataFrame:
+def encode_parts(demand: DataFrame, positions: DataFrame) -> DataFrame:
     """(order_date, part_name, part_index) for every demand row."""
-    indexed = encoder.stages[0].transform(demand)
-    return indexed.select("order_date", "part_name", F.col("part_index").cast("int"))
+    return demand.join(positions, "part_name").select("order_date", "part_name", "part_index")
 
 
-def feature_layout(encoder: PipelineModel) -> list[tuple[int, str]]:
-    """(position, feature) of the model input: the numeric features, then one
-    indicator 'part_<name>' per part at 5 + part index."""
-    layout = [(i, name) for i, name in enumerate(NUMERIC_FEATURES)]
-    offset = len(NUMERIC_FEATURES)
-    layout += [(offset + i, f"part_{p}") for i, p in enumerate(part_labels(encoder))]
-    return layout
+def feature_layout(positions: DataFrame) -> DataFrame:
+    """(feature_position, feature) of the model input: the numeric features, then
+    one indicator 'part_<name>' per part at 5 + part index."""
+    numeric = positions.sparkSession.createDataFrame(list(enumerate(NUMERIC_FEATURES)), "feature_position int, feature string")
+    return numeric.union(
+        positions.select(F.col("part_index") + len(NUMERIC_FEATURES), F.concat(F.lit("part_"), "part_name"))
+    )
 
 
 def time_split(lagged: DataFrame, horizon: int = HORIZON) -> DataFrame:
@@ -125,27 +136,41 @@ def _assembler() -> VectorAssembler:
 
 @dataclass
 class DemandModel:
-    """The fitted encoder, assembler and regressor as one pipeline."""
+    """The fitted encoder, assembler and regressor as one pipeline, and the
+    stored layout of its input, which holds the position of every part."""
 
     pipeline: PipelineModel
-    layout: list
+    layout: DataFrame
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """``rows`` plus ``prediction``; rows need part_name and the numeric
-        features."""
-        keep = rows.columns
-        scored = self.pipeline.transform(rows)
-        return scored.select(*keep, F.col("prediction").cast("double"))
+        features. A part that the model doesn't know is an error."""
+        scored = self.pipeline.transform(with_positions(rows, self.layout))
+        return scored.select(*rows.columns, F.col("prediction").cast("double"))
 
 
-def train_demand_model(split: DataFrame, encoder: PipelineModel, settings=None) -> DemandModel:
-    """Fit the global regressor on the 'train' rows (target total_quantity)."""
-    train = split.where(F.col("split") == "train")
-    features = _assembler().transform(encoder.transform(train))
+def with_positions(rows: DataFrame, layout: DataFrame) -> DataFrame:
+    """``rows`` plus the ``part_index`` that ``layout`` gives their part."""
+    first = len(NUMERIC_FEATURES)
+    known = layout.where(F.col("feature_position") >= first).select(
+        F.expr("substring(feature, 6)").alias("part_name"), (F.col("feature_position") - first).alias("_position")
+    )
+    unknown = F.raise_error(F.concat(F.lit("no indicator for part "), F.coalesce("part_name", F.lit("NULL"))))
+    return rows.join(known, "part_name", "left").withColumn("part_index", F.coalesce("_position", unknown.cast("int"))).drop("_position")
+
+
+def train_demand_model(split: DataFrame, layout: DataFrame, settings=None) -> DemandModel:
+    """Fit the global regressor on the 'train' rows (target total_quantity).
+    ``layout`` should be a stored table, as every prediction reads it."""
+    indicators = layout.where(F.col("feature_position") >= len(NUMERIC_FEATURES))
+    onehot = OneHotEncoder(inputCols=["part_index"], outputCols=["part_vector"], dropLast=False).fit(
+        indicators.select((F.col("feature_position") - len(NUMERIC_FEATURES)).alias("part_index"))
+    )
+    train = with_positions(split.where(F.col("split") == "train"), layout)
+    features = _assembler().transform(onehot.transform(train))
     gbt = GBTRegressor(featuresCol="features", labelCol="total_quantity", **(settings or GBT_SETTINGS))
     fitted = gbt.fit(features.select("features", F.col("total_quantity").cast("double")))
-    pipeline = PipelineModel(stages=[*encoder.stages, _assembler(), fitted])
-    return DemandModel(pipeline, feature_layout(encoder))
+    return DemandModel(PipelineModel(stages=[onehot, _assembler(), fitted]), layout)
 
 
 def score_holdout(split: DataFrame, predictor: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -214,8 +239,6 @@ def recursive_forecast(demand: DataFrame, predictor: Callable[[DataFrame], DataF
     applied to the per-part state after every step; the default is a reliable
     ``checkpoint`` into the session's checkpoint folder (one row per part)."""
     if cut_lineage is None:
-        from freightflow.session import ensure_checkpoint_dir
-
         ensure_checkpoint_dir(demand.sparkSession)
 
         def cut_lineage(d):

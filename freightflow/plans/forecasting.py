@@ -40,28 +40,27 @@ def train(spark: SparkSession, fact: DataFrame, parts: DataFrame, workspace: str
     demand, lagged = featured_demand(fact, parts)
     overwrite_parquet(demand, f"{workspace}/daily_demand")
     demand = spark.read.parquet(f"{workspace}/daily_demand")
-    encoder = fc.fit_part_encoder(demand)
+    overwrite_parquet(fc.feature_layout(fc.part_positions(demand)), f"{workspace}/feature_layout")
+    layout = spark.read.parquet(f"{workspace}/feature_layout")
     split = fc.time_split(fc.lag_features(fc.calendar_features(demand)))
     overwrite_parquet(split, f"{workspace}/split")
     split = spark.read.parquet(f"{workspace}/split")
-    model = fc.train_demand_model(split, encoder, settings)
+    model = fc.train_demand_model(split, layout, settings)
     model_dir = f"{workspace}/demand_model"
-    save_model(spark, model, model_dir)
+    save_model(model, model_dir)
     return TrainedForecast(demand, split, model, model_dir)
 
 
-def save_model(spark: SparkSession, model: fc.DemandModel, model_dir: str) -> None:
+def save_model(model: fc.DemandModel, model_dir: str) -> None:
     """Store the pipeline and its feature layout side by side, replacing any
-    earlier model at the same place."""
+    earlier model at the same place. The model's own layout table must lie elsewhere."""
     model.pipeline.write().overwrite().save(f"{model_dir}/pipeline")
-    layout = spark.createDataFrame(model.layout, "feature_position int, feature string")
-    overwrite_parquet(layout, f"{model_dir}/feature_layout")
+    overwrite_parquet(model.layout, f"{model_dir}/feature_layout")
 
 
 def load_model(spark: SparkSession, model_dir: str) -> fc.DemandModel:
     pipeline = PipelineModel.load(f"{model_dir}/pipeline")
-    layout = [tuple(r) for r in spark.read.parquet(f"{model_dir}/feature_layout").collect()]
-    return fc.DemandModel(pipeline, layout)
+    return fc.DemandModel(pipeline, spark.read.parquet(f"{model_dir}/feature_layout"))
 
 
 def holdout_report(trained: TrainedForecast) -> DataFrame:

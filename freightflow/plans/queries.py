@@ -403,7 +403,7 @@ def lag_features(spark: SparkSession, root: str) -> DataFrame:
 
 def encode_parts(spark: SparkSession, root: str) -> DataFrame:
     demand = daily_demand(spark, root)
-    return fc.encode_parts(demand, fc.fit_part_encoder(demand))
+    return fc.encode_parts(demand, fc.part_positions(demand))
 
 
 def time_split(spark: SparkSession, root: str) -> DataFrame:

@@ -58,13 +58,13 @@ def test_every_part_gets_seven_rows_and_the_model_round_trips(spark, tmp_path):
         series[part] = [(dt.date(2024, 1, 1) + dt.timedelta(days=i), 10 + k + (i % 5)) for i in range(40)]
     series["Lone"] = [(dt.date(2024, 1, 3), 5)]
     d = demand(spark, series)
-    encoder = fc.fit_part_encoder(d)
+    layout = fc.feature_layout(fc.part_positions(d))
     split = fc.time_split(fc.lag_features(fc.calendar_features(d)))
-    model = fc.train_demand_model(split, encoder, dict(fc.GBT_SETTINGS, maxIter=5))
-    layout = dict(model.layout)
-    assert layout[0] == "day_of_week" and layout[5] == "part_Alpha" and layout[8] == "part_Lone"
+    model = fc.train_demand_model(split, layout, dict(fc.GBT_SETTINGS, maxIter=5))
+    features = dict(layout.collect())
+    assert features[0] == "day_of_week" and features[5] == "part_Alpha" and features[8] == "part_Lone"
     path = str(tmp_path / "model")
-    save_model(spark, model, path)
+    save_model(model, path)
     again = load_model(spark, path)
     scored = fc.score_holdout(split, model.predict).orderBy("part_name", "order_date").collect()
     rescored = fc.score_holdout(split, again.predict).orderBy("part_name", "order_date").collect()
@@ -74,6 +74,13 @@ def test_every_part_gets_seven_rows_and_the_model_round_trips(spark, tmp_path):
     assert per_part == {"Alpha": 7, "Beta": 7, "Gamma": 7, "Lone": 7}
 
 
+def test_part_positions_are_ranks_over_all_partitions(spark):
+    names = [f"part {chr(97 + i % 26)}{i}" for i in range(300)] + ["Z", "é", ""]
+    d = demand(spark, {n: [(dt.date(2024, 1, 1), 1), (dt.date(2024, 1, 2), 1)] for n in names})
+    got = dict(fc.part_positions(d.repartition(7)).collect())
+    assert got == {n: i for i, n in enumerate(sorted(names))}
+
+
 def test_evaluation_has_no_row_for_an_empty_holdout(spark):
     empty = spark.createDataFrame([], "total_quantity bigint, prediction double")
     assert fc.evaluate_forecast(empty).count() == 0
