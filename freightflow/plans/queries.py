@@ -2,8 +2,10 @@
 
 ``root`` is the folder holding the landed tables (``<root>/<table>.parquet``).
 Queries that only read return lazy DataFrames; queries that are jobs (ingest,
-loads, builds, monitors, appends) write into a fresh folder under the shared
-``spark.checkpoint.dir`` and return what they wrote, read back.
+loads, builds, monitors, appends) write into the folder ``work`` and return what
+they wrote, read back. Given the same folder again, streams resume, histories and
+logs grow, and other outputs are replaced. Without one, each call takes a fresh
+folder under the shared ``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from freightflow.functions.times import wall_time
 from freightflow.plans.models import star_models, valid_from_landed
 from freightflow.session import new_workspace
 from freightflow.sources import tables
-from freightflow.sources.io import overwrite_parquet
+from freightflow.sources.io import overwrite_parquet, read_or_none
 
 # ---------------------------------------------------------------- validation
 
@@ -49,10 +51,10 @@ def quarantined_shipments(spark: SparkSession, root: str) -> DataFrame:
     return validate.quarantined_shipments(annotated)
 
 
-def quarantine_gate(spark: SparkSession, root: str) -> DataFrame:
+def quarantine_gate(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Whole table as one batch: stage, quarantine, then gate (raises when
     the rejected share exceeds 10%, after both outputs are written)."""
-    ws = new_workspace(spark, "quarantine-gate")
+    ws = work or new_workspace(spark, "quarantine-gate")
     landed = tables.landed_shipments(spark, root)
     run_date = landed.agg(F.max(F.to_date("loaded_at")).cast("string")).first()[0] or "empty"
     return ingest.ingest_batch(landed, f"{ws}/staged/shipments", f"{ws}/quarantine", run_date)
@@ -64,8 +66,8 @@ def reject_reasons_by_day(spark: SparkSession, root: str) -> DataFrame:
     return validate.reject_reasons(validate.annotate_shipments(landed, batch_keys=["load_date"]))
 
 
-def daily_shipment_ingest(spark: SparkSession, root: str) -> DataFrame:
-    ws = new_workspace(spark, "daily-ingest")
+def daily_shipment_ingest(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    ws = work or new_workspace(spark, "daily-ingest")
     return ingest.ingest_by_load_day(
         tables.landed_shipments(spark, root),
         f"{ws}/staged/shipments", f"{ws}/quarantine/shipments", f"{ws}/gate",
@@ -109,22 +111,22 @@ def snapshot_coverage_by_day(spark: SparkSession, root: str) -> DataFrame:
     return expand.snapshot_coverage(stg_inv, tables.part_catalog(spark, root))
 
 
-def build_status_history(spark: SparkSession, root: str) -> DataFrame:
-    ws = new_workspace(spark, "status-history")
+def build_status_history(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    ws = work or new_workspace(spark, "status-history")
     target = f"{ws}/shipment_status_history"
     marts.build_status_history(valid_from_landed(tables.landed_shipments(spark, root)), target)
     return spark.read.parquet(target)
 
 
-def load_raw_tables(spark: SparkSession, root: str) -> DataFrame:
-    ws = new_workspace(spark, "raw-load")
+def load_raw_tables(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    ws = work or new_workspace(spark, "raw-load")
     return marts.load_raw_tables(spark, root, f"{ws}/raw")
 
 
-def build_star_schema(spark: SparkSession, root: str) -> DataFrame:
+def build_star_schema(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Load the raw tables, build and write the marts, run the check suite
     (stored beside the marts) and return the row count of every model."""
-    ws = new_workspace(spark, "star-schema")
+    ws = work or new_workspace(spark, "star-schema")
     marts.load_raw_tables(spark, root, f"{ws}/raw")
     counts, _suite = marts.build_star_schema(spark, f"{ws}/raw", f"{ws}/marts")
     return counts
@@ -201,10 +203,10 @@ def headline_metrics(spark: SparkSession, root: str) -> DataFrame:
     return metrics.headline_metrics(_staged(spark, root), _stock(spark, root))
 
 
-def daily_metrics(spark: SparkSession, root: str) -> DataFrame:
+def daily_metrics(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Build the facts from the whole landed tables, compute the headline row
     and publish it for readers; returns the published row."""
-    ws = new_workspace(spark, "daily-metrics")
+    ws = work or new_workspace(spark, "daily-metrics")
     published = f"{ws}/published/daily_metrics"
     overwrite_parquet(
         headline_metrics(spark, root),
@@ -286,9 +288,11 @@ def perturbation_drift_findings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _history_copy(spark: SparkSession, root: str, ws: str) -> str:
-    """A writable copy of the stored profile history (the input stays read-only)."""
+    """The profile history kept in ``ws``, which starts as a copy of the stored one
+    (the input stays read-only)."""
     path = f"{ws}/quality_history"
-    overwrite_parquet(tables.profile_history(spark, root), path)
+    if read_or_none(spark, path) is None:
+        overwrite_parquet(tables.profile_history(spark, root), path)
     return path
 
 
@@ -303,10 +307,10 @@ def _next_run(history: DataFrame, landed: DataFrame):
     return next_id, run_ts, loaded
 
 
-def append_profile(spark: SparkSession, root: str) -> DataFrame:
+def append_profile(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Append the profile of the landed shipments to a copy of the stored
     history as the next run of the default feed."""
-    ws = new_workspace(spark, "append-profile")
+    ws = work or new_workspace(spark, "append-profile")
     path = _history_copy(spark, root, ws)
     landed = tables.landed_shipments(spark, root)
     run_id, run_ts, _ = _next_run(spark.read.parquet(path), landed)
@@ -314,10 +318,10 @@ def append_profile(spark: SparkSession, root: str) -> DataFrame:
                                   wall_time(run_ts) + F.expr("INTERVAL 1 SECOND"))
 
 
-def drift_monitor_run(spark: SparkSession, root: str) -> DataFrame:
+def drift_monitor_run(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Profile the newest load day, compare it with the newest stored profile
     of the default feed, store the findings and append the new profile."""
-    ws = new_workspace(spark, "drift-monitor")
+    ws = work or new_workspace(spark, "drift-monitor")
     path = _history_copy(spark, root, ws)
     landed = tables.landed_shipments(spark, root)
     run_id, run_ts, loaded = _next_run(spark.read.parquet(path), landed)
@@ -363,18 +367,16 @@ def report_history(spark: SparkSession, root: str) -> DataFrame:
     return reports.report_history(tables.report_log(spark, root))
 
 
-def append_reports(spark: SparkSession, root: str) -> DataFrame:
+def append_reports(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Store the reports of the newest report day, stamped with the newest
     report time, in a new report log."""
-    ws = new_workspace(spark, "append-reports")
+    ws = work or new_workspace(spark, "append-reports")
     log = tables.report_log(spark, root)
     run_ts = log.agg(F.max("run_ts")).first()[0]
     todays = log.where(F.to_date("run_ts") == F.to_date(wall_time(run_ts)))
     return reports.append_reports(todays, f"{ws}/report_log", run_ts)
 
 
-
-
 # ---------------------------------------------------------------- forecasting
 
 
@@ -447,19 +449,19 @@ def top_forecast_parts(spark: SparkSession, root: str) -> DataFrame:
     return metrics.top_forecast_parts(recursive_forecast(spark, root))
 
 
-def demand_forecast_run(spark: SparkSession, root: str) -> DataFrame:
+def demand_forecast_run(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Train on the whole landed history, evaluate, save the model and
     replace the demand_forecast table; returns the written forecast."""
     from freightflow.plans.forecasting import demand_forecast_run as run
 
-    ws = new_workspace(spark, "demand-forecast")
+    ws = work or new_workspace(spark, "demand-forecast")
     fact, parts = _demand_inputs(spark, root)
     return run(spark, fact, parts, ws, f"{ws}/demand_forecast")
 
 
-def write_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
+def write_demand_forecast(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Replace the demand_forecast table with the newest forecast."""
-    ws = new_workspace(spark, "forecast-table")
+    ws = work or new_workspace(spark, "forecast-table")
     target = f"{ws}/demand_forecast"
     overwrite_parquet(recursive_forecast(spark, root), target)
     return spark.read.parquet(target)
@@ -468,35 +470,35 @@ def write_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- streaming
 
 
-def streaming_shipment_ingest(spark: SparkSession, root: str) -> DataFrame:
+def streaming_shipment_ingest(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     from freightflow.streaming.ingest import streaming_shipment_ingest as run
 
-    return run(spark, root, new_workspace(spark, "stream-ingest"))
+    return run(spark, root, work or new_workspace(spark, "stream-ingest"))
 
 
-def streaming_latest_shipment_status(spark: SparkSession, root: str) -> DataFrame:
+def streaming_latest_shipment_status(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     from freightflow.streaming.scans import streaming_latest_shipment_status as run
 
-    return run(spark, root, new_workspace(spark, "stream-latest-status"))
+    return run(spark, root, work or new_workspace(spark, "stream-latest-status"))
 
 
-def streaming_hourly_scan_counts(spark: SparkSession, root: str) -> DataFrame:
+def streaming_hourly_scan_counts(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     from freightflow.streaming.scans import streaming_hourly_scan_counts as run
 
-    return run(spark, root, new_workspace(spark, "stream-hourly-scans"))
+    return run(spark, root, work or new_workspace(spark, "stream-hourly-scans"))
 
 
-def streaming_drift_monitor(spark: SparkSession, root: str) -> DataFrame:
+def streaming_drift_monitor(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     from freightflow.streaming.drift import streaming_drift_monitor as run
 
-    return run(spark, root, new_workspace(spark, "stream-drift"))
+    return run(spark, root, work or new_workspace(spark, "stream-drift"))
 
 
 # ---------------------------------------------------------------- the daily chain
 
 
-def daily_batch(spark: SparkSession, root: str) -> DataFrame:
+def daily_batch(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Run the whole daily chain; returns the step log."""
     from freightflow.plans.batch import run_daily_batch
 
-    return run_daily_batch(spark, root, new_workspace(spark, "daily-batch"))
+    return run_daily_batch(spark, root, work or new_workspace(spark, "daily-batch"))

@@ -14,6 +14,7 @@ from freightflow.functions.times import wall_time
 from freightflow.plans import monitor, queries
 from freightflow.plans.forecasting import landed_state
 from freightflow.plans.ingest import ingest_by_load_day
+from freightflow.sources.tables import read_table
 from freightflow.streaming.common import landed_stream
 from freightflow.streaming.drift import StreamingDriftMonitor
 from freightflow.streaming.ingest import StreamingIngest
@@ -96,3 +97,15 @@ def test_metric_queries_write_no_files(spark, data_dir):
     stock = queries.stockout_rate_pct(spark, f"{data_dir}/sf0.001")
     assert not any("shipments_raw" in f for f in stock.inputFiles())
     assert files() == before
+
+
+def test_jobs_go_on_in_a_folder_given_again(spark, data_dir, tmp_path):
+    root, work = f"{data_dir}/sf0.001", str(tmp_path / "work")
+    stored = read_table(spark, root, "quality_history")
+    for _ in range(2):
+        queries.append_profile(spark, root, f"{work}/profiles")
+    history = spark.read.parquet(f"{work}/profiles/quality_history")
+    assert history.count() == stored.count() + 2
+    assert history.agg(F.max("run_id")).first()[0] == stored.agg(F.max("run_id")).first()[0] + 2
+    first, again = (sorted(queries.streaming_hourly_scan_counts(spark, root, f"{work}/scans").collect(), key=str) for _ in range(2))
+    assert first == again and first
