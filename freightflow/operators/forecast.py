@@ -173,6 +173,34 @@ def train_demand_model(split: DataFrame, layout: DataFrame, settings=None) -> De
     return DemandModel(PipelineModel(stages=[onehot, _assembler(), fitted]), layout)
 
 
+def train_part_mean_model(split: DataFrame, settings=None) -> Callable[[DataFrame], DataFrame]:
+    """Fit a regressor whose input has six features however many parts there are,
+    for catalogs too large for one indicator per part; returns its predictor.
+
+    The part's mean demand takes the place of the indicators. A training row gets
+    the mean of the part's earlier training rows, so its own target can't leak into
+    it; later rows get the mean of all of them. Where there are none,
+    ``rolling_mean_7`` stands in. ``split`` should be a stored table, as every
+    prediction reads the means from it."""
+    train = split.where(F.col("split") == "train")
+    means = train.groupBy("part_name").agg(F.avg("total_quantity").alias("part_mean"))
+    earlier = Window.partitionBy("part_name").orderBy("order_date").rowsBetween(Window.unboundedPreceding, -1)
+    assembler = VectorAssembler(inputCols=[*NUMERIC_FEATURES, "part_mean"], outputCol="features", handleInvalid="keep")
+
+    def features(rows: DataFrame) -> DataFrame:
+        return assembler.transform(rows.withColumn("part_mean", F.coalesce("part_mean", "rolling_mean_7")))
+
+    known = features(train.withColumn("part_mean", F.avg("total_quantity").over(earlier)))
+    gbt = GBTRegressor(featuresCol="features", labelCol="total_quantity", **(settings or GBT_SETTINGS))
+    fitted = gbt.fit(known.select("features", F.col("total_quantity").cast("double")))
+
+    def predict(rows: DataFrame) -> DataFrame:
+        scored = fitted.transform(features(rows.join(means, "part_name", "left")))
+        return scored.select(*rows.columns, F.col("prediction").cast("double"))
+
+    return predict
+
+
 def score_holdout(split: DataFrame, predictor: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The 'test' rows with the prediction, one step ahead from true lags."""
     test = split.where(F.col("split") == "test")

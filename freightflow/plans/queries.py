@@ -419,6 +419,15 @@ def train_demand_model(spark: SparkSession, root: str) -> DataFrame:
     return fc.score_holdout(trained.split, trained.model.predict)
 
 
+def part_mean_demand_model(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """The hold-out rows scored by the model for large catalogs, whose input does
+    not grow with the number of parts."""
+    target = f"{work or new_workspace(spark, 'part-mean-model')}/split"
+    overwrite_parquet(fc.time_split(lag_features(spark, root)), target)
+    split = spark.read.parquet(target)
+    return fc.score_holdout(split, fc.train_part_mean_model(split))
+
+
 def evaluate_forecast(spark: SparkSession, root: str) -> DataFrame:
     from freightflow.plans.forecasting import holdout_report
 

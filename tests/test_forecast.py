@@ -94,3 +94,14 @@ def test_model_beats_the_previous_value_on_the_holdout(spark, data_dir):
     assert model.test_rows == naive.test_rows > 0
     assert 0 <= model.mae <= model.rmse
     assert model.mae <= naive.mae
+
+
+def test_part_mean_model_beats_the_previous_value_and_takes_new_parts(spark, data_dir):
+    scored = queries.part_mean_demand_model(spark, f"{data_dir}/sf0.01").cache()
+    model = fc.evaluate_forecast(scored).first()
+    split = fc.time_split(queries.lag_features(spark, f"{data_dir}/sf0.01")).cache()
+    naive = fc.evaluate_forecast(fc.score_holdout(split, fc.lag_1_predictor)).first()
+    assert model.test_rows == naive.test_rows > 0 and model.mae <= naive.mae
+    predict = fc.train_part_mean_model(split, dict(fc.GBT_SETTINGS, maxIter=2))
+    unseen = split.limit(3).withColumn("part_name", F.lit("made up for the test"))
+    assert all(r.prediction >= 0 for r in predict(unseen).collect())
