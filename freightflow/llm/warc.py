@@ -4,6 +4,9 @@ For every response two records are made that refer to it: a metadata record with
 the response's own headers, HTTP status and headers, title and digests as JSON,
 and a conversion record with the page's text. Ids are derived from the response's
 id, so a rerun gives the same records.
+
+Header fields are kept in a map from name to value. A field that is repeated has
+all its values in one string, one per line, since a value has no line breaks.
 """
 
 from __future__ import annotations
@@ -14,6 +17,7 @@ import html
 import json
 import re
 import uuid
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -27,6 +31,8 @@ _TITLE = re.compile(r"<title[^>]*>(.*?)</title>", re.I | re.S)
 _UNSEEN = re.compile(rf"<!--.*?-->|<({'|'.join(sorted(SILENT - {'head'}))})\b[^>]*>.*?</\1\s*>", re.I | re.S)
 _INLINE = re.compile(rf"</?(?:{'|'.join(sorted(INLINE - {'wbr'}))})\b[^>]*>", re.I)
 _TAGS = re.compile(r"<[/!?a-zA-Z][^>]*>")
+_CHUNK = re.compile(rb"([0-9a-fA-F]{1,16})[ \t]*(?:;[^\r\n]*)?\r?\n")
+_NOT_TEXT = re.compile(rb"[\x00-\x08\x0e-\x1a]")
 SCHEMA = (
     "struct<type: string, record_id: string, refers_to: string, target_uri: string, date: string, content_type: string, "
     "block_digest: string, source_headers: map<string, string>, content: binary, record: binary>"
@@ -40,9 +46,22 @@ def sha1(data: bytes) -> str:
 
 def _headers(block: bytes) -> tuple[str, dict[str, str]]:
     """First line and fields of a header block; folded lines are joined."""
-    lines = re.sub(r"\r?\n[ \t]+", " ", block.decode("utf-8", "replace")).splitlines()
-    fields = (line.partition(":") for line in lines[1:] if ":" in line)
-    return (lines[0] if lines else ""), {k.strip(): v.strip() for k, _, v in fields}
+    lines = re.split(r"\r?\n", re.sub(r"\r?\n[ \t]+", " ", block.decode("utf-8", "replace")))
+    fields: dict[str, list[str]] = {}
+    for name, colon, value in (line.partition(":") for line in lines[1:]):
+        if colon:
+            fields.setdefault(name.strip(), []).append(value.strip())
+    return lines[0], {k: "\n".join(v) for k, v in fields.items()}
+
+
+def _values(fields: dict[str, str], name: str) -> list[str]:
+    """All values of a field, whatever the case of its name."""
+    return [x for k, v in fields.items() if k.lower() == name.lower() for x in v.split("\n")]
+
+
+def _value(fields: dict[str, str], name: str) -> str:
+    """The last value of a field, empty if there is none."""
+    return (_values(fields, name) or [""])[-1]
 
 
 def _split(data: bytes) -> tuple[bytes, bytes]:
@@ -53,7 +72,7 @@ def _split(data: bytes) -> tuple[bytes, bytes]:
 def write_record(kind: str, fields: dict[str, str], content: bytes) -> bytes:
     """One WARC/1.1 record with its length and the blank lines that end it."""
     fields = {"WARC-Type": kind, **fields, "Content-Length": str(len(content))}
-    return "".join(["WARC/1.1\r\n", *(f"{k}: {v}\r\n" for k, v in fields.items() if v), "\r\n"]).encode() + content + b"\r\n\r\n"
+    return "".join(["WARC/1.1\r\n", *(f"{k}: {x}\r\n" for k, v in fields.items() if v for x in v.split("\n")), "\r\n"]).encode() + content + b"\r\n\r\n"
 
 
 def read_record(record: bytes) -> tuple[dict[str, str], bytes] | None:
@@ -63,10 +82,58 @@ def read_record(record: bytes) -> tuple[dict[str, str], bytes] | None:
     version, fields = _headers(head)
     if not version.startswith("WARC/"):
         return None
-    length = fields.get("Content-Length", "")
+    length = _value(fields, "Content-Length")
     return fields, rest[: int(length)] if length.isdigit() else rest.removesuffix(b"\r\n\r\n")
 
 
+def _unchunked(body: bytes) -> bytes:
+    """A chunked body in one piece. What doesn't look like a chunk stays as it is,
+    and a chunk that is cut off counts as far as it goes."""
+    out, at = [], 0
+    while head := _CHUNK.match(body, at):
+        end = head.end() + int(head[1], 16)
+        if end == head.end():
+            return b"".join(out)
+        out.append(body[head.end() : end])
+        at = end + (2 if body[end : end + 2] == b"\r\n" else body[end : end + 1] == b"\n")
+    return b"".join([*out, body[at:]])
+
+
+def _inflated(body: bytes) -> bytes | None:
+    """Unpack gzip, zlib or bare deflate data; None if it is none of these. Damaged
+    data is unpacked once more byte by byte, so all before the damage is there."""
+    zipped, bare = zlib.MAX_WBITS | 32, -zlib.MAX_WBITS
+    for form, piece in ((zipped, len(body)), (zipped, 1), (bare, len(body))):
+        out, at = [], 0
+        try:
+            while at < len(body) and (form == zipped or not at):
+                member = zlib.decompressobj(form)
+                while at < len(body) and not member.eof:
+                    out.append(member.decompress(body[at : at + piece]))
+                    at += piece
+                at = min(at, len(body)) - len(member.unused_data)
+            return b"".join(out)
+        except zlib.error:
+            if piece == 1 and any(out):
+                return b"".join(out)
+    return None
+
+
+def _uncoded(body: bytes, codings: list[str]) -> tuple[bytes, str | None]:
+    """Undo the codings of a body, the last one first. Crawlers may store a body
+    decoded and keep its header, so readable bytes are taken as they are. If a
+    coding can't be undone, its name is returned with the bytes that it made."""
+    for coding in reversed([c.strip().lower() for value in codings for c in value.split(",")]):
+        if coding == "chunked":
+            body = _unchunked(body)
+        elif coding not in ("", "identity"):
+            plain = _inflated(body) if coding in ("gzip", "x-gzip", "deflate") else None
+            if plain is None and _NOT_TEXT.search(body):
+                return body, coding
+            body = body if plain is None else plain
+    return body, None
+
+
 def _decoded(body: bytes, content_type: str) -> str:
     named = _CHARSET.search(content_type) or _CHARSET.search(body[:2048].decode("latin-1"))
     try:
@@ -82,33 +149,47 @@ def visible_text(page: str) -> str:
 
 
 def derive(record: bytes | None) -> list[dict]:
-    """The two records derived from a response; none from anything else."""
+    """The two records derived from a response; none from anything else.
+
+    Title and text come from the page without chunks and compression (gzip and
+    deflate). A page in another coding, such as br, has neither, and its metadata
+    name the coding as ``not_decoded``. The payload's length and digest are those
+    of the body without chunks, still compressed.
+    """
     read = read_record(record or b"")
-    if read is None or read[0].get("WARC-Type", "").lower() != "response":
+    if read is None or _value(read[0], "WARC-Type").lower() != "response":
         return []
     fields, content = read
     head, body = _split(content)
     status, http = _headers(head)
-    kind = next((v for k, v in http.items() if k.lower() == "content-type"), "")
-    page = _decoded(body, kind)
+    kind = _value(http, "Content-Type")
+    payload, unknown = _uncoded(body, _values(http, "Transfer-Encoding"))
+    if unknown is None:
+        plain, unknown = _uncoded(payload, _values(http, "Content-Encoding"))
+    page = _decoded(plain, kind) if unknown is None else ""
     title = _TITLE.search(page)
     if "html" in kind or not kind:
         text = visible_text(page)
     else:
         text = page if kind.startswith("text/") else ""
+    digest = sha1(payload)
     about = {
         "warc": fields, "http_status": status, "http": http, "title": " ".join(title[1].split()) if title else None,
-        "payload_digest": sha1(body), "payload_length": len(body), "payload_intact": fields.get("WARC-Payload-Digest") in (None, sha1(body)),
+        "payload_digest": digest, "payload_length": len(payload),
+        # Some crawlers take the digest with the chunks.
+        "payload_intact": (given := _value(fields, "WARC-Payload-Digest")) in ("", digest) or given == sha1(body),
     }
-    source, out = fields.get("WARC-Record-ID", ""), []
+    if unknown is not None:
+        about["not_decoded"] = unknown
+    source, out = _value(fields, "WARC-Record-ID"), []
     for made, mime, data in (
         ("metadata", "application/json", json.dumps(about, ensure_ascii=False, sort_keys=True).encode()),
         ("conversion", "text/plain; charset=utf-8", text.encode()),
     ):
         name = f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{source} {sha1(content)} {made}')}>"
         own = {
-            "WARC-Record-ID": name, "WARC-Refers-To": source, "WARC-Target-URI": fields.get("WARC-Target-URI", ""),
-            "WARC-Date": fields.get("WARC-Date", ""), "Content-Type": mime, "WARC-Block-Digest": sha1(data),
+            "WARC-Record-ID": name, "WARC-Refers-To": source, "WARC-Target-URI": _value(fields, "WARC-Target-URI"),
+            "WARC-Date": _value(fields, "WARC-Date"), "Content-Type": mime, "WARC-Block-Digest": sha1(data),
         }
         out.append({
             "type": made, "record_id": name, "refers_to": source, "target_uri": own["WARC-Target-URI"], "date": own["WARC-Date"], "content_type": mime,

@@ -1,6 +1,7 @@
 """The corpus operators against plain Python versions, on small rows made up for
 the tests: null and empty texts, repeated rows, ties, copies and long passages."""
 
+import gzip
 import json
 import os
 import random
@@ -197,6 +198,61 @@ def test_derived_records_link_back():
     assert warc.derive(None) == warc.derive(b"junk") == warc.derive(warc.write_record("request", source, b"")) == []
 
 
+def chunked(data, size=7):
+    parts = [data[i : i + size] for i in range(0, len(data), size)]
+    return b"".join(b"%x;a=b\r\n%s\r\n" % (len(p), p) for p in parts) + b"0\r\n\r\n"
+
+
+def bare_deflate(data):
+    made = zlib.compressobj(wbits=-15)
+    return made.compress(data) + made.flush()
+
+
+PAGE = "<title>A</title><p>Made-up page, zwölf words. ".encode() * 90
+
+
+@pytest.mark.parametrize(
+    "fields, body, payload",
+    [
+        ("Transfer-Encoding: chunked", chunked(PAGE), PAGE),
+        ("Content-Encoding: gzip", gzip.compress(PAGE, mtime=0), None),
+        ("content-encoding: x-gzip", gzip.compress(PAGE[:900], mtime=0) + gzip.compress(PAGE[900:], mtime=0), None),
+        ("Content-Encoding: gzip", gzip.compress(PAGE, mtime=0)[:-6] + b"wrong!", None),
+        ("Content-Encoding: deflate", zlib.compress(PAGE), None),
+        ("Content-Encoding: deflate", bare_deflate(PAGE), None),
+        ("Content-Encoding: gzip\r\nTransfer-Encoding: chunked", chunked(gzip.compress(PAGE, mtime=0)), gzip.compress(PAGE, mtime=0)),
+        ("Transfer-Encoding: gzip, chunked", chunked(gzip.compress(PAGE, mtime=0)), PAGE),
+        # Stored decoded, with the old headers.
+        ("Content-Encoding: br\r\nTransfer-Encoding: chunked", PAGE, None),
+        ("Content-Encoding: gzip", PAGE, None),
+        ("Content-Encoding: deflate", PAGE, None),
+    ],
+    ids=range(11),
+)
+def test_coded_responses_give_their_text(fields, body, payload):
+    """The responses are composed for the test; one has a wrong checksum on purpose."""
+    http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\n{fields}\r\n\r\n".encode() + body
+    about, text = (m["content"] for m in warc.derive(warc.write_record("response", {"WARC-Record-ID": "<urn:uuid:1>"}, http)))
+    assert text.decode() == warc.visible_text(PAGE.decode())
+    assert json.loads(about)["title"] == "A" and json.loads(about)["payload_digest"] == warc.sha1(payload or body)
+
+
+def test_unknown_coding_is_named():
+    http = b"HTTP/1.1 200 OK\r\nContent-Encoding: br\r\n\r\n" + bytes(range(200))
+    about, text = (m["content"] for m in warc.derive(warc.write_record("response", {}, http)))
+    assert text == b"" and json.loads(about)["not_decoded"] == "br"
+
+
+def test_repeated_headers_are_kept(spark):
+    # Made-up cookies and ids.
+    http = b"HTTP/1.1 200 OK\r\nSet-Cookie: a=1\r\nSet-Cookie: b=2\r\n\r\n<p>x"
+    record = warc.write_record("response", {"WARC-Concurrent-To": "<urn:uuid:2>\n<urn:uuid:3>"}, http)
+    assert record.count(b"WARC-Concurrent-To: ") == 2
+    rows = warc.derive_records(spark.createDataFrame([(bytearray(record),)], "record binary")).collect()
+    assert [r.source_headers["WARC-Concurrent-To"] for r in rows] == ["<urn:uuid:2>\n<urn:uuid:3>"] * 2
+    assert json.loads(rows[0].content)["http"]["Set-Cookie"] == "a=1\nb=2"
+
+
 def test_empty_tables(docs):
     none = docs.where("false")
     for made in (drop_shared_lines(none), repetition(none), near_copies(none), remove_repeats(none), pack(none, TOKENIZER), mix_sources(none), chunks.drop_repeated_chunks(none), with_next(none)):
