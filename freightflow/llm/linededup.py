@@ -30,12 +30,13 @@ def drop_shared_lines(
 
     Lines are compared without white space at their ends and without regard to
     the case of A to Z. A line of at least ``min_chars`` characters found in at
-    least ``min_documents`` rows stays only in the row with the largest id. The
+    least ``min_documents`` documents stays only in the one with the largest id. The
     other lines are joined by ``\n`` in their old order.
 
     Null and empty texts are one empty line. A null id counts as smaller than
-    every other; rows that share the largest id all keep the line. Other columns
-    pass through, except that an existing ``lines`` is replaced.
+    every other. Rows that share an id, or have none, count as one document; those
+    with the largest id all keep the line. Other columns pass through, except that
+    an existing ``lines`` is replaced.
 
     Each row sends a digest of each of its long lines once; these are counted
     with partial aggregation, so a line in every row costs no more than others.
@@ -45,7 +46,8 @@ def drop_shared_lines(
         F.explode(F.array_distinct(F.filter(F.transform(_lines(text), lambda x: _key(x, min_chars)), lambda k: k.isNotNull()))).alias("key"),
     )
     shared = (
-        found.groupBy("key")
+        found.distinct()
+        .groupBy("key")
         .agg(F.count(F.lit(1)).alias("documents"), F.max("id").alias("keeper"))
         .where(F.col("documents") >= min_documents)
         .select("key", "keeper")
