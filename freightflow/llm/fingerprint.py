@@ -114,7 +114,8 @@ def to_hex(packed: Column) -> Column:
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Estimated Jaccard similarity (0 to 1) of the texts' shingle sets."""
+    """Estimated Jaccard similarity (0 to 1) of the texts' shingle sets; null
+    if one of them is null."""
     ones = F.lit(int("1" * _PER_LONG, 16))
 
     def differing(x: Column, y: Column) -> Column:
@@ -127,4 +128,4 @@ def likeness(a: Column, b: Column) -> Column:
 
     wrong = F.aggregate(F.zip_with(a, b, differing), F.lit(0), lambda acc, n: acc + n)
     chance = 1 / (1 << BITS)
-    return F.greatest(F.lit(0.0), (1 - wrong / BINS - chance) / (1 - chance))
+    return F.when(a.isNotNull() & b.isNotNull(), F.greatest(F.lit(0.0), (1 - wrong / BINS - chance) / (1 - chance)))

@@ -13,13 +13,14 @@ def with_next(df: DataFrame, doc_id: str = "doc_id", columns: tuple[str, ...] =
     The ids are cut into ranges, a few per shuffle partition, and each range is
     sorted by itself. The first row of each range is also sent to the range
     before it, so every row crosses the network once and no task sees more than
-    its range. Rows with a null id are dropped; among equal ids the order is open.
+    its range. Rows with a null id have no place in the order, so their ``next`` is
+    null; among equal ids the order is open.
     """
-    rows = df.where(F.col(doc_id).isNotNull())
+    rows, unplaced = df.where(F.col(doc_id).isNotNull()), df.where(F.col(doc_id).isNull())
     span = rows.agg(F.min(doc_id), F.max(doc_id)).first()
     if span[0] is None:
         kinds = ", ".join(f"`{c}`: {t}" for c, t in df.dtypes if c in columns)
-        return rows.withColumn("next", F.lit(None).cast(f"struct<{kinds}>"))
+        return df.withColumn("next", F.lit(None).cast(f"struct<{kinds}>"))
     ranges = 8 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     width = (span[1] - span[0]) // ranges + 1
     place = F.floor((F.col(doc_id) - F.lit(span[0])) / F.lit(width)).cast("long")
@@ -37,4 +38,5 @@ def with_next(df: DataFrame, doc_id: str = "doc_id", columns: tuple[str, ...] =
         "_head", F.explode(F.filter(both, lambda x: x["range"].isNotNull()))
     )
     following = F.lead(F.struct(*columns)).over(Window.partitionBy("_head.range").orderBy("_head.copy", doc_id))
-    return sent.withColumn("next", following).where(~F.col("_head.copy")).drop("_head")
+    placed = sent.withColumn("next", following).where(~F.col("_head.copy")).drop("_head")
+    return placed.unionByName(unplaced.withColumn("next", F.lit(None).cast(placed.schema["next"].dataType)))

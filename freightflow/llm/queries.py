@@ -27,14 +27,15 @@ from freightflow.sources.tables import read_table
 
 def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
     """Fingerprint of every document and of an edited text that ends like the next
-    document, with the likeness of the document to both."""
+    document, with the likeness of the document to both. A document without an id has
+    no next one, so all but its own fingerprint is null."""
     docs = read_table(spark, root, "documents").select("doc_id", filled("text").alias("text"))
     printed = docs.withColumn("print", fingerprint("text"))
     edited = F.concat(F.expr("left(text, char_length(text) - int(floor(char_length(text) / 2)))"), F.expr("left(next.text, int(floor(char_length(text) / 2)))"))
     rows = with_next(printed, columns=("text", "print")).select(
         "doc_id", F.char_length("text").cast("long").alias("n_chars"), "print", F.col("next.print").alias("next_print"), edited.alias("edited")
     )
-    rows = rows.withColumn("edited_print", fingerprint("edited"))
+    rows = rows.withColumn("edited_print", F.when(F.col("edited").isNotNull(), fingerprint("edited")))
     return rows.select(
         "doc_id",
         "n_chars",
