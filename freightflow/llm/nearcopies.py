@@ -18,6 +18,7 @@ reach someone new leave it, so a group of copies costs about as much as its size
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -32,20 +33,35 @@ from freightflow.llm.textarrays import mix, range_hash, slices, windows, words
 from freightflow.llm.units import block_pairs, units
 
 SHINGLE_WORDS = 5
-BANDS, BAND_SIZE = 40, 5
+COORDINATES, BAND_SIZE = 200, 5
+#: How often a pair of texts that are just similar enough may share no band.
+MISSED = 2e-5
 SLOTS = 1 << 20
 SKETCH = 128
-#: Classes whose sketches agree less than this can't be similar enough, given
-#: the sketch's standard error of 0.04.
-SKETCH_LIMIT = 0.55
 BUCKET_BLOCK = 2000
 FAMILY_BLOCK = 1_000_000  # shingles
 
 
-def _ranks() -> np.ndarray:
+def band_shape(percent: int) -> tuple[int, int]:
+    """Number and size of the bands: the largest size up to ``BAND_SIZE`` that misses
+    few enough pairs. Very small similarities take more coordinates."""
+    alike = percent / 100
+    for size in range(BAND_SIZE, 1, -1):
+        if (1 - alike**size) ** (COORDINATES // size) <= MISSED:
+            return COORDINATES // size, size
+    return max(COORDINATES, math.ceil(math.log(MISSED) / math.log(1 - alike))), 1
+
+
+def sketch_limit(percent: int) -> float:
+    """Classes whose sketches agree less than this can't be similar enough: it lies
+    five standard errors of the sketch below ``percent``, or below 75 if that is less."""
+    alike = min(percent, 75) / 100
+    return max(0.0, alike - 5.2 * math.sqrt(alike * (1 - alike) / SKETCH))
+
+
+def _ranks(width: int) -> np.ndarray:
     """Row s holds the ranks of slot s under all shifts of the second permutation."""
     ranks = np.random.default_rng(11).permutation(SLOTS).astype(np.uint32)
-    width = BANDS * BAND_SIZE
     return np.lib.stride_tricks.sliding_window_view(np.concatenate([ranks, ranks[: width - 1]]), width)
 
 
@@ -75,36 +91,39 @@ def digest(shingles: np.ndarray) -> tuple[int, int]:
     return int(a.astype(np.int64)), int(b.astype(np.int64))
 
 
-def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    ranks = _ranks()
-    factors = np.random.default_rng(12).integers(1, 1 << 63, (BANDS, BAND_SIZE), dtype=np.uint64) | np.uint64(1)
-    for batch in batches:
-        sizes, names, rows = [], [], []
-        for shingles in shingle_sets(batch.column(1)):
-            sizes.append(len(shingles))
-            names.append(digest(shingles))
-            row = np.full(BANDS * BAND_SIZE, SLOTS, dtype=np.uint32)
-            slots = (shingles >> np.uint64(44)).astype(np.int64)
-            for k in range(0, len(slots), 1024):
-                np.minimum(row, ranks[slots[k : k + 1024]].min(axis=0), out=row)
-            rows.append(row)
-        if not rows:
-            continue
-        matrix = np.array(rows)
-        bands = mix((matrix.reshape(-1, BANDS, BAND_SIZE) * factors).sum(axis=2, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64))
-        sketches = np.ascontiguousarray(matrix[:, :SKETCH].astype(np.uint8))
-        offsets = pa.array(np.arange(0, BANDS * (len(rows) + 1), BANDS, dtype=np.int32))
-        yield pa.RecordBatch.from_arrays(
-            [
-                batch.column(0),
-                pa.array(sizes, pa.int64()),
-                pa.array([a for a, _ in names], pa.int64()),
-                pa.array([b for _, b in names], pa.int64()),
-                pa.ListArray.from_arrays(offsets, pa.array(bands.ravel().view(np.int64))),
-                pa.array([s.tobytes() for s in sketches], pa.binary()),
-            ],
-            names=["id", "n_shingles", "d1", "d2", "bands", "sketch"],
-        )
+def _signatures(bands: int, size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ranks = _ranks(bands * size)
+        factors = np.random.default_rng(12).integers(1, 1 << 63, (bands, size), dtype=np.uint64) | np.uint64(1)
+        for batch in batches:
+            sizes, names, rows = [], [], []
+            for shingles in shingle_sets(batch.column(1)):
+                sizes.append(len(shingles))
+                names.append(digest(shingles))
+                row = np.full(bands * size, SLOTS, dtype=np.uint32)
+                slots = (shingles >> np.uint64(44)).astype(np.int64)
+                for k in range(0, len(slots), 1024):
+                    np.minimum(row, ranks[slots[k : k + 1024]].min(axis=0), out=row)
+                rows.append(row)
+            if not rows:
+                continue
+            matrix = np.array(rows)
+            buckets = mix((matrix.reshape(-1, bands, size) * factors).sum(axis=2, dtype=np.uint64) + np.arange(bands, dtype=np.uint64))
+            sketches = np.ascontiguousarray(matrix[:, :SKETCH].astype(np.uint8))
+            offsets = pa.array(np.arange(0, bands * (len(rows) + 1), bands, dtype=np.int32))
+            yield pa.RecordBatch.from_arrays(
+                [
+                    batch.column(0),
+                    pa.array(sizes, pa.int64()),
+                    pa.array([a for a, _ in names], pa.int64()),
+                    pa.array([b for _, b in names], pa.int64()),
+                    pa.ListArray.from_arrays(offsets, pa.array(buckets.ravel().view(np.int64))),
+                    pa.array([s.tobytes() for s in sketches], pa.binary()),
+                ],
+                names=["id", "n_shingles", "d1", "d2", "bands", "sketch"],
+            )
+
+    return sign
 
 
 def _forest(size: int, linked: Callable[[int, np.ndarray], np.ndarray]) -> Iterator[tuple[int, int]]:
@@ -128,23 +147,27 @@ def _links(ids: pa.Array, found: list[tuple[int, int]]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([ids.take(pa.array(a, pa.int64())), ids.take(pa.array(b, pa.int64()))], names=["a", "b"])
 
 
-def _similar_sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links between the classes of a bucket block that may be similar enough."""
-    least = SKETCH * (SKETCH_LIMIT + (1 - SKETCH_LIMIT) / 256)
-    heads, tails = [], []
-    for _, _, _, ids, sketches in units(batches, 3):
-        if len(ids) < 2:
-            continue
-        table = np.frombuffer(b"".join(sketches.to_pylist()), np.uint8).reshape(-1, SKETCH)
-        names = np.asarray(ids)
-        for i, j in _forest(len(ids), lambda i, others: (table[others] == table[i]).sum(axis=1) >= least):
-            heads.append(names[i])
-            tails.append(names[j])
-        if len(heads) > 5000:
-            yield pa.RecordBatch.from_arrays([pa.array(heads, ids.type), pa.array(tails, ids.type)], names=["a", "b"])
-            heads, tails = [], []
-    if heads:
-        yield pa.RecordBatch.from_arrays([pa.array(heads), pa.array(tails)], names=["a", "b"])
+def _similar_sketches(limit: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    least = SKETCH * (limit + (1 - limit) / 256)
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Links between the classes of a bucket block that may be similar enough."""
+        heads, tails = [], []
+        for _, _, _, ids, sketches in units(batches, 3):
+            if len(ids) < 2:
+                continue
+            table = np.frombuffer(b"".join(sketches.to_pylist()), np.uint8).reshape(-1, SKETCH)
+            names = np.asarray(ids)
+            for i, j in _forest(len(ids), lambda i, others: (table[others] == table[i]).sum(axis=1) >= least):
+                heads.append(names[i])
+                tails.append(names[j])
+            if len(heads) > 5000:
+                yield pa.RecordBatch.from_arrays([pa.array(heads, ids.type), pa.array(tails, ids.type)], names=["a", "b"])
+                heads, tails = [], []
+        if heads:
+            yield pa.RecordBatch.from_arrays([pa.array(heads), pa.array(tails)], names=["a", "b"])
+
+    return compare
 
 
 def _confirmed(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -189,13 +212,16 @@ def near_copies(df: DataFrame, doc_id: str = "doc_id", text: str = "text", perce
     Words are compared without regard to the case of A to Z. A text of fewer than
     five words has one shingle, all its words. Null, empty and blank texts are
     linked with nothing. Rows that share an id belong to one group; rows with a
-    null id are linked with nothing and kept. Other columns are ignored. With 40
-    bands of 5, a pair at exactly 75 % is missed once in 50,000 times.
+    null id are linked with nothing and kept. Other columns are ignored. A pair at
+    exactly ``percent``, from 1 to 100, is missed once in 50,000 times at most; the
+    smaller it is, the more pairs are compared.
     """
+    if not 1 <= percent <= 100:
+        raise ValueError("percent must be from 1 to 100")
     kind = df.schema[doc_id].dataType.simpleString()
     rows = df.select(F.col(doc_id).alias("id"), F.col(text).cast("string").alias("text"))
     signed = stored(
-        rows.mapInArrow(_signatures, f"id {kind}, n_shingles long, d1 long, d2 long, bands array<long>, sketch binary"), "signatures"
+        rows.mapInArrow(_signatures(*band_shape(percent)), f"id {kind}, n_shingles long, d1 long, d2 long, bands array<long>, sketch binary"), "signatures"
     )
     filled = signed.where("n_shingles > 0 and id is not null")
     classes = filled.groupBy("d1", "d2").agg(F.min("id").alias("id"))
@@ -209,7 +235,7 @@ def near_copies(df: DataFrame, doc_id: str = "doc_id", text: str = "text", perce
         .join(named.select("id", "sketch"), "id")
         .select("bucket", "unit.i", "unit.j", "id", "sketch")
     )
-    likely = met.repartition("bucket", "i", "j").sortWithinPartitions("bucket", "i", "j").mapInArrow(_similar_sketches, f"a {kind}, b {kind}")
+    likely = met.repartition("bucket", "i", "j").sortWithinPartitions("bucket", "i", "j").mapInArrow(_similar_sketches(sketch_limit(percent)), f"a {kind}, b {kind}")
     families = components(likely)
     families = families.union(families.select("component", "component").distinct())
 
