@@ -5,11 +5,17 @@ from __future__ import annotations
 from html.parser import HTMLParser
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
+_FORMULA = (
+    "math maction menclose merror mfrac mi mmultiscripts mn mo mover mpadded mphantom mprescripts mroot mrow ms msqrt mstyle "
+    "msub msubsup msup mtable mtext munder munderover none semantics"
+)
 INLINE = frozenset(
-    "a abbr b bdi bdo cite code data del dfn em font i ins kbd mark q s samp small span strong sub sup time tt u var wbr label".split()
+    f"a abbr b bdi bdo cite code data del dfn em font i ins kbd mark q s samp small span strong sub sup time tt u var wbr label {_FORMULA}".split()
 )
+#: Parts of formulas that a space sets apart from what stands before.
+_APART = frozenset("mtr mlabeledtr mtd mspace annotation annotation-xml".split())
 #: Their content is never text of the page.
-SILENT = frozenset("script style noscript template title head svg math iframe object select textarea button".split())
+SILENT = frozenset("script style noscript template title head svg iframe object select textarea button".split())
 _IN_HEAD = frozenset("head title meta link base style script noscript template".split())
 _CLOSES_PARAGRAPH = frozenset(
     "address article aside blockquote details div dl fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr main menu nav ol p pre section table ul".split()
@@ -51,7 +57,7 @@ class _Builder(HTMLParser):
         if tag in INLINE:
             self.in_link += tag == "a"
             return
-        if tag in VOID:
+        if tag in VOID or tag in _APART:
             self.at.parts.append(" ")
             return
         if tag == "html":
@@ -71,7 +77,7 @@ class _Builder(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if tag in INLINE:
             self.in_link = max(0, self.in_link - (tag == "a"))
-        elif tag not in VOID:
+        elif tag not in VOID and tag not in _APART:
             self._close({tag}, set())
 
     def handle_data(self, data: str) -> None:
