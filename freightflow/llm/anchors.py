@@ -8,6 +8,7 @@ anchors finds every repeat while only one string in many is looked at.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,7 +16,8 @@ import numpy as np
 from freightflow.llm.textarrays import Texts, range_hash
 
 GRAM = 64
-_PLACE_BITS = 28  # a slice of texts is shorter than 2**28 bytes
+_PLACE_BITS = 28  # a stretch is shorter than 2**28 bytes
+_STRETCH = 1 << 21
 
 
 @dataclass
@@ -41,13 +43,26 @@ def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(behind[:n], ahead[width - 1 : width - 1 + n])
 
 
+def stretches(texts: Texts, window: int, size: int = _STRETCH) -> Iterator[tuple[int, Texts]]:
+    """A slice of texts as it is, or one long text in stretches, which bounds the
+    memory; with the place in the text where each begins. Stretches overlap, so that
+    every window lies whole in exactly one of them."""
+    size = max(size, 2 * window)
+    if len(texts) != 1 or len(texts.data) <= size:
+        yield 0, texts
+        return
+    for begin in range(0, len(texts.data) - window + 1, size - window + 1):
+        data = texts.data[begin : begin + size]
+        yield begin, Texts(data, np.array([0, len(data)]), texts.first)
+
+
 def anchors(texts: Texts, window: int) -> Anchors:
     """The anchors of all windows of the slice's texts; none crosses two texts.
 
     ``context`` is a hash of the bytes that the anchor's windows cover together
     and of the anchor's place in them."""
     if len(texts.data) >= 1 << _PLACE_BITS:
-        raise ValueError("a text is too long")
+        raise ValueError("the windows are too long")
     starts = np.arange(max(0, len(texts.data) - window + 1))
     owner = texts.owner(starts)
     starts = starts[starts + window <= texts.bounds[owner + 1]]

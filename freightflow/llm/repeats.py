@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from freightflow.llm.anchors import anchors
+from freightflow.llm.anchors import anchors, stretches
 from freightflow.llm.ranges import without_ranges
 from freightflow.llm.storage import stored
 from freightflow.llm.suffixes import suffix_array
@@ -36,10 +36,10 @@ def _anchored(length: int):
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch.column(2)):
+            for begin, part in (x for whole in slices(batch.column(2)) for x in stretches(whole, length)):
                 found = anchors(part, length)
                 rows = pa.array(found.owner + part.first)
-                start = part.bounds[found.owner]
+                start = part.bounds[found.owner] - begin
                 numbers = [found.first - start, found.last - start, found.at - start]
                 hashes = [found.gram.view(np.int64), found.context.view(np.int64)]
                 yield pa.RecordBatch.from_arrays(
