@@ -8,12 +8,14 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from freightflow.llm.centroids import cluster_vectors
 from freightflow.llm.chunks import drop_repeated_chunks
 from freightflow.llm.columns import filled, word_count
 from freightflow.llm.fingerprint import fingerprint, likeness, to_hex
+from freightflow.llm.languages import learn_languages
 from freightflow.llm.linededup import drop_shared_lines
 from freightflow.llm.maintext import main_text
 from freightflow.llm.mixing import mix_sources
@@ -22,6 +24,7 @@ from freightflow.llm.neighbours import with_next
 from freightflow.llm.packing import pack
 from freightflow.llm.repeats import remove_repeats
 from freightflow.llm.repetition import repetition
+from freightflow.llm.resampling import importance_sample
 from freightflow.sources.tables import read_table
 
 
@@ -97,3 +100,31 @@ def page_main_text(spark: SparkSession, root: str) -> DataFrame:
     """The article of every web page as plain text."""
     pages = main_text(read_table(spark, root, "pages").select("page_id", "url", "html"))
     return pages.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def vector_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """The cluster of every vector, with what identifies and measures the clustering."""
+    vectors, clusters = cluster_vectors(read_table(spark, root, "embeddings"))
+    # One row per cluster, so at most as many as there are centroids.
+    named = clusters.select(
+        "cluster",
+        F.col("inertia").alias("cluster_inertia"),
+        F.try_sum("inertia").over(Window.partitionBy()).alias("inertia"),
+        F.sha2(F.array_join("centroid", ","), 256).alias("centroid_sha256"),
+    )
+    return vectors.join(F.broadcast(named), "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of every document, learned from three quarters of the labelled ones."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text", "lang")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")), F.lit(0)) % 4 == 2
+    model = learn_languages(docs.where(~held_out))
+    found = docs.select("doc_id", held_out.alias("held_out"), model.predict(F.col("text")).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+
+
+def benchmark_like_sample(spark: SparkSession, root: str) -> DataFrame:
+    """A tenth of the documents, drawn in the likeness of the benchmark texts."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    return importance_sample(docs, read_table(spark, root, "benchmark"))

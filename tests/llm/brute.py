@@ -1,7 +1,9 @@
 """Plain Python versions of the corpus operators, to compare results with."""
 
 import hashlib
+import math
 import re
+import zlib
 from collections import Counter, defaultdict
 
 SPACES = " \t\n\x0b\f\r"
@@ -101,3 +103,45 @@ def repeated_bytes(docs, length):
         runs = sum(1 for k, x in enumerate(gone) if x and not (k and gone[k - 1]))
         out[i] = (bytes(b for b, x in zip(d, gone) if not x), sum(gone), runs)
     return out
+
+
+def clusters(rows, width, count, rounds):
+    """{id: (cluster, squared distance)} and the centroids of (id, vector) rows."""
+    kept = {}
+    for i, v in rows:
+        if v is not None and len(v) == width and all(x is not None and math.isfinite(x) for x in v):
+            kept[i] = [math.floor(256 * x) for x in v]
+    first = sorted(kept, key=lambda i: hashlib.sha256(f"2:{i}".encode()).hexdigest())[:count]
+    centroids = [kept[i] for i in first]
+    for left in range(rounds, -1, -1):
+        near = {i: min((sum((a - b) ** 2 for a, b in zip(v, c)), k) for k, c in enumerate(centroids)) for i, v in kept.items()}
+        for k in range(len(centroids)) if left else ():
+            own = [kept[i] for i, (_, c) in near.items() if c == k]
+            if own:
+                centroids[k] = [sum(x) // len(own) for x in zip(*own)]
+    return {i: (k, d) for i, (d, k) in near.items()}, centroids
+
+
+def resampled(docs, target, longest, percent, least_words, buckets=10_000):
+    """{id: (features, weight, score, rank)} of (id, text) rows and target texts."""
+    words = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
+
+    def features(text):
+        found = words.findall((text or "").translate(FOLD))
+        runs = [" ".join(found[i : i + n]) for n in range(1, longest + 1) for i in range(len(found) - n + 1)]
+        return len(found), [zlib.crc32(r.encode()) % buckets for r in runs]
+
+    read = {i: features(t) for i, t in docs}
+    s = Counter(b for _, found in read.values() for b in found)
+    t = Counter(b for text in target for b in features(text)[1])
+    ratio = lambda b: (t[b] + 1) * (s.total() + buckets) / ((s[b] + 1) * (t.total() + buckets))
+    out, able = {}, []
+    for i, (n, found) in read.items():
+        weight = sum(math.floor(1000 * math.log(ratio(b))) for b in found)
+        h = int(sha(f"2024:{i}")[:8], 16)
+        score = weight + math.floor(-1000 * math.log(-math.log((h + 0.5) / 4294967296)))
+        out[i] = (len(found), weight, score, None)
+        able += [(-score, i)] if n >= least_words else []
+    for rank, (_, i) in enumerate(sorted(able)[: percent * len(able) // 100], 1):
+        out[i] = (*out[i][:3], rank)
+    return out
