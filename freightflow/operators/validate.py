@@ -109,13 +109,14 @@ def validate_shipments(df: DataFrame, batch_keys=()) -> DataFrame:
     return annotate_shipments(df, batch_keys).select(*df.columns, "reason")
 
 
-def valid_shipments(annotated: DataFrame) -> DataFrame:
-    """Rows with an empty reason; typed values replace the raw text."""
+def valid_shipments(annotated: DataFrame, keep=()) -> DataFrame:
+    """Rows with an empty reason; typed values replace the raw text. Columns named in
+    ``keep`` are passed on."""
     cols = [
         F.col(typed(c)).alias(c) if c in TYPED_COLUMNS else F.col(c) for c in SHIPMENT_COLUMNS
     ]
     extra = [c for c in annotated.columns if c == LOAD_STAMP or c == "load_date"]
-    return annotated.where(F.col("reason") == "").select(*cols, *extra)
+    return annotated.where(F.col("reason") == "").select(*cols, *extra, *keep)
 
 
 def quarantined_shipments(annotated: DataFrame) -> DataFrame:

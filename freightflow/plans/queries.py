@@ -13,15 +13,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freightflow.operators import checks, drift, expand, metrics, perturb, reports, validate
+from freightflow.operators import checks, drift, expand, metrics, perturb, reports, stock, validate
 from freightflow.operators import forecast as fc
+from freightflow.operators.recover import recover_quarantined
 from freightflow.plans import ingest, marts, monitor
 from freightflow.functions.parse import parse_local_timestamp
 from freightflow.functions.times import wall_time
+from freightflow.plans.current import CurrentShipments, overdue
 from freightflow.plans.models import star_models, valid_from_landed
+from freightflow.plans.periods import ShipmentSummaries
 from freightflow.session import new_workspace
 from freightflow.sources import tables
 from freightflow.sources.io import overwrite_parquet, read_or_none
+from freightflow.streaming.scans import best_scan_per_shipment, typed_scans
 
 # ---------------------------------------------------------------- validation
 
@@ -74,6 +78,37 @@ def daily_shipment_ingest(spark: SparkSession, root: str, work: str | None = Non
     )
 
 
+def recover_quarantined_shipments(spark: SparkSession, root: str) -> DataFrame:
+    return recover_quarantined(tables.landed_shipments(spark, root))
+
+
+# ---------------------------------------------------------------- current shipments
+
+
+def incremental_shipment_merge(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Merge the landed days that are new or changed into the table of current
+    shipments kept in ``work``."""
+    return CurrentShipments(spark, work or new_workspace(spark, "current-shipments")).merge(tables.landed_shipments(spark, root))
+
+
+def overdue_shipments(spark: SparkSession, root: str, work: str | None = None, as_of=None) -> DataFrame:
+    """Undelivered shipments past their promised date on ``as_of``, by default the
+    latest load day, with their last scan."""
+    landed = tables.landed_shipments(spark, root)
+    if as_of is None:
+        as_of = landed.agg(F.to_date(F.max("loaded_at"))).scalar()
+    scans = best_scan_per_shipment(typed_scans(tables.tracking_scans(spark, root)))
+    return overdue(incremental_shipment_merge(spark, root, work), scans, as_of)
+
+
+def distinct_shipments_any_period(spark: SparkSession, root: str, work: str | None = None, first_day=None, last_day=None) -> DataFrame:
+    """Rows and estimated distinct shipments of a period, from the daily summaries kept
+    in ``work``, which are brought up to date first."""
+    summaries = ShipmentSummaries(spark, work or new_workspace(spark, "shipment-summaries"))
+    summaries.update(tables.landed_shipments(spark, root))
+    return summaries.distinct_shipments(first_day, last_day)
+
+
 # ---------------------------------------------------------------- star schema
 
 
@@ -244,6 +279,22 @@ def approx_daily_distinct_shipments(spark: SparkSession, root: str) -> DataFrame
     return metrics.approx_daily_distinct_shipments(tables.landed_shipments(spark, root))
 
 
+# ---------------------------------------------------------------- stock and orders
+
+
+def stockout_impact(spark: SparkSession, root: str) -> DataFrame:
+    return stock.stockout_impact(_stock(spark, root), _staged(spark, root))
+
+
+def stock_at_order(spark: SparkSession, root: str) -> DataFrame:
+    m = star_models(spark, root)
+    return stock.stock_at_order(m["stg_inventory_snapshots"], m["stg_shipments"])
+
+
+def monthly_stock_turnover(spark: SparkSession, root: str) -> DataFrame:
+    return stock.monthly_stock_turnover(_stock(spark, root), _staged(spark, root), tables.part_catalog(spark, root))
+
+
 # ---------------------------------------------------------------- drift
 
 
@@ -503,6 +554,18 @@ def streaming_drift_monitor(spark: SparkSession, root: str, work: str | None = N
     return run(spark, root, work or new_workspace(spark, "stream-drift"))
 
 
+def streaming_silent_shipments(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    from freightflow.streaming.silence import streaming_silent_shipments as run
+
+    return run(spark, root, work or new_workspace(spark, "stream-silence"))
+
+
+def streaming_delivery_conflicts(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    from freightflow.streaming.conflicts import streaming_delivery_conflicts as run
+
+    return run(spark, root, work or new_workspace(spark, "stream-conflicts"))
+
+
 # ---------------------------------------------------------------- the daily chain
 
 

@@ -575,7 +575,129 @@ FROM (
 GROUP BY ALL"""
 )
 
+# Current shipments: the latest day's valid version of every id.
+_CURRENT = _chain("CAST(loaded_at AS DATE), shipment_id") + """,
+versions AS (SELECT *, CAST(loaded_at AS DATE) AS load_date FROM valid),
+current_shipments AS (
+  SELECT * EXCLUDE (loaded_at, load_date),
+         min(load_date) OVER id AS first_load_date, max(load_date) OVER id AS last_load_date
+  FROM versions WINDOW id AS (PARTITION BY shipment_id)
+  QUALIFY load_date = max(load_date) OVER id
+),
+latest_scans AS (""" + STREAMING_LATEST_SHIPMENT_STATUS_SQL + """)
+"""
+INCREMENTAL_SHIPMENT_MERGE_SQL = "WITH " + _CURRENT + "SELECT * FROM current_shipments"
+OVERDUE_SHIPMENTS_SQL = "WITH " + _CURRENT + """
+SELECT shipment_id, carrier_name, warehouse_id, status, promised_delivery_date,
+       date_diff('day', promised_delivery_date, as_of) AS days_overdue, event_status, event_ts
+FROM current_shipments LEFT JOIN latest_scans USING (shipment_id),
+     (SELECT CAST(max(loaded_at) AS DATE) AS as_of FROM shipments_raw)
+WHERE status IS DISTINCT FROM 'delivered' AND promised_delivery_date < as_of"""
+STREAMING_DELIVERY_CONFLICTS_SQL = "WITH " + _CURRENT + """
+SELECT shipment_id, carrier_name, status, event_status, actual_delivery_date, event_ts,
+       CASE WHEN event_status <> 'delivered' THEN 'not scanned'
+            WHEN status IS DISTINCT FROM 'delivered' THEN 'not recorded'
+            ELSE 'dates differ' END AS conflict
+FROM current_shipments JOIN latest_scans USING (shipment_id)
+WHERE (coalesce(status, '') = 'delivered') <> (event_status = 'delivered')
+   OR (status = 'delivered' AND actual_delivery_date IS DISTINCT FROM CAST(event_ts AS DATE))"""
+
+STREAMING_SILENT_SHIPMENTS_SQL = f"""WITH {SHIPMENT_CHAIN},
+times AS (
+  SELECT shipment_id, received_at, lead(received_at) OVER (PARTITION BY shipment_id ORDER BY received_at) AS resumed_at
+  FROM (SELECT DISTINCT shipment_id, CAST(received_at AS TIMESTAMP) AS received_at FROM shipment_events)
+),
+silent AS (
+  SELECT * FROM times
+  WHERE coalesce(resumed_at, (SELECT max(received_at) FROM times)) > received_at + INTERVAL 120 HOUR
+),
+scans AS (
+  SELECT shipment_id, event_status, event_sequence, received_at,
+         CASE WHEN regexp_matches(event_ts, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}[T ][0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}Z?$')
+              THEN TRY_CAST(replace(rtrim(event_ts, 'Z'), 'T', ' ') AS TIMESTAMP) END AS event_ts
+  FROM shipment_events
+)
+SELECT shipment_id, silent.received_at AS silent_since, event_status AS last_status, resumed_at
+FROM silent JOIN scans USING (shipment_id)
+WHERE scans.received_at <= silent.received_at
+QUALIFY row_number() OVER (
+    PARTITION BY shipment_id, silent.received_at
+    ORDER BY event_sequence DESC, event_ts DESC NULLS LAST, scans.received_at, event_status COLLATE "C") = 1
+  AND event_status <> 'delivered'"""
+
+# Distinct shipments by exact count, per group over all load days.
+DISTINCT_SHIPMENTS_SQL = """
+SELECT 'total' AS group_type, NULL AS group_value, count(*) AS row_count, count(DISTINCT shipment_id) AS ids
+FROM period
+UNION ALL SELECT 'carrier', carrier_name, count(*), count(DISTINCT shipment_id)
+FROM period WHERE carrier_name IS NOT NULL GROUP BY ALL
+UNION ALL SELECT 'warehouse', warehouse_id, count(*), count(DISTINCT shipment_id)
+FROM period WHERE warehouse_id IS NOT NULL GROUP BY ALL"""
+
+_STOCK = """,
+known AS (
+  SELECT DISTINCT part_name, warehouse_id, snapshot_date, warehouse_inventory AS stock, inventory_cost_per_unit AS unit
+  FROM stg_inv WHERE snapshot_date IS NOT NULL AND warehouse_inventory IS NOT NULL
+)
+"""
+STOCKOUT_IMPACT_SQL = "WITH " + SHIPMENT_CHAIN + _STOCK + """,
+numbered AS (
+  SELECT *, count_if(stock <> 0) OVER place AS run, lead(snapshot_date) OVER place AS next_day
+  FROM known WINDOW place AS (PARTITION BY part_name, warehouse_id ORDER BY snapshot_date)
+),
+runs AS (
+  SELECT part_name, warehouse_id, min(snapshot_date) AS first_day, max(snapshot_date) AS last_day,
+         CASE WHEN count_if(next_day IS NULL) = 0 THEN max(next_day) END AS restocked_on
+  FROM numbered WHERE stock = 0 GROUP BY part_name, warehouse_id, run
+)
+SELECT r.*, count(shipment_id) AS orders, coalesce(sum(quantity), 0) AS ordered_quantity
+FROM runs r LEFT JOIN stg s ON s.part_name = r.part_name AND s.warehouse_id = r.warehouse_id
+  AND s.order_date BETWEEN first_day AND last_day
+GROUP BY ALL"""
+STOCK_AT_ORDER_SQL = "WITH " + SHIPMENT_CHAIN + _STOCK + """
+SELECT shipment_id, s.part_name, s.warehouse_id, order_date, quantity, k.snapshot_date, k.stock, k.stock >= quantity
+FROM stg s ASOF LEFT JOIN known k
+  ON s.part_name = k.part_name AND s.warehouse_id = k.warehouse_id AND s.order_date >= k.snapshot_date"""
+MONTHLY_STOCK_TURNOVER_SQL = "WITH " + SHIPMENT_CHAIN + _STOCK + """,
+parts AS (SELECT part_name, arg_min(part_family, part_id) AS part_family, arg_min(unit_cost, part_id) AS unit_cost FROM part_catalog GROUP BY 1),
+held AS (
+  SELECT part_name, warehouse_id, date_trunc('month', snapshot_date)::DATE AS month_start, any_value(part_family) AS part_family,
+         avg(stock) AS units, avg(stock * coalesce(unit, unit_cost)) AS value
+  FROM known LEFT JOIN parts USING (part_name) GROUP BY 1, 2, 3
+),
+shipped AS (
+  SELECT part_name, warehouse_id, date_trunc('month', shipment_date)::DATE AS month_start, sum(quantity) AS shipped
+  FROM stg GROUP BY 1, 2, 3
+)
+SELECT month_start, part_family, sum(units), sum(value), coalesce(sum(shipped), 0),
+       CASE WHEN sum(units) > 0 THEN coalesce(sum(shipped), 0) / sum(units) END
+FROM held LEFT JOIN shipped USING (part_name, warehouse_id, month_start) GROUP BY 1, 2"""
+
+_LANDED_COLUMNS = """shipment_id, part_name, carrier_name, quantity, cost, shipment_date, status, warehouse_id,
+    order_date, promised_delivery_date, actual_delivery_date"""
+_REPAIRED = f"""(
+  SELECT * REPLACE (
+      replace(lower(trim(status)), ' ', '_') AS status,
+      CASE WHEN regexp_matches(trim(cost), '^[+-]?[0-9]{{1,3}}(,[0-9]{{3}})+([.][0-9]*)?$') THEN replace(cost, ',', '') ELSE cost END AS cost,
+      {", ".join(f"regexp_replace({c}, '^([0-9]{{4}})/([0-9]{{2}})/([0-9]{{2}})$', '\\1-\\2-\\3') AS {c}" for c in ("shipment_date", "order_date", "promised_delivery_date", "actual_delivery_date"))})
+  FROM (SELECT {_LANDED_COLUMNS}, min(loaded_at) AS loaded_at, any_value(reason) AS original_reason FROM before GROUP BY ALL)
+)"""
+RECOVER_QUARANTINED_SHIPMENTS_SQL = (
+    f"WITH before AS (WITH {SHIPMENT_CHAIN} SELECT * FROM annotated), "
+    + SHIPMENT_CHAIN.replace("FROM shipments_raw", f"FROM {_REPAIRED}")
+    + """SELECT valid.*, original_reason FROM valid
+JOIN (SELECT shipment_id, original_reason FROM annotated WHERE reason = '' AND original_reason <> '') USING (shipment_id)"""
+)
+
 EXPECTED_SQL = {
+    "incremental_shipment_merge": INCREMENTAL_SHIPMENT_MERGE_SQL,
+    "overdue_shipments": OVERDUE_SHIPMENTS_SQL,
+    "streaming_delivery_conflicts": STREAMING_DELIVERY_CONFLICTS_SQL,
+    "streaming_silent_shipments": STREAMING_SILENT_SHIPMENTS_SQL,
+    "stockout_impact": STOCKOUT_IMPACT_SQL,
+    "stock_at_order": STOCK_AT_ORDER_SQL,
+    "monthly_stock_turnover": MONTHLY_STOCK_TURNOVER_SQL,
+    "recover_quarantined_shipments": RECOVER_QUARANTINED_SHIPMENTS_SQL,
     "validate_shipments": VALIDATE_SHIPMENTS_SQL,
     "coerce_shipment_types": COERCE_SHIPMENT_TYPES_SQL,
     "valid_shipments": VALID_SHIPMENTS_SQL,
