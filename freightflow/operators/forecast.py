@@ -20,7 +20,7 @@ from dataclasses import dataclass
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from freightflow.session import ensure_checkpoint_dir
@@ -173,7 +173,7 @@ def train_demand_model(split: DataFrame, layout: DataFrame, settings=None) -> De
     return DemandModel(PipelineModel(stages=[onehot, _assembler(), fitted]), layout)
 
 
-def train_part_mean_model(split: DataFrame, settings=None) -> Callable[[DataFrame], DataFrame]:
+def train_part_mean_model(split: DataFrame, settings=None, regressor=None) -> Callable[[DataFrame], DataFrame]:
     """Fit a regressor whose input has six features however many parts there are,
     for catalogs too large for one indicator per part; returns its predictor.
 
@@ -181,7 +181,8 @@ def train_part_mean_model(split: DataFrame, settings=None) -> Callable[[DataFram
     the mean of the part's earlier training rows, so its own target can't leak into
     it; later rows get the mean of all of them. Where there are none,
     ``rolling_mean_7`` stands in. ``split`` should be a stored table, as every
-    prediction reads the means from it."""
+    prediction reads the means from it. ``regressor`` is an MLlib tree regressor, by
+    default gradient boosting with ``settings``."""
     train = split.where(F.col("split") == "train")
     means = train.groupBy("part_name").agg(F.avg("total_quantity").alias("part_mean"))
     earlier = Window.partitionBy("part_name").orderBy("order_date").rowsBetween(Window.unboundedPreceding, -1)
@@ -191,8 +192,9 @@ def train_part_mean_model(split: DataFrame, settings=None) -> Callable[[DataFram
         return assembler.transform(rows.withColumn("part_mean", F.coalesce("part_mean", "rolling_mean_7")))
 
     known = features(train.withColumn("part_mean", F.avg("total_quantity").over(earlier)))
-    gbt = GBTRegressor(featuresCol="features", labelCol="total_quantity", **(settings or GBT_SETTINGS))
-    fitted = gbt.fit(known.select("features", F.col("total_quantity").cast("double")))
+    trees = regressor or GBTRegressor(**(settings or GBT_SETTINGS))
+    trees = trees.copy().setFeaturesCol("features").setLabelCol("total_quantity")
+    fitted = trees.fit(known.select("features", F.col("total_quantity").cast("double")))
 
     def predict(rows: DataFrame) -> DataFrame:
         scored = fitted.transform(features(rows.join(means, "part_name", "left")))
@@ -235,11 +237,12 @@ def last_values(demand: DataFrame, keep: int = WINDOW_ROWS) -> DataFrame:
     )
 
 
-def _step_features(state: DataFrame, step: int) -> DataFrame:
+def step_features(state: DataFrame, day: Column) -> DataFrame:
+    """The features of each part on ``day``, from the last totals in ``history``. With
+    fewer than seven of them, the oldest and the mean of all stand in."""
     h = F.col("history")
     n = F.size(h)
     window = F.slice(h, F.greatest(n - (WINDOW_ROWS - 1), F.lit(1)), WINDOW_ROWS)
-    day = F.date_add("last_date", step)
     return state.withColumns(
         {
             "order_date": day,
@@ -254,6 +257,12 @@ def _step_features(state: DataFrame, step: int) -> DataFrame:
     )
 
 
+def next_history() -> Column:
+    """``history`` moved on by one row, the ``prediction``."""
+    h = F.concat(F.col("history"), F.array(F.col("prediction")))
+    return F.slice(h, F.greatest(F.size(h) - (WINDOW_ROWS - 1), F.lit(1)), WINDOW_ROWS)
+
+
 def recursive_forecast(demand: DataFrame, predictor: Callable[[DataFrame], DataFrame],
                        horizon: int = HORIZON, cut_lineage: Callable | None = None) -> DataFrame:
     """``horizon`` days per part from the part's own last date, each step's
@@ -276,14 +285,11 @@ def recursive_forecast(demand: DataFrame, predictor: Callable[[DataFrame], DataF
         "forecast", F.array().cast("array<struct<order_date:date,predicted_quantity:double>>")
     )
     for step in range(1, horizon + 1):
-        scored = predictor(_step_features(state, step))
-        h = F.concat(F.col("history"), F.array(F.col("prediction")))
+        scored = predictor(step_features(state, F.date_add("last_date", step)))
         state = scored.select(
             "part_name",
             "last_date",
-            F.slice(h, F.greatest(F.size(h) - (WINDOW_ROWS - 1), F.lit(1)), WINDOW_ROWS).alias(
-                "history"
-            ),
+            next_history().alias("history"),
             F.concat(
                 "forecast",
                 F.array(F.struct("order_date", F.col("prediction").alias("predicted_quantity"))),

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from freightflow.operators import checks, drift, expand, metrics, perturb, reports, stock, validate
 from freightflow.operators import forecast as fc
 from freightflow.operators.recover import recover_quarantined
-from freightflow.plans import ingest, marts, monitor
+from freightflow.plans import ingest, marts, monitor, restock
 from freightflow.functions.parse import parse_local_timestamp
 from freightflow.functions.times import wall_time
 from freightflow.plans.current import CurrentShipments, overdue
@@ -527,6 +527,16 @@ def write_demand_forecast(spark: SparkSession, root: str, work: str | None = Non
     return spark.read.parquet(target)
 
 
+def restock_alerts(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Parts whose stock won't cover the demand forecast for the next 7 days."""
+    return restock.restock_run(daily_demand(spark, root), _stock(spark, root), work or new_workspace(spark, "restock"))
+
+
+def forecast_backtest(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """How far the demand forecast was off in eight past weeks, one to seven rows ahead."""
+    return restock.backtest(daily_demand(spark, root), work or new_workspace(spark, "backtest"))
+
+
 # ---------------------------------------------------------------- streaming
 
 
