@@ -86,19 +86,22 @@ class LatestStatusTable:
     scan only wins when it ranks higher, whatever the arrival order, and a
     replayed batch cannot add a duplicate.
 
-    ``compact`` writes the current table as a base covering every batch up to
-    the newest one (``base/upto=<id>``); readers then take the newest base
+    Every ``compact_every`` batches ``compact`` writes the current table as a base
+    covering every batch up to the newest one (``base/upto=<id>``); readers then take the newest base
     plus only the later batches, which partition pruning skips to. Nothing is
     deleted, and taking the best row is idempotent, so a base that overlaps
     later updates is still correct."""
 
-    def __init__(self, spark: SparkSession, work: str):
+    def __init__(self, spark: SparkSession, work: str, compact_every: int = 50):
         self.spark = spark
+        self.compact_every = compact_every
         self.work = work.rstrip("/")
         self.updates = f"{self.work}/updates"
 
     def handle_batch(self, batch: DataFrame, batch_id: int) -> None:
         overwrite_parquet(best_scan_per_shipment(batch), f"{self.updates}/batch={batch_id}")
+        if (batch_id + 1) % self.compact_every == 0:
+            self.compact()
 
     def current(self) -> DataFrame:
         cols = ["shipment_id", "event_status", "event_ts", "event_sequence", "received_at"]

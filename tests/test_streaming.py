@@ -51,7 +51,13 @@ def test_ingest_resumes_without_loss_or_repeats(spark, data_dir, tmp_path):
     StreamingIngest(spark, work).run(landed_stream(spark, root, "shipments_raw", 1))
     land()
     land()
-    got = StreamingIngest(spark, work).run(landed_stream(spark, root, "shipments_raw", 1))
+    resumed = StreamingIngest(spark, work)
+    got = resumed.run(landed_stream(spark, root, "shipments_raw", 1))
+    # A replayed batch replaces what it landed.
+    before = rows(got)
+    landed = spark.read.parquet(resumed.landing).where("batch = 1").drop("load_date", "batch")
+    resumed.handle_batch(spark.createDataFrame(landed.collect(), landed.schema), 1)
+    assert rows(spark.read.parquet(resumed.gate).select(*got.columns)) == before
     batch_dir = tmp_path / "batch"
     expected = ingest_by_load_day(read_table(spark, src, "shipments_raw"), str(batch_dir / "s"),
                                   str(batch_dir / "q"), str(batch_dir / "g"))
@@ -69,8 +75,8 @@ def test_scan_streams_resume_and_match_batch(spark, data_dir, tmp_path):
     streaming_hourly_scan_counts(spark, root, hourly_work, 1)
     LatestStatusTable(spark, latest_work).run(landed_stream(spark, root, "shipment_events", 1))
     land()
-    LatestStatusTable(spark, latest_work).run(landed_stream(spark, root, "shipment_events", 1))
-    LatestStatusTable(spark, latest_work).compact()
+    LatestStatusTable(spark, latest_work, compact_every=2).run(landed_stream(spark, root, "shipment_events", 1))
+    assert spark.read.parquet(f"{latest_work}/base").select("upto").distinct().collect() == [(1,)]
     land()
     hourly = streaming_hourly_scan_counts(spark, root, hourly_work, 1)
     latest = LatestStatusTable(spark, latest_work).run(landed_stream(spark, root, "shipment_events", 1))
