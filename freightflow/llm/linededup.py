@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from freightflow.llm.columns import filled, fold_case, strip
+from freightflow.llm.storage import stored
 
 
 def _lines(text: str) -> Column:
@@ -52,6 +53,9 @@ def drop_shared_lines(
         .where(F.col("documents") >= min_documents)
         .select("key", "keeper")
     )
+    # With its size known, a small table is broadcast; beside a large one, the rows of a
+    # very common line are split over several tasks.
+    shared = stored(shared, "shared_lines")
     dropped = (
         found.join(shared, "key")
         .where(~F.col("id").eqNullSafe(F.col("keeper")))
