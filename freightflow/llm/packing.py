@@ -24,25 +24,40 @@ from freightflow.llm.tokens import WordIds
 Piece = tuple[int, int, int]  # document, first token, number of tokens
 
 
+def _flat(tree: tuple) -> list[int]:
+    """The items of nested pairs."""
+    out, stack = [], [tree]
+    while stack:
+        part = stack.pop()
+        if isinstance(part, tuple):
+            stack += part
+        else:
+            out.append(part)
+    return out
+
+
 def difference(sizes: list[int], windows: int) -> list[list[int]]:
-    """Spread items over windows with near-equal sums; each window lists its items."""
-    heap = []
-    for i, size in enumerate(sizes):
-        loads = np.zeros(windows, dtype=np.int64)
-        loads[0] = size
-        heap.append((-size, i, loads, [[i]] + [[] for _ in range(windows - 1)]))
+    """Spread items over windows with near-equal sums; each window lists its items.
+
+    A partial partition holds only the windows that have items, fullest first, as
+    (load, items); it begins as one item and never grows beyond all windows.
+    """
+    heap = [(-size, i, [(size, i)]) for i, size in enumerate(sizes)]
     heapq.heapify(heap)
     tie = len(heap)
     while len(heap) > 1:
-        _, _, a, held = heapq.heappop(heap)
-        _, _, b, others = heapq.heappop(heap)
-        loads = a + b[::-1]
-        order = np.argsort(-loads, kind="stable")
-        merged = [x + y for x, y in zip(held, reversed(others))]
-        loads = loads[order]
+        _, _, a = heapq.heappop(heap)
+        _, _, b = heapq.heappop(heap)
+        # The fullest windows of one meet the emptiest of the other, which may have no items yet.
+        alone = windows - len(b)
+        met = [(x + y, (p, q)) for (x, p), (y, q) in zip(a[alone:], reversed(b))] if len(a) > alone else []
+        merged = a[:alone] + met + b[: len(b) - len(met)]
+        merged.sort(key=lambda w: -w[0])
         tie += 1
-        heapq.heappush(heap, (int(loads[-1] - loads[0]), tie, loads, [merged[k] for k in order]))
-    return heap[0][3] if heap else [[] for _ in range(windows)]
+        spread = merged[0][0] - (merged[-1][0] if len(merged) == windows else 0)
+        heapq.heappush(heap, (-spread, tie, merged))
+    found = [_flat(items) if isinstance(items, tuple) else [items] for _, items in heap[0][2]] if heap else []
+    return found + [[] for _ in range(windows - len(found))]
 
 
 def fill_windows(pieces: list[Piece], capacity: int) -> list[list[Piece]]:
