@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from html.parser import HTMLParser
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -44,14 +45,20 @@ class _Builder(HTMLParser):
         self.at = Node("html", "", None)
         self.nodes = [self.at]
         self.in_link = 0
+        # The open elements from the root on, and the places of each tag among them, so
+        # that closing never has to climb the tree.
+        self.open = [self.at]
+        self.places: dict[str, list[int]] = defaultdict(list)
 
     def _close(self, tags: set[str] | frozenset[str], stop: set[str] | frozenset[str]) -> None:
-        node = self.at
-        while node.parent is not None and node.tag not in stop:
-            if node.tag in tags:
-                self.at = node.parent
-                return
-            node = node.parent
+        """Close the innermost open element with one of the tags, and all in it, unless
+        it lies outside of one that stops the search."""
+        inner = max((self.places[t][-1] for t in tags if self.places[t]), default=0)
+        if inner > max((self.places[t][-1] for t in stop if self.places[t]), default=0):
+            for node in reversed(self.open[inner:]):
+                self.places[node.tag].pop()
+            del self.open[inner:]
+            self.at = self.open[-1]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in INLINE:
@@ -72,6 +79,8 @@ class _Builder(HTMLParser):
         self.nodes.append(node)
         self.at.parts.append(node)
         self.at = node
+        self.places[tag].append(len(self.open))
+        self.open.append(node)
         self.in_link = 0
 
     def handle_endtag(self, tag: str) -> None:

@@ -46,6 +46,7 @@ _ROLE_OF = {w: k for k, role in enumerate(ROLES) for w in ROLES[role].split()}
 _TAG_OF = {t: k for k, kind in enumerate(TAGS) for t in TAGS[kind].split()}
 _TOKENS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 SAMPLE_PAGES = 100
+SAMPLE_CHARS = 100_000
 TRAINING_PAGES = 500
 
 
@@ -196,7 +197,7 @@ def decode(nodes: list[Node], odds: np.ndarray) -> list[bool]:
     return kept
 
 
-def main_text(df: DataFrame, html: str = "html", sample_pages: int = SAMPLE_PAGES) -> DataFrame:
+def main_text(df: DataFrame, html: str = "html", sample_pages: int = SAMPLE_PAGES, sample_chars: int = SAMPLE_CHARS) -> DataFrame:
     """``df`` plus ``text``, the main text of each page.
 
     It has the article with its headings, lists and tables, without menus, page
@@ -206,12 +207,13 @@ def main_text(df: DataFrame, html: str = "html", sample_pages: int = SAMPLE_PAGE
     without an article the text is empty. Repeated rows give equal texts, and an
     existing ``text`` is replaced.
 
-    The model is fitted to texts of at most ``sample_pages`` pages, the first by a
-    hash of their content, so reruns agree; every page is then read in full.
+    The model is fitted to texts from the first ``sample_chars`` characters of at most
+    ``sample_pages`` pages, the first by a hash of their content, so reruns agree;
+    every page is then read in full.
     """
     seen = df.where(F.length(html) > 0).select(F.col(html).alias("html")).orderBy(F.xxhash64("html")).limit(sample_pages)
     texts = [
-        " ".join(p.split())[:600] for row in seen.toLocalIterator() for node in parse(row.html[:100_000]) if node.tag not in SILENT for p in node.parts if isinstance(p, str)
+        " ".join(p.split())[:600] for row in seen.toLocalIterator() for node in parse(row.html[:sample_chars]) if node.tag not in SILENT for p in node.parts if isinstance(p, str)
     ]
     model = train(texts)
 
