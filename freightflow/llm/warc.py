@@ -27,8 +27,7 @@ from pyspark.sql import functions as F
 from freightflow.llm.dom import INLINE, SILENT
 
 _CHARSET = re.compile(r"charset=[\"']?([\w.:-]+)", re.I)
-_TITLE = re.compile(r"<title[^>]*>(.*?)</title>", re.I | re.S)
-_UNSEEN = re.compile(rf"<!--.*?-->|<({'|'.join(sorted(SILENT - {'head'}))})\b[^>]*>.*?</\1\s*>", re.I | re.S)
+_UNSEEN = re.compile(rf"<!--|<({'|'.join(sorted(SILENT - {'head'}))})\b", re.I)
 _INLINE = re.compile(rf"</?(?:{'|'.join(sorted(INLINE - {'wbr'}))})\b[^>]*>", re.I)
 _TAGS = re.compile(r"<[/!?a-zA-Z][^>]*>")
 _CHUNK = re.compile(rb"([0-9a-fA-F]{1,16})[ \t]*(?:;[^\r\n]*)?\r?\n")
@@ -142,10 +141,57 @@ def _decoded(body: bytes, content_type: str) -> str:
         return body.decode("utf-8", "replace")
 
 
+class _Ends:
+    """Finds where things end in a page. Questions come in page order, so each pattern
+    passes over the page once, however often an end is missing."""
+
+    def __init__(self, page: str):
+        self.page = page
+        self.found: dict[str, re.Match | None] = {}
+
+    def after(self, pattern: str, at: int) -> re.Match | None:
+        """The first match that starts at ``at`` or later."""
+        last = self.found.get(pattern, ...)
+        if last is ... or last is not None and last.start() < at:
+            last = self.found[pattern] = re.compile(pattern, re.I).search(self.page, at)
+        return last
+
+
+def _without_unseen(page: str) -> str:
+    """The page without comments, scripts and the like; one without an end stays."""
+    ends, out, at = _Ends(page), [], 0
+    for begin in _UNSEEN.finditer(page):
+        if begin.start() < at:
+            continue
+        if begin[1] is None:
+            end = ends.after("-->", begin.end())
+        elif end := ends.after(">", begin.end()):
+            end = ends.after(rf"</{begin[1].lower()}\s*>", end.end())
+        if end:
+            out.append(page[at : begin.start()])
+            at = end.end()
+    return " ".join([*out, page[at:]])
+
+
+def _replaced(tags: re.Pattern, by: str, page: str) -> str:
+    """Replace tags. Behind the last ``>`` there are none, and no search needs to go there."""
+    end = page.rfind(">") + 1
+    return tags.sub(by, page[:end]) + page[end:]
+
+
 def visible_text(page: str) -> str:
     """All text of a page, menus included, with white space made single. Blocks are
     kept apart; inline elements don't split words."""
-    return " ".join(html.unescape(_TAGS.sub(" ", _INLINE.sub("", _UNSEEN.sub(" ", page)))).split())
+    return " ".join(html.unescape(_replaced(_TAGS, " ", _replaced(_INLINE, "", _without_unseen(page)))).split())
+
+
+def title_of(page: str) -> str | None:
+    """The content of the first title element."""
+    ends = _Ends(page)
+    begin = ends.after("<title", 0)
+    begin = begin and ends.after(">", begin.end())
+    end = begin and ends.after("</title>", begin.end())
+    return " ".join(page[begin.end() : end.start()].split()) if end else None
 
 
 def derive(record: bytes | None) -> list[dict]:
@@ -167,14 +213,13 @@ def derive(record: bytes | None) -> list[dict]:
     if unknown is None:
         plain, unknown = _uncoded(payload, _values(http, "Content-Encoding"))
     page = _decoded(plain, kind) if unknown is None else ""
-    title = _TITLE.search(page)
     if "html" in kind or not kind:
         text = visible_text(page)
     else:
         text = page if kind.startswith("text/") else ""
     digest = sha1(payload)
     about = {
-        "warc": fields, "http_status": status, "http": http, "title": " ".join(title[1].split()) if title else None,
+        "warc": fields, "http_status": status, "http": http, "title": title_of(page),
         "payload_digest": digest, "payload_length": len(payload),
         # Some crawlers take the digest with the chunks.
         "payload_intact": (given := _value(fields, "WARC-Payload-Digest")) in ("", digest) or given == sha1(body),
