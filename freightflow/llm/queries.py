@@ -86,9 +86,10 @@ def near_copy_groups(spark: SparkSession, root: str) -> DataFrame:
 
 
 def repeated_passages_removed(spark: SparkSession, root: str) -> DataFrame:
-    """What is left of every document without the strings of 400 bytes that repeat."""
+    """What is left of every document without the strings of 400 bytes that repeat; in
+    ``text``, characters that a cut went through are replaced by a mark."""
     cut = remove_repeats(read_table(spark, root, "documents").select("doc_id", "text"))
-    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"), F.make_valid_utf8(F.col("kept").cast("string")).alias("text"))
 
 
 def repeated_chunks_dropped(spark: SparkSession, root: str) -> DataFrame:
