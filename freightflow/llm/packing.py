@@ -1,11 +1,11 @@
 """Pack tokenised documents into sequences of equal length with no padding.
 
-Documents are gathered until they fill a number of windows exactly, the last one
-being cut there. Karmarkar-Karp differencing then spreads the pieces over the
-windows: it keeps partial partitions, each a list of window loads, and merges
-the two most uneven ones so that the fullest window of one meets the emptiest of
-the other. The windows come out nearly equal, and what one has over its capacity
-is cut off and fills the gaps of others.
+Documents are gathered in groups that fill a number of windows almost.
+Karmarkar-Karp differencing spreads them whole over the windows: it keeps partial
+partitions, each a list of window loads, and merges the two most uneven ones so
+that the fullest window of one meets the emptiest of the other. The windows come
+out nearly equal; while one exceeds its capacity, their number rises. The small
+gaps left are filled with the documents that come next, which are cut for it.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from freightflow.llm.tokens import WordIds
 
-Piece = tuple[int, int, int]  # document, first token, number of tokens
+Piece = tuple[object, int, int]  # document, first token, number of tokens
 
 
 def _flat(tree: tuple) -> list[int]:
@@ -60,8 +60,22 @@ def difference(sizes: list[int], windows: int) -> list[list[int]]:
     return found + [[] for _ in range(windows - len(found))]
 
 
+def balance(pieces: list[Piece], capacity: int) -> list[list[Piece]]:
+    """Whole pieces in windows with near-equal sums, none over its capacity: as few
+    windows as hold their sum, and more for as long as one is exceeded."""
+    sizes = [n for _, _, n in pieces]
+    count = -(-sum(sizes) // capacity)
+    while True:
+        windows = difference(sizes, count)
+        over = sum(max(0, sum(sizes[i] for i in w) - capacity) for w in windows)
+        if not over:
+            return [[pieces[i] for i in w] for w in windows if w]
+        count += -(-over // capacity)
+
+
 def fill_windows(pieces: list[Piece], capacity: int) -> list[list[Piece]]:
-    """Pack pieces into as few windows as hold them; none is over its capacity."""
+    """Pack pieces into as few windows as hold them; what one has over its capacity
+    is cut off and fills the gaps of others."""
     count = -(-sum(n for _, _, n in pieces) // capacity)
     windows = [[pieces[i] for i in own] for own in difference([n for _, _, n in pieces], count)]
     loads = [sum(n for _, _, n in w) for w in windows]
@@ -86,60 +100,71 @@ def fill_windows(pieces: list[Piece], capacity: int) -> list[list[Piece]]:
 
 
 class _Packer:
-    """Packs one task's documents; holds little more than one group of windows."""
+    """Packs one task's documents; holds little more than two groups of windows."""
 
     def __init__(self, capacity: int, group: int, first_sequence: int):
         self.capacity, self.group, self.sequence = capacity, group, first_sequence
-        self.docs: list[tuple[object, np.ndarray]] = []
         self.pieces: list[Piece] = []
         self.size = 0
+        self.open: list[tuple[int, list[Piece]]] = []  # balanced windows, with the room left in each
         self.done: list[tuple] = []
 
     def _emit(self, window: list[Piece]) -> None:
         offset = 0
-        for doc, start, n in window:
-            key, ids = self.docs[doc]
+        for (key, ids), start, n in window:
             self.done.append((key, start, n, ids[start : start + n].tobytes(), len(ids), self.sequence, offset))
             offset += n
         self.sequence += 1
 
     def add(self, key: object, ids: np.ndarray) -> None:
-        doc, start = len(self.docs), 0
-        self.docs.append((key, ids))
+        doc, start = (key, ids), 0
         while len(ids) - start >= self.capacity:
             self._emit([(doc, start, self.capacity)])
             start += self.capacity
+        while self.open and start < len(ids):
+            room, window = self.open.pop()
+            take = min(room, len(ids) - start)
+            window.append((doc, start, take))
+            start += take
+            if take < room:
+                self.open.append((room - take, window))
+            else:
+                self._emit(window)
         if start == len(ids):
             return
-        room = self.group * self.capacity - self.size
-        n = min(len(ids) - start, room)
-        self.pieces.append((doc, start, n))
-        self.size += n
-        if self.size == self.group * self.capacity:
-            for window in fill_windows(self.pieces, self.capacity):
+        if self.size + len(ids) - start > self.group * self.capacity:
+            self._close_group()
+        self.pieces.append((doc, start, len(ids) - start))
+        self.size += len(ids) - start
+
+    def _close_group(self) -> None:
+        for window in balance(self.pieces, self.capacity):
+            room = self.capacity - sum(n for _, _, n in window)
+            if room:
+                self.open.append((room, window))
+            else:
                 self._emit(window)
-            self.docs, self.pieces, self.size = [(key, ids)], [], 0
-            if start + n < len(ids):
-                self.pieces, self.size = [(0, start + n, len(ids) - start - n)], len(ids) - start - n
+        self.pieces, self.size = [], 0
 
     def finish(self) -> None:
         """Pack the rest; what doesn't fill a window goes into short windows whose
         lengths are powers of two."""
-        short, left = [], self.size % self.capacity
+        pieces = self.pieces + [piece for _, window in self.open for piece in window]
+        short, left = [], sum(n for _, _, n in pieces) % self.capacity
         while left:
             want = 1 << (left.bit_length() - 1)
             left -= want
             short.append([])
             while want:
-                doc, start, n = self.pieces.pop()
+                doc, start, n = pieces.pop()
                 take = min(n, want)
                 short[-1].append((doc, start + n - take, take))
                 if take < n:
-                    self.pieces.append((doc, start, n - take))
+                    pieces.append((doc, start, n - take))
                 want -= take
-        for window in (fill_windows(self.pieces, self.capacity) if self.pieces else []) + short:
+        for window in (fill_windows(pieces, self.capacity) if pieces else []) + short:
             self._emit(window)
-        self.docs, self.pieces, self.size = [], [], 0
+        self.pieces, self.size, self.open = [], 0, []
 
 
 def pack(
