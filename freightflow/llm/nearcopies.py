@@ -10,10 +10,8 @@
 3. Within a family the full sets are compared, and the links found give the
    groups of near copies.
 
-Steps 2 and 3 work on blocks of bounded size: a large bucket or family is cut
-into blocks, and each pair of blocks is a unit of work. Within a unit, a member
-is compared only with members that no link has reached yet, and only links that
-reach someone new leave it, so a group of copies costs about as much as its size.
+Steps 2 and 3 work on blocks of bounded size (see ``groups``), so that a group of
+copies costs about as much as its size.
 """
 
 from __future__ import annotations
@@ -27,10 +25,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from freightflow.llm.graph import components
+from freightflow.llm.groups import Linked, links_within
 from freightflow.llm.sieve import may_join
 from freightflow.llm.storage import stored
 from freightflow.llm.textarrays import mix, range_hash, slices, windows, words
-from freightflow.llm.units import block_pairs, units
 
 SHINGLE_WORDS = 5
 COORDINATES, BAND_SIZE = 200, 5
@@ -126,80 +124,43 @@ def _signatures(bands: int, size: int) -> Callable[[Iterator[pa.RecordBatch]], I
     return sign
 
 
-def _forest(size: int, linked: Callable[[int, np.ndarray], np.ndarray]) -> Iterator[tuple[int, int]]:
-    """Links that hold each connected group together. ``linked(i, others)`` tells
-    which of the others are linked with i; a member found once isn't compared with
-    the members that find others later."""
-    left = np.arange(size)
-    while len(left):
-        reached, left = [int(left[0])], left[1:]
-        while reached and len(left):
-            i = reached.pop()
-            hit = linked(i, left)
-            for j in left[hit]:
-                yield i, int(j)
-                reached.append(int(j))
-            left = left[~hit]
+def _similar_sketches(limit: float) -> Callable[[pa.Array], tuple[np.ndarray, Linked]]:
+    """Links classes that may be similar enough."""
+    least = SKETCH * (limit + (1 - limit) / 256)
 
+    def prepare(sketches: pa.Array) -> tuple[np.ndarray, Linked]:
+        table = np.frombuffer(b"".join(sketches.to_pylist()), np.uint8).reshape(-1, SKETCH)
+        return np.arange(len(table)), lambda i, others: (table[others] == table[i]).sum(axis=1) >= least
 
-def _links(ids: pa.Array, found: list[tuple[int, int]]) -> pa.RecordBatch:
-    a, b = ([p[k] for p in found] for k in (0, 1))
-    return pa.RecordBatch.from_arrays([ids.take(pa.array(a, pa.int64())), ids.take(pa.array(b, pa.int64()))], names=["a", "b"])
+    return prepare
 
 
-def _similar_sketches(limit: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    least = SKETCH * (limit + (1 - limit) / 256)
+def _confirmed(percent: int) -> Callable[..., tuple[np.ndarray, Linked]]:
+    """Links classes whose full sets are similar enough."""
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Links between the classes of a bucket block that may be similar enough."""
-        heads, tails = [], []
-        for _, _, _, ids, sketches in units(batches, 3):
-            if len(ids) < 2:
-                continue
-            table = np.frombuffer(b"".join(sketches.to_pylist()), np.uint8).reshape(-1, SKETCH)
-            names = np.asarray(ids)
-            for i, j in _forest(len(ids), lambda i, others: (table[others] == table[i]).sum(axis=1) >= least):
-                heads.append(names[i])
-                tails.append(names[j])
-            if len(heads) > 5000:
-                yield pa.RecordBatch.from_arrays([pa.array(heads, ids.type), pa.array(tails, ids.type)], names=["a", "b"])
-                heads, tails = [], []
-        if heads:
-            yield pa.RecordBatch.from_arrays([pa.array(heads), pa.array(tails)], names=["a", "b"])
-
-    return compare
-
-
-def _confirmed(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Links between the classes of a family block whose full sets are similar enough."""
-        for _, _, _, ids, d1, d2, texts in units(batches, 3):
-            sets = list(shingle_sets(texts))
-            # Of several rows with one id, the one that the class is named after counts.
-            right = [i for i, s in enumerate(sets) if digest(s) == (d1[i].as_py(), d2[i].as_py())]
-            sets, ids = [sets[i] for i in right], ids.take(pa.array(right, pa.int64()))
-            if len(sets) < 2:
-                continue
-            sizes = np.array([len(s) for s in sets])
-            ends = np.cumsum(sizes)
-            values, codes = np.unique(np.concatenate(sets), return_inverse=True)
-            marks = np.zeros(len(values), dtype=bool)
+    def prepare(d1: pa.Array, d2: pa.Array, texts: pa.Array) -> tuple[np.ndarray, Linked]:
+        sets = list(shingle_sets(texts))
+        # Of several rows with one id, the one that the class is named after counts.
+        right = np.array([i for i, s in enumerate(sets) if digest(s) == (d1[i].as_py(), d2[i].as_py())], dtype=np.int64)
+        sets = [sets[i] for i in right]
+        sizes = np.array([len(s) for s in sets], dtype=np.int64)
+        ends = np.cumsum(sizes)
+        values, codes = np.unique(np.concatenate([np.zeros(0, np.uint64), *sets]), return_inverse=True)
+        marks = np.zeros(len(values), dtype=bool)
 
-            def linked(i: int, others: np.ndarray) -> np.ndarray:
-                marks[:] = False
-                marks[codes[ends[i] - sizes[i] : ends[i]]] = True
-                if 3 * len(others) > len(sizes):
-                    total = np.concatenate([[0], np.cumsum(marks[codes])])
-                    common = (total[ends] - total[ends - sizes])[others]
-                else:
-                    common = np.array([np.count_nonzero(marks[codes[ends[j] - sizes[j] : ends[j]]]) for j in others])
-                return 100 * common >= percent * (sizes[i] + sizes[others] - common)
+        def linked(i: int, others: np.ndarray) -> np.ndarray:
+            marks[:] = False
+            marks[codes[ends[i] - sizes[i] : ends[i]]] = True
+            if 3 * len(others) > len(sizes):
+                total = np.concatenate([[0], np.cumsum(marks[codes])])
+                common = (total[ends] - total[ends - sizes])[others]
+            else:
+                common = np.array([np.count_nonzero(marks[codes[ends[j] - sizes[j] : ends[j]]]) for j in others])
+            return 100 * common >= percent * (sizes[i] + sizes[others] - common)
 
-            found = list(_forest(len(sets), linked))
-            if found:
-                yield _links(ids, found)
+        return right, linked
 
-    return confirm
+    return prepare
 
 
 def near_copies(df: DataFrame, doc_id: str = "doc_id", text: str = "text", percent: int = 75) -> DataFrame:
@@ -227,26 +188,14 @@ def near_copies(df: DataFrame, doc_id: str = "doc_id", text: str = "text", perce
     classes = filled.groupBy("d1", "d2").agg(F.min("id").alias("id"))
     named = stored(filled.join(classes, ["d1", "d2", "id"]).dropDuplicates(["d1", "d2"]).drop("n_shingles"), "classes")
 
-    banded = named.select("id", F.explode("bands").alias("bucket"))
-    crowded = banded.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-    met = (
-        banded.join(crowded, "bucket")
-        .select("bucket", "id", F.explode(block_pairs(F.col("size"), BUCKET_BLOCK, "id")).alias("unit"))
-        .join(named.select("id", "sketch"), "id")
-        .select("bucket", "unit.i", "unit.j", "id", "sketch")
-    )
-    likely = met.repartition("bucket", "i", "j").sortWithinPartitions("bucket", "i", "j").mapInArrow(_similar_sketches(sketch_limit(percent)), f"a {kind}, b {kind}")
+    banded = named.select(F.explode("bands").alias("key"), "id", F.lit(1).alias("size"))
+    likely = links_within(banded, BUCKET_BLOCK, lambda met: met.join(named.select("id", "sketch"), "id"), ["sketch"], _similar_sketches(sketch_limit(percent)))
     families = components(likely)
     families = families.union(families.select("component", "component").distinct())
 
     members = named.select("id", "d1", "d2").join(families, F.col("id") == F.col("node")).join(filled.select("id", "d1", "d2", "n_shingles").distinct(), ["id", "d1", "d2"])
-    members = stored(members.drop("node", "bands", "sketch"), "families")
-    weights = members.groupBy("component").agg(F.sum("n_shingles").alias("weight"))
-    placed = members.join(weights, "component").select(
-        "component", "id", "d1", "d2", F.explode(block_pairs(F.col("weight"), FAMILY_BLOCK, "id")).alias("unit")
-    )
-    full = placed.join(may_join(rows, members, "id"), "id").select("component", "unit.i", "unit.j", "id", "d1", "d2", "text")
-    links = full.repartition("component", "i", "j").sortWithinPartitions("component", "i", "j").mapInArrow(_confirmed(percent), f"a {kind}, b {kind}")
+    members = stored(members.select(F.col("component").alias("key"), "id", F.col("n_shingles").alias("size"), "d1", "d2"), "families")
+    links = links_within(members, FAMILY_BLOCK, lambda met: met.join(may_join(rows, members, "id"), "id"), ["d1", "d2", "text"], _confirmed(percent))
     groups = components(links)
 
     found = classes.join(groups, F.col("id") == F.col("node"), "left").select("d1", "d2", F.coalesce("component", "id").alias("component_id"))

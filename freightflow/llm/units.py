@@ -10,11 +10,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def block_of(item: str, blocks: Column) -> Column:
+    """The block of an item, from 0 to ``blocks`` - 1."""
+    return F.pmod(F.xxhash64(F.lit("block"), item), blocks).cast("int")
+
+
 def block_pairs(size: Column, block: int, item: str) -> Column:
     """The units that an item takes part in, as structs ``i <= j``: with one block
     there is one unit, with n blocks each item is in the n that hold its block."""
     blocks = F.greatest(F.ceil(size / block), F.lit(1)).cast("int")
-    own = F.pmod(F.xxhash64(F.lit("block"), item), blocks).cast("int")
+    own = block_of(item, blocks)
     return F.transform(F.sequence(F.lit(0), blocks - 1), lambda k: F.struct(F.least(k, own).alias("i"), F.greatest(k, own).alias("j")))
 
 
