@@ -13,8 +13,9 @@ aggregation, and then:
 * rows of those keys (and rows with a NULL key, which match nothing) get
   their count from that broadcast and a spreading salt, so they are
   scattered over all shuffle partitions instead of one;
-* every other row joins the remaining counts on (key, salt 0) by a normal
-  shuffle join (or a broadcast, when AQE finds the counts small).
+* every other row joins the remaining counts on the key and its hash as salt by
+  a normal shuffle join (or a broadcast, when AQE finds the counts small). A
+  constant salt would not do: the optimizer takes constants out of join keys.
 """
 
 from __future__ import annotations
@@ -36,8 +37,6 @@ def with_key_count(df: DataFrame, keys, out: str, max_hot_keys: int = 1000,
     instead of shuffling the rows."""
     keys = list(keys)
     cols = df.columns
-    spark = df.sparkSession
-    spread = int(spark.conf.get("spark.sql.shuffle.partitions"))
     has_null = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
 
     counts = (
@@ -53,14 +52,14 @@ def with_key_count(df: DataFrame, keys, out: str, max_hot_keys: int = 1000,
         .select(*keys, F.col(out).alias("_ff_hot_rows"))
     )
     cold = counts.join(F.broadcast(hot.select(*keys)), keys, "left_anti").withColumn(
-        "_ff_salt", F.lit(0).cast("long")
+        "_ff_salt", F.xxhash64(*keys)
     )
     tagged = df.join(F.broadcast(hot), keys, "left")
     scatter = F.col("_ff_hot_rows").isNotNull() | has_null
     tagged = tagged.withColumn(
         "_ff_salt",
-        F.when(scatter, F.pmod(F.monotonically_increasing_id(), F.lit(spread))).otherwise(
-            F.lit(0).cast("long")
+        F.when(scatter, F.monotonically_increasing_id()).otherwise(
+            F.xxhash64(*keys)
         ),
     )
     joined = tagged.join(cold, keys + ["_ff_salt"], "left")
