@@ -5,22 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from freightflow.llm.lookup import look_up
 from freightflow.llm.storage import stored
 
 
-#: Nodes whose smallest neighbour is broadcast, those with the most edges. Every node
-#: that holds more than one edge in this many is among them.
-HUBS = 1000
-
-
-def _with_least(edges: DataFrame, least: DataFrame) -> DataFrame:
-    """``edges`` with the ``least`` of their node ``a``. The edges of hubs are spread
-    over all tasks, so none gets all the edges of one node."""
-    hubs = least.orderBy(F.desc("n"), "a").limit(HUBS).select("a", F.col("least").alias("of_hub"), F.lit(True).alias("is_hub"))
-    marked = edges.join(F.broadcast(hubs), "a", "left").withColumn("salt", F.when(F.col("is_hub"), F.xxhash64("b")).otherwise(F.xxhash64("a")))
-    return marked.join(least.withColumn("salt", F.xxhash64("a")), ["a", "salt"], "left").select("a", "b", F.coalesce("of_hub", "least").alias("least"))
-
-
 def components(edges: DataFrame) -> DataFrame:
     """One row ``node, component`` per node of ``edges`` (columns ``a`` and ``b``)
     that isn't itself the smallest of its component.
@@ -37,9 +25,9 @@ def components(edges: DataFrame) -> DataFrame:
     while True:
         both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.min("b").alias("least"), F.count(F.lit(1)).alias("n")).withColumn("least", F.least("a", "least"))
-        hung = _with_least(both.where("b > a"), least).select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
+        hung = look_up(both.where("b > a"), least, ["a"], "least", spread_by=["b"]).select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
         least = hung.groupBy("a").agg(F.min("b").alias("least"), F.count(F.lit(1)).alias("n"))
-        rest = _with_least(hung, least).where("b <> least").select(F.col("b").alias("a"), F.col("least").alias("b"))
+        rest = look_up(hung, least, ["a"], "least", spread_by=["b"]).where("b <> least").select(F.col("b").alias("a"), F.col("least").alias("b"))
         edges = stored(least.select("a", F.col("least").alias("b")).union(rest).distinct(), "edges")
         now = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == before:

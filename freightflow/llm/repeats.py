@@ -2,16 +2,16 @@
 
 Every window of ``length`` bytes has an anchor (see ``anchors``), and equal
 windows have equal ones. The bytes around an anchor that its windows cover are
-its context. If a context occurs again as a whole, all its windows are repeats,
-which a count of hashes shows. What is left are contexts that agree in part with
-others at the same anchor, mostly where a copied passage begins or ends. Their
-texts are brought together and a suffix array over them, in symbols of eight
-bytes aligned at the anchor, shows which share a long string; comparing the
-windows around these strings gives the exact bytes.
+its context. Contexts of one anchor are brought together, equal ones as two copies
+however many there are. A suffix array over them, in symbols of 32 bytes aligned
+at the anchor, puts equal strings next to each other: neighbours with a long enough
+common prefix mark where a repeat may lie, and comparing the windows there gives the
+exact bytes. What is found in a context holds wherever the context stands.
 """
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,15 +20,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from freightflow.llm.anchors import anchors, stretches
+from freightflow.llm.lookup import look_up
 from freightflow.llm.ranges import without_ranges
 from freightflow.llm.storage import stored
 from freightflow.llm.suffixes import suffix_array
 from freightflow.llm.textarrays import Texts, mix, range_hash, slices
-from freightflow.llm.units import block_pairs, units
+from freightflow.llm.units import block_pairs, packs
 
 LENGTH = 400
-_SYMBOL = 8
+_SYMBOL = 32
 CONTEXT_BLOCK = 2000
+PACK = 4000  # contexts in one suffix array, if their groups are smaller
 
 
 def _anchored(length: int):
@@ -49,20 +51,19 @@ def _anchored(length: int):
     return find
 
 
-def repeated_windows(contexts: list[bytes], places: np.ndarray, counts: np.ndarray, length: int) -> list[np.ndarray]:
-    """For each context, which of its first ``count`` windows occur in another one
-    at the same distance from the anchor. ``places`` are the anchors' places."""
-    sizes = np.array([len(c) for c in contexts])
-    bounds = np.concatenate([[0], np.cumsum(sizes)])
-    texts = Texts(np.frombuffer(b"".join(contexts), np.uint8), bounds, 0)
-    aligned = [np.frombuffer(c, "<u8", (len(c) - p % _SYMBOL) // _SYMBOL, p % _SYMBOL) for c, p in zip(contexts, places)]
+def repeated_windows(texts: Texts, places: np.ndarray, counts: np.ndarray, groups: np.ndarray, length: int) -> np.ndarray:
+    """Which of the first ``counts`` windows of each context occur in another context
+    of its group at the same distance from the anchor, for all contexts in a row.
+    ``places`` are the anchors' places."""
+    bounds, sizes = texts.bounds, np.diff(texts.bounds)
+    prefix = texts.prefix_hash()
+    many = (sizes - places % _SYMBOL) // _SYMBOL
+    ends = np.cumsum(many)
+    at = np.repeat(bounds[:-1] + places % _SYMBOL - _SYMBOL * (ends - many), many) + _SYMBOL * np.arange(ends[-1])
     # Between two contexts stands a symbol that is smaller than all others.
-    codes = np.unique(np.concatenate(aligned), return_inverse=True)[1] + 1
-    ends = np.cumsum([len(a) for a in aligned])
-    at = np.concatenate([np.arange(b + p % _SYMBOL, b + p % _SYMBOL + _SYMBOL * len(a), _SYMBOL) for a, b, p in zip(aligned, bounds, places)])
+    codes = np.unique(range_hash(prefix, at, at + _SYMBOL), return_inverse=True)[1] + 1
     symbols, at = np.insert(codes, ends[:-1], 0), np.insert(at, ends[:-1], -1)
 
-    prefix = texts.prefix_hash()
     shared = (length - _SYMBOL + 1) // _SYMBOL * _SYMBOL
     order = at[np.array(suffix_array(symbols.tolist()))]
     order = order[order >= 0]
@@ -73,46 +74,45 @@ def repeated_windows(contexts: list[bytes], places: np.ndarray, counts: np.ndarr
     shared_at[order[1:][same]] = True
     shared_at[order[:-1][same]] = True
 
-    owner = np.repeat(np.arange(len(contexts)), counts)
-    inside = np.arange(len(owner)) - np.repeat(np.concatenate([[0], np.cumsum(counts)[:-1]]), counts)
-    starts = bounds[owner] + inside
-    wait = (places[owner] - inside) % _SYMBOL
-    likely = np.flatnonzero(shared_at[starts + wait])
-    keys = range_hash(prefix, starts[likely], starts[likely] + length) + mix((places[owner] - inside)[likely].astype(np.uint64))
+    owner = np.repeat(np.arange(len(texts)), counts)
+    inside = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
+    starts, ahead = bounds[owner] + inside, places[owner] - inside
+    likely = np.flatnonzero(shared_at[starts + ahead % _SYMBOL])
+    starts, spot = starts[likely], (groups[owner[likely]] << 32) + ahead[likely]
+    keys = range_hash(prefix, starts, starts + length) + mix(spot.astype(np.uint64))
     rank = np.argsort(keys, kind="stable")
     same = keys[rank[1:]] == keys[rank[:-1]]
     found = np.zeros(len(owner), dtype=bool)
     found[likely[rank[1:][same]]] = True
     found[likely[rank[:-1][same]]] = True
-    return np.split(found, np.cumsum(counts)[:-1])
+    return found
 
 
-def _partly_shared(length: int):
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows: list[tuple] = []
-        for _, _, _, ids, hashes, first, last, place, single, texts in units(batches, 3):
-            first, last, place = (np.asarray(x) for x in (first, last, place))
-            if len(ids) > 1:
-                found = repeated_windows(texts.to_pylist(), place - first, last - first + 1, length)
-                for k, hit in enumerate(found):
-                    if single[k].as_py() and hit.any():
-                        edges = np.flatnonzero(np.diff(np.concatenate([[0], hit.view(np.int8), [0]])))
-                        for a, b in edges.reshape(-1, 2):
-                            rows.append((ids[k], hashes[k].as_py(), int(first[k] + a), int(first[k] + b - 1)))
-            if len(rows) > 5000:
-                yield _spans(rows, ids.type)
-                rows = []
-        if rows:
-            yield _spans(rows, ids.type)
+def _runs(hit: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Owner, first and last place of each run of hits; none crosses two owners."""
+    begins = np.cumsum(counts) - counts
+    edge = np.zeros(len(hit) + 1, dtype=bool)
+    edge[begins], edge[-1] = True, True
+    first = np.flatnonzero(hit & (edge[:-1] | ~np.concatenate([[False], hit[:-1]])))
+    last = np.flatnonzero(hit & (edge[1:] | ~np.concatenate([hit[1:], [False]])))
+    owner = np.searchsorted(begins, first, side="right") - 1
+    return owner, first - begins[owner], last - begins[owner]
 
-    return find
 
+def _repeated(length: int):
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for groups, (gram, _, _, context, place, count, several, text) in packs(batches, 3, PACK):
+            copies = np.flatnonzero(several.to_numpy(zero_copy_only=False))
+            rows = np.concatenate([np.arange(len(text)), copies])
+            (texts,) = slices(text.take(pa.array(rows)), sys.maxsize)
+            place, count = np.asarray(place)[rows], np.asarray(count)[rows]
+            hit = repeated_windows(texts, place, count, groups[rows], length)
+            count = count[: len(text)]
+            owner, first, last = _runs(hit[: count.sum()], count)
+            at = pa.array(owner)
+            yield pa.RecordBatch.from_arrays([gram.take(at), context.take(at), pa.array(first), pa.array(last)], names=["gram", "context", "low", "high"])
 
-def _spans(rows: list[tuple], kind: pa.DataType) -> pa.RecordBatch:
-    ids, hashes, first, last = zip(*rows)
-    return pa.RecordBatch.from_arrays(
-        [pa.array([i.as_py() for i in ids], kind), *(pa.array(x, pa.int64()) for x in (hashes, first, last))], names=["id", "h", "first", "last"]
-    )
+    return find
 
 
 def remove_repeats(df: DataFrame, doc_id: str = "doc_id", text: str = "text", length: int = LENGTH) -> DataFrame:
@@ -137,28 +137,30 @@ def remove_repeats(df: DataFrame, doc_id: str = "doc_id", text: str = "text", le
         ),
         "anchors",
     )
-    contexts = found.groupBy("gram", "context").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("id", "h", "first")).alias("one"))
-    grams = contexts.groupBy("gram").agg(F.count(F.lit(1)).alias("contexts"), F.min("n").alias("least"), F.sum("n").alias("total")).where("total > 1")
-    # Each repeated context, and one row for each that may share a part with others.
-    crowded = contexts.join(grams, "gram").select("gram", "context", "n", "one", F.when((F.col("contexts") > 1) & (F.col("least") == 1), F.col("contexts")).alias("others"))
-    met = found.join(crowded.where("n > 1 or others is not null"), ["gram", "context"])
-    met = stored(met.where((F.col("n") > 1) | F.col("others").isNotNull()), "contexts")
-
-    open_ = met.where(F.col("others").isNotNull() & F.struct("id", "h", "first").eqNullSafe(F.col("one"))).select(
-        "gram", "id", "h", "first", "last", "place", (F.col("n") == 1).alias("single"), F.explode(block_pairs(F.col("others"), CONTEXT_BLOCK, "context")).alias("unit")
-    )
+    one = F.min(F.struct("id", "h", "first", "last", "place")).alias("one")
+    contexts = found.groupBy("gram", "context").agg(F.count(F.lit(1)).alias("n"), one)
+    grams = contexts.groupBy("gram").agg(F.count(F.lit(1)).alias("contexts"), F.sum("n").alias("total")).where("total > 1")
+    crowded = stored(contexts.join(grams, "gram").select("gram", "context", "contexts", "n", "one.*"), "contexts")
+
+    met = crowded.withColumn("unit", F.explode(block_pairs(F.col("contexts"), CONTEXT_BLOCK, "context")))
     once = rows.where(F.octet_length("text") >= length).withColumnsRenamed({"id": "id_", "h": "h_"})
     cut = F.substring(F.encode("text", "UTF-8"), F.col("first").cast("int") + 1, (F.col("last") - F.col("first") + length).cast("int"))
+    place, count = F.col("place") - F.col("first"), F.col("last") - F.col("first") + 1
     texts = (
-        open_.join(once, F.col("id").eqNullSafe(F.col("id_")) & (F.col("h") == F.col("h_")))
-        .select("gram", "unit.i", "unit.j", "id", "h", "first", "last", "place", "single", cut.alias("text"))
+        met.join(once, F.col("id").eqNullSafe(F.col("id_")) & (F.col("h") == F.col("h_")))
+        .select("gram", "unit.i", "unit.j", "context", place.alias("place"), count.alias("count"), (F.col("n") > 1).alias("several"), cut.alias("text"))
         .repartition("gram", "i", "j")
         .sortWithinPartitions("gram", "i", "j")
     )
-    partly = texts.mapInArrow(_partly_shared(length), f"id {kind}, h long, first long, last long")
+    repeated = texts.mapInArrow(_repeated(length), "gram long, context long, low long, high long")
+    ranges = repeated.groupBy("gram", "context").agg(F.collect_set(F.struct("low", "high")).alias("ranges"))
+    ranges = stored(ranges.join(crowded.select("gram", "context", "n"), ["gram", "context"]), "ranges")
+
     spans = (
-        met.where("n > 1").select("id", "h", "first", "last").union(partly)
-        .groupBy("id", "h").agg(F.collect_list("first").alias("firsts"), F.collect_list(F.col("last") + length).alias("ends"))
+        look_up(found, ranges, ["gram", "context"], "ranges", spread_by=["id", "h", "first"])
+        .select("id", "h", "first", F.explode("ranges").alias("range"))
+        .groupBy("id", "h")
+        .agg(F.collect_list(F.col("first") + F.col("range.low")).alias("firsts"), F.collect_list(F.col("first") + F.col("range.high") + length).alias("ends"))
         .withColumnsRenamed({"id": "id_", "h": "h_"})
     )
 

@@ -41,3 +41,32 @@ def units(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[list[pa.Arr
             last = key
     if held:
         yield pa.Table.from_batches(held).combine_chunks().to_batches()[0].columns
+
+
+def packs(batches: Iterator[pa.RecordBatch], width: int, least: int) -> Iterator[tuple[np.ndarray, list[pa.Array]]]:
+    """Whole runs of equal values in the first ``width`` columns, together at least
+    ``least`` rows while there are that many, with the number of each row's run."""
+    held: list[pa.RecordBatch] = []
+
+    def pack(rows: pa.RecordBatch, cuts: np.ndarray) -> tuple[np.ndarray, list[pa.Array]]:
+        return np.searchsorted(cuts, np.arange(rows.num_rows), side="right"), rows.columns
+
+    def joined() -> tuple[pa.RecordBatch, np.ndarray]:
+        rows = pa.Table.from_batches(held).combine_chunks().to_batches()[0]
+        keys = [np.asarray(rows.column(k)) for k in range(width)]
+        return rows, np.flatnonzero(np.any([k[1:] != k[:-1] for k in keys], axis=0)) + 1
+
+    for batch in batches:
+        if batch.num_rows:
+            held.append(batch)
+        if sum(b.num_rows for b in held) < least:
+            continue
+        rows, cuts = joined()
+        begin = 0
+        for cut in cuts.tolist():
+            if cut - begin >= least:
+                yield pack(rows.slice(begin, cut - begin), cuts[cuts > begin] - begin)
+                begin = cut
+        held = [rows.slice(begin)]
+    if held:
+        yield pack(*joined())

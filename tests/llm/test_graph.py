@@ -8,12 +8,12 @@ import pytest
 
 sys.path[:0] = [os.path.dirname(__file__)]
 import brute
-from freightflow.llm import graph
+from freightflow.llm import graph, lookup
 
 
 @pytest.mark.parametrize("hubs", [2, 1000])
 def test_components(spark, monkeypatch, hubs):
-    monkeypatch.setattr(graph, "HUBS", hubs)
+    monkeypatch.setattr(lookup, "HOT_KEYS", hubs)
     draw = random.Random(hubs)
     edges = [(0, i) for i in range(1, 300)] + [(900, i) for i in range(600, 899)] + [(i, i + 1) for i in range(1000, 1040)]
     edges += [(draw.randrange(2000, 2200), draw.randrange(2000, 2200)) for _ in range(110)] + edges[:50] + [(5, 5), (3000, 3000)]
