@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from freightflow.llm.graph import components
 from freightflow.llm.groups import Linked, links_within
+from freightflow.llm.lookup import look_up
 from freightflow.llm.sieve import may_join
 from freightflow.llm.storage import stored
 from freightflow.llm.textarrays import mix, range_hash, slices, windows, words
@@ -185,8 +186,8 @@ def near_copies(df: DataFrame, doc_id: str = "doc_id", text: str = "text", perce
         rows.mapInArrow(_signatures(*band_shape(percent)), f"id {kind}, n_shingles long, d1 long, d2 long, bands array<long>, sketch binary"), "signatures"
     )
     filled = signed.where("n_shingles > 0 and id is not null")
-    classes = filled.groupBy("d1", "d2").agg(F.min("id").alias("id"))
-    named = stored(filled.join(classes, ["d1", "d2", "id"]).dropDuplicates(["d1", "d2"]).drop("n_shingles"), "classes")
+    classes = filled.groupBy("d1", "d2").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("n"))
+    named = stored(filled.join(classes.drop("n"), ["d1", "d2", "id"]).dropDuplicates(["d1", "d2"]).drop("n_shingles"), "classes")
 
     banded = named.select(F.explode("bands").alias("key"), "id", F.lit(1).alias("size"))
     likely = links_within(banded, BUCKET_BLOCK, lambda met: met.join(named.select("id", "sketch"), "id"), ["sketch"], _similar_sketches(sketch_limit(percent)))
@@ -198,10 +199,12 @@ def near_copies(df: DataFrame, doc_id: str = "doc_id", text: str = "text", perce
     links = links_within(members, FAMILY_BLOCK, lambda met: met.join(may_join(rows, members, "id"), "id"), ["d1", "d2", "text"], _confirmed(percent))
     groups = components(links)
 
-    found = classes.join(groups, F.col("id") == F.col("node"), "left").select("d1", "d2", F.coalesce("component", "id").alias("component_id"))
+    found = stored(classes.join(groups, F.col("id") == F.col("node"), "left").select("d1", "d2", "n", F.coalesce("component", "id").alias("component_id")), "groups")
+    grouped = look_up(filled.select("id", "n_shingles", "d1", "d2"), found, ["d1", "d2"], "component_id", spread_by=["id"])
+    alone = signed.where("n_shingles = 0 or id is null").withColumn("component_id", F.col("id"))
+    columns = ["id", "n_shingles", "component_id"]
     return (
-        signed.join(found, ["d1", "d2"], "left")
-        .select(F.col("id").alias(doc_id), "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).alias("component_id"))
-        .withColumn("component_id", F.coalesce("component_id", doc_id))
-        .withColumn("kept", F.coalesce(F.col(doc_id) == F.col("component_id"), F.lit(True)))
+        grouped.select(columns).union(alone.select(columns))
+        .withColumn("kept", F.coalesce(F.col("id") == F.col("component_id"), F.lit(True)))
+        .withColumnRenamed("id", doc_id)
     )
