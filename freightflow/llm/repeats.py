@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from freightflow.llm.anchors import anchors, stretches
 from freightflow.llm.lookup import look_up
 from freightflow.llm.ranges import without_ranges
+from freightflow.llm.sieve import may_join
 from freightflow.llm.storage import stored
 from freightflow.llm.suffixes import suffix_array
 from freightflow.llm.textarrays import Texts, mix, range_hash, slices
@@ -29,8 +30,8 @@ from freightflow.llm.units import block_pairs, packs
 
 LENGTH = 400
 _SYMBOL = 32
-CONTEXT_BLOCK = 2000
-PACK = 4000  # contexts in one suffix array, if their groups are smaller
+CONTEXT_BLOCK = 1000
+PACK = 1000  # contexts in one suffix array, if their groups are smaller
 
 
 def _anchored(length: int):
@@ -144,11 +145,13 @@ def remove_repeats(df: DataFrame, doc_id: str = "doc_id", text: str = "text", le
 
     met = crowded.withColumn("unit", F.explode(block_pairs(F.col("contexts"), CONTEXT_BLOCK, "context")))
     once = rows.where(F.octet_length("text") >= length).withColumnsRenamed({"id": "id_", "h": "h_"})
-    cut = F.substring(F.encode("text", "UTF-8"), F.col("first").cast("int") + 1, (F.col("last") - F.col("first") + length).cast("int"))
+    cut = F.substring(F.col("text").cast("binary"), F.col("first").cast("int") + 1, (F.col("last") - F.col("first") + length).cast("int"))
     place, count = F.col("place") - F.col("first"), F.col("last") - F.col("first") + 1
+    # A context meets its own copy in the one unit that holds its block alone.
+    several = (F.col("n") > 1) & (F.col("unit.i") == F.col("unit.j"))
     texts = (
         met.join(once, F.col("id").eqNullSafe(F.col("id_")) & (F.col("h") == F.col("h_")))
-        .select("gram", "unit.i", "unit.j", "context", place.alias("place"), count.alias("count"), (F.col("n") > 1).alias("several"), cut.alias("text"))
+        .select("gram", "unit.i", "unit.j", "context", place.alias("place"), count.alias("count"), several.alias("several"), cut.alias("text"))
         .repartition("gram", "i", "j")
         .sortWithinPartitions("gram", "i", "j")
     )
@@ -157,7 +160,7 @@ def remove_repeats(df: DataFrame, doc_id: str = "doc_id", text: str = "text", le
     ranges = stored(ranges.join(crowded.select("gram", "context", "n"), ["gram", "context"]), "ranges")
 
     spans = (
-        look_up(found, ranges, ["gram", "context"], "ranges", spread_by=["id", "h", "first"])
+        look_up(may_join(found, ranges, "context"), ranges, ["gram", "context"], "ranges", spread_by=["id", "h", "first"])
         .select("id", "h", "first", F.explode("ranges").alias("range"))
         .groupBy("id", "h")
         .agg(F.collect_list(F.col("first") + F.col("range.low")).alias("firsts"), F.collect_list(F.col("first") + F.col("range.high") + length).alias("ends"))
