@@ -6,11 +6,11 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freightflow.operators import forecast as fc
+from freightflow.operators.boosting import BoostedTrees
 from freightflow.session import new_workspace
 from freightflow.sources import tables
 from freightflow.sources.io import overwrite_parquet
@@ -52,15 +52,15 @@ def train(spark: SparkSession, fact: DataFrame, parts: DataFrame, workspace: str
 
 
 def save_model(model: fc.DemandModel, model_dir: str) -> None:
-    """Store the pipeline and its feature layout side by side, replacing any
+    """Store the trees and their feature layout side by side, replacing any
     earlier model at the same place. The model's own layout table must lie elsewhere."""
-    model.pipeline.write().overwrite().save(f"{model_dir}/pipeline")
+    overwrite_parquet(model.trees.table(model.layout.sparkSession), f"{model_dir}/trees")
     overwrite_parquet(model.layout, f"{model_dir}/feature_layout")
 
 
 def load_model(spark: SparkSession, model_dir: str) -> fc.DemandModel:
-    pipeline = PipelineModel.load(f"{model_dir}/pipeline")
-    return fc.DemandModel(pipeline, spark.read.parquet(f"{model_dir}/feature_layout"))
+    trees = BoostedTrees.from_table(spark.read.parquet(f"{model_dir}/trees"), list(fc.NUMERIC_FEATURES), "part_index")
+    return fc.DemandModel(trees, spark.read.parquet(f"{model_dir}/feature_layout"))
 
 
 def holdout_report(trained: TrainedForecast) -> DataFrame:
