@@ -1,101 +1,93 @@
 """Shipments whose record and scans disagree about the delivery, while both arrive.
 
-Both streams meet in one keyed state per shipment id: the valid versions of its record
-per load day and its best-ranked scan. So either side may come first, however far
-apart, and a micro-batch touches only the shipments in it. A shipment's row in the
-table of conflicts changes when its state does.
+Per shipment and load day the rows are counted and one record is kept; per shipment, the
+best-ranked scan. These can be merged in any order, so either side may come first, however
+far apart. Each micro-batch adds its own, and looks again at the shipments in it only.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from freightflow.operators.validate import annotate_reasons, coerce_shipment_types, shipment_rules
-from freightflow.sources.io import overwrite_parquet
+from freightflow.sources.io import overwrite_parquet, read_or_none
 from freightflow.sources.runs import with_load_date
 from freightflow.streaming.common import landed_stream, run_available
 from freightflow.streaming.silence import DELIVERED, ranked_scans
 
-_FIELDS = ["shipment_id", "carrier_name", "record_status", "scan_status", "actual_delivery_date", "scan_ts", "conflict"]
-_ROW = ", ".join(f"{f} string" for f in _FIELDS)
+_FIELDS = ["carrier_name", "record_status", "scan_status", "actual_delivery_date", "scan_ts", "conflict"]
 
 
-def conflict(record: dict, scan: dict) -> str | None:
+def conflict(record: Column, scan: Column) -> Column:
     """How a shipment's record and last scan disagree about the delivery, if they do."""
-    recorded, scanned = record.get("status") == DELIVERED, scan.get("event_status") == DELIVERED
-    if recorded != scanned:
-        return "not scanned" if recorded else "not recorded"
-    if recorded and record.get("actual_delivery_date") != (scan.get("event_ts") or "")[:10] and (record.get("actual_delivery_date") or scan.get("event_ts")):
-        return "dates differ"
-    return None
+    recorded, scanned = record["status"].eqNullSafe(DELIVERED), scan["event_status"].eqNullSafe(DELIVERED)
+    same_day = record["actual_delivery_date"].eqNullSafe(F.to_date(scan["event_ts"]))
+    return F.when(recorded & ~scanned, "not scanned").when(scanned & ~recorded, "not recorded").when(recorded & ~same_day, "dates differ")
 
 
 def record_side(landed: DataFrame) -> DataFrame:
-    """Landed rows as (shipment_id, load_date, body); the body is null if the row breaks
-    a rule. Whether its id repeats within the day is for the keyed state to see."""
+    """Landed rows as (shipment_id, load_date, record, scan); the record is null if the row
+    breaks a rule. Whether its id repeats within the day shows when the rows are merged."""
     checked = annotate_reasons(coerce_shipment_types(with_load_date(landed)), shipment_rules(F.lit(False)))
-    body = F.to_json(F.struct("carrier_name", "status", F.col("typed_actual_delivery_date").cast("string").alias("actual_delivery_date")))
-    named = checked.where(F.trim("shipment_id") != "")
-    return named.select("shipment_id", F.col("load_date").cast("string").alias("load_date"), F.when(F.col("reason") == "", body).alias("body"))
+    record = F.struct("carrier_name", "status", F.col("typed_actual_delivery_date").alias("actual_delivery_date"))
+    return checked.where(F.trim("shipment_id") != "").select("shipment_id", "load_date", F.when(F.col("reason") == "", record).alias("record"))
 
 
 def scan_side(scans: DataFrame) -> DataFrame:
-    """Scans in the same columns, without a load day."""
-    body = F.to_json(F.struct("rank", "event_status", F.col("event_ts").cast("string").alias("event_ts")))
-    return ranked_scans(scans).select("shipment_id", F.lit(None).cast("string").alias("load_date"), body.alias("body"))
-
-
-def _meet(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    # Per load day: how many rows have the id, and the row if it is the only one and valid.
-    days, scan, told = json.loads(state.get[0]) if state.exists else ({}, None, None)
-    for frame in frames:
-        for day, body in zip(frame["load_date"], frame["body"]):
-            if day is not None:
-                rows = days.get(day, [0])[0] + 1
-                days[day] = [rows, body if rows == 1 else None]
-            else:
-                new = json.loads(body)
-                new["rank"] = [*json.loads(new["rank"]), new["event_status"]]
-                scan = new if scan is None else min(scan, new, key=lambda s: s["rank"])
-    valid = [day for day, (_, body) in days.items() if body]
-    row = None
-    if valid and scan:
-        record = json.loads(days[max(valid)][1])
-        if found := conflict(record, scan):
-            row = [record.get("carrier_name"), record.get("status"), scan["event_status"], record.get("actual_delivery_date"), scan.get("event_ts"), found]
-    state.update((json.dumps([days, scan, row]),))
-    if row != told:
-        yield pd.DataFrame([[key[0], *(row or [None] * 6)]], columns=_FIELDS)
+    """Scans as (shipment_id, scan)."""
+    return ranked_scans(scans).select("shipment_id", "scan")
+
+
+def _merged(arrived: DataFrame) -> DataFrame:
+    """One row per shipment and load day, and one without a day for the shipment's scans."""
+    return arrived.groupBy("shipment_id", "load_date").agg(F.sum("rows").alias("rows"), F.max("record").alias("record"), F.min("scan").alias("scan"))
+
+
+def conflicts(arrived: DataFrame) -> DataFrame:
+    """One row per shipment; all columns but its id are null where nothing disagrees. The
+    record of the latest day counts on which the id has a single row and that is valid."""
+    version = F.when((F.col("rows") == 1) & F.col("record").isNotNull(), F.struct("load_date", "record"))
+    met = _merged(arrived).groupBy("shipment_id").agg(F.max(version)["record"].alias("record"), F.min("scan").alias("scan"))
+    record, scan = F.col("record"), F.col("scan")
+    found = F.when(record.isNotNull() & scan.isNotNull(), conflict(record, scan))
+    values = [record["carrier_name"], record["status"], scan["event_status"], record["actual_delivery_date"], scan["event_ts"], F.col("found")]
+    return met.withColumn("found", found).select("shipment_id", *[F.when(F.col("found").isNotNull(), v).alias(f) for v, f in zip(values, _FIELDS)])
 
 
 class DeliveryConflicts:
-    """The open conflicts kept under ``work``. Each micro-batch writes the shipments whose
-    conflict began, changed or was settled to a folder of its own, which a replay
-    replaces; the newest row of a shipment holds."""
+    """The open conflicts kept under ``work``. Each micro-batch writes what arrived and the
+    shipments whose conflict began, changed or was settled to folders of its own, which a
+    replay replaces; the newest row of a shipment holds."""
 
     def __init__(self, spark: SparkSession, work: str):
         self.spark, self.work = spark, work.rstrip("/")
 
     def handle_batch(self, batch: DataFrame, batch_id: int) -> None:
-        overwrite_parquet(batch, f"{self.work}/conflicts/batch={batch_id}")
+        new = f"{self.work}/arrived/batch={batch_id}"
+        overwrite_parquet(_merged(batch.withColumn("rows", F.lit(1))), new)
+        arrived, told = self.spark.read.parquet(f"{self.work}/arrived"), read_or_none(self.spark, f"{self.work}/conflicts")
+        if told is None:
+            changed = conflicts(arrived).where("conflict is not null")
+        else:
+            touched = self.spark.read.parquet(new).select("shipment_id")
+            now = conflicts(arrived.join(touched, "shipment_id", "left_semi"))
+            before = self._newest(told.where(F.col("batch") < batch_id)).select("shipment_id", F.struct(*_FIELDS).alias("before"))
+            was = F.struct(*[F.col("before")[f].alias(f) for f in _FIELDS])
+            changed = now.join(before, "shipment_id", "left").where(~F.struct(*_FIELDS).eqNullSafe(was)).drop("before")
+        overwrite_parquet(changed, f"{self.work}/conflicts/batch={batch_id}")
+
+    @staticmethod
+    def _newest(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("shipment_id").agg(F.max_by(F.struct(*_FIELDS), "batch").alias("row")).select("shipment_id", "row.*")
 
     def table(self) -> DataFrame:
-        rows = self.spark.read.schema(f"{_ROW}, batch bigint").parquet(f"{self.work}/conflicts")
-        newest = rows.groupBy("shipment_id").agg(F.max_by(F.struct(*_FIELDS[1:]), "batch").alias("row")).select("shipment_id", "row.*")
-        typed = {"actual_delivery_date": F.col("actual_delivery_date").cast("date"), "scan_ts": F.col("scan_ts").cast("timestamp_ntz")}
-        return newest.where("conflict is not null").withColumns(typed)
+        return self._newest(self.spark.read.parquet(f"{self.work}/conflicts")).where("conflict is not null")
 
     def run(self, landed: DataFrame, scans: DataFrame) -> DataFrame:
         """Follow all records and scans that have arrived; called again, it goes on."""
-        both = record_side(landed).union(scan_side(scans))
-        told = both.groupBy("shipment_id").applyInPandasWithState(_meet, _ROW, "state string", "update", GroupStateTimeout.NoTimeout)
-        run_available(told, self.handle_batch, f"{self.work}/_checkpoint", "delivery_conflicts", "update")
+        both = record_side(landed).unionByName(scan_side(scans), allowMissingColumns=True)
+        run_available(both, self.handle_batch, f"{self.work}/_checkpoint", "delivery_conflicts")
         return self.table()
 
 

@@ -1,29 +1,24 @@
 """Alerts for shipments that have gone silent, from the stream of tracking scans.
 
-Each shipment's state holds the time of its last scan and its best-ranked scan so far,
-with a timer at the end of the allowed silence. The stream's own clock, the latest
-arrival seen, sets the timers off, so an alert is raised while the silence lasts. The
-next scan of the shipment then adds the time at which it was heard of again.
+Time is cut into spans as long as the allowed silence, so there is never a silence between
+two scans of one span. Per shipment and span only the first and last arrival and the
+best-ranked scan are kept. They can be merged in any order, so the alerts don't depend on
+how the stream is cut into micro-batches. The latest arrival seen is the stream's clock: an
+alert is raised while the silence lasts, and the shipment's next scan adds its end.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from freightflow.sources.io import overwrite_parquet
+from freightflow.sources.io import overwrite_parquet, read_or_none
 from freightflow.streaming.common import landed_stream, run_available
 from freightflow.streaming.scans import typed_scans
 
 DELIVERED = "delivered"
 DEFAULT_LIMIT_HOURS = 120
 _EPOCH = "1970-01-01 00:00:00"
-_ALERT = "shipment_id string, silent_since bigint, last_status string, resumed_at bigint"
 
 
 def _micros(ts: str) -> Column:
@@ -35,69 +30,66 @@ def _wall(micros: str) -> Column:
 
 
 def ranked_scans(scans: DataFrame) -> DataFrame:
-    """Scans with their arrival and a rank key as JSON, smaller for the better scan:
-    greatest sequence, latest event time (none comes last), earliest arrival, smallest
-    status."""
-    typed = typed_scans(scans)
-    key = F.array(
-        -F.coalesce("event_sequence", F.lit(1 << 31)).cast("bigint"), F.col("event_ts").isNull().cast("bigint"), -F.coalesce(_micros("event_ts"), F.lit(0)), _micros("received_at")
+    """(shipment_id, received, scan): the arrival in microseconds and the scan as a struct,
+    smaller for the better one: greatest sequence, latest event time (none comes last),
+    earliest arrival, smallest status."""
+    scan = F.struct(
+        (-F.coalesce("event_sequence", F.lit(1 << 31))).cast("bigint").alias("sequence"),
+        F.col("event_ts").isNull().alias("untimed"),
+        (-F.coalesce(_micros("event_ts"), F.lit(0))).alias("age"),
+        _micros("received_at").alias("received"),
+        "event_status",
+        "event_ts",
+    )
+    return typed_scans(scans).select("shipment_id", _micros("received_at").alias("received"), scan.alias("scan"))
+
+
+def _merged(spans: DataFrame) -> DataFrame:
+    return spans.groupBy("shipment_id", "span").agg(F.min("first").alias("first"), F.max("last").alias("last"), F.min("scan").alias("scan"))
+
+
+def heard(scans: DataFrame, limit: int) -> DataFrame:
+    """Per shipment and span of ``limit`` microseconds: the first and last arrival and the
+    best-ranked scan."""
+    span = F.floor(F.col("received") / F.lit(max(limit, 1)))
+    return _merged(ranked_scans(scans).select("shipment_id", span.alias("span"), F.col("received").alias("first"), F.col("received").alias("last"), "scan"))
+
+
+def silences(spans: DataFrame, limit: int) -> DataFrame:
+    """(shipment_id, silent_since, last_status, resumed_at) for every silence longer than
+    ``limit``, unless the best-ranked scan received by then says delivered."""
+    clock = spans.agg(F.max("last")).scalar()
+    along = Window.partitionBy("shipment_id").orderBy("span")
+    best = F.min("scan").over(along.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    known = _merged(spans).select(
+        "shipment_id", F.col("last").alias("silent_since"), best["event_status"].alias("last_status"), F.lead("first").over(along).alias("resumed_at")
     )
-    return typed.select("shipment_id", _micros("received_at").alias("received"), F.to_json(key).alias("rank"), "event_status", "event_ts")
-
-
-def silent_shipments(scans: DataFrame, limit_hours: int = DEFAULT_LIMIT_HOURS) -> DataFrame:
-    """A stream of alerts: times in microseconds, ``resumed_at`` null while the silence
-    lasts. An alert raised before its end is repeated with the end.
-
-    A silence longer than ``limit_hours`` counts unless the best-ranked scan received
-    by then says delivered. Scans must come in the order of their arrival stamps, in
-    any order within a micro-batch; those older than the stream's clock are left out.
-    """
-    limit = limit_hours * 3_600_000_000
-
-    def watch(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        last, best = json.loads(state.get[0]) if state.exists else (None, None)
-        alerts = []
-        if state.hasTimedOut:
-            if best[-1] != DELIVERED:
-                alerts.append((key[0], last, best[-1], None))
-        else:
-            rows = sorted((r, [*json.loads(k), s]) for f in frames for r, k, s in zip(f["received"].tolist(), f["rank"], f["event_status"]))
-            for received, scan in rows:
-                if last is not None and received - last > limit and best[-1] != DELIVERED:
-                    alerts.append((key[0], last, best[-1], received))
-                last, best = received, scan if best is None else min(best, scan)
-        state.update((json.dumps([last, best]),))
-        if not state.hasTimedOut:
-            # The clock runs a millisecond behind the latest arrival, and so do the timers.
-            state.setTimeoutTimestamp(max((last + limit) // 1000 - 1, state.getCurrentWatermarkMs() + 1))
-        if alerts:
-            yield pd.DataFrame(alerts, columns=["shipment_id", "silent_since", "last_status", "resumed_at"]).astype({"silent_since": "int64", "resumed_at": "Int64"})
-
-    # A delay of zero would leave out scans that arrived together with the latest one before.
-    clocked = ranked_scans(scans).withColumn("clock", F.timestamp_micros("received")).withWatermark("clock", "1 millisecond")
-    return clocked.groupBy("shipment_id").applyInPandasWithState(watch, _ALERT, "state string", "update", GroupStateTimeout.EventTimeTimeout)
+    silent = F.coalesce("resumed_at", clock) - F.col("silent_since") > limit
+    return known.where(silent & ~F.col("last_status").eqNullSafe(DELIVERED)).select("shipment_id", _wall("silent_since"), "last_status", _wall("resumed_at"))
 
 
 class SilenceAlerts:
-    """The alerts kept under ``work``. Each micro-batch writes its alerts to a folder of
-    its own, which a replay replaces."""
+    """The alerts kept under ``work``. Each micro-batch writes what it heard and the alerts
+    that it raises or ends to folders of its own, which a replay replaces."""
 
     def __init__(self, spark: SparkSession, work: str, limit_hours: int = DEFAULT_LIMIT_HOURS):
-        self.spark, self.work, self.limit_hours = spark, work.rstrip("/"), limit_hours
+        self.spark, self.work, self.limit = spark, work.rstrip("/"), limit_hours * 3_600_000_000
 
     def handle_batch(self, batch: DataFrame, batch_id: int) -> None:
-        overwrite_parquet(batch, f"{self.work}/alerts/batch={batch_id}")
+        overwrite_parquet(heard(batch, self.limit), f"{self.work}/heard/batch={batch_id}")
+        alerts, told = self.table(), read_or_none(self.spark, f"{self.work}/alerts")
+        if told is not None:
+            told = told.where(F.col("batch") < batch_id).select(F.struct(*alerts.columns).alias("told"))
+            alerts = alerts.join(told, F.struct(*alerts.columns).eqNullSafe(F.col("told")), "left_anti")
+        overwrite_parquet(alerts, f"{self.work}/alerts/batch={batch_id}")
 
     def table(self) -> DataFrame:
         """One row per alert, with the time of the next scan once there is one."""
-        alerts = self.spark.read.schema(_ALERT).parquet(f"{self.work}/alerts")
-        ended = alerts.groupBy("shipment_id", "silent_since").agg(F.max("last_status").alias("last_status"), F.max("resumed_at").alias("resumed_at"))
-        return ended.select("shipment_id", _wall("silent_since"), "last_status", _wall("resumed_at"))
+        return silences(self.spark.read.parquet(f"{self.work}/heard"), self.limit)
 
     def run(self, scans: DataFrame) -> DataFrame:
         """Follow all scans that have arrived; called again, it goes on after them."""
-        run_available(silent_shipments(scans, self.limit_hours), self.handle_batch, f"{self.work}/_checkpoint", "silent_shipments", "update")
+        run_available(scans, self.handle_batch, f"{self.work}/_checkpoint", "silent_shipments")
         return self.table()
 
 

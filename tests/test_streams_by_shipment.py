@@ -12,7 +12,7 @@ from conftest import good_row, make_shipments
 from freightflow.plans.queries_sql import STREAMING_DELIVERY_CONFLICTS_SQL, STREAMING_SILENT_SHIPMENTS_SQL
 from freightflow.sources.tables import read_table
 from freightflow.streaming.common import landed_stream
-from freightflow.streaming.conflicts import DeliveryConflicts, streaming_delivery_conflicts
+from freightflow.streaming.conflicts import DeliveryConflicts, record_side, scan_side, streaming_delivery_conflicts
 from freightflow.streaming.silence import SilenceAlerts, streaming_silent_shipments
 
 SCAN = "shipment_id string, event_status string, event_ts string, event_sequence int, received_at timestamp_ntz"
@@ -61,6 +61,14 @@ def test_alert_while_the_silence_lasts(spark, tmp_path):
     assert found == [[], [("a", 1, "picked", None)], [("a", 1, "picked", 8)], [("a", 1, "picked", 8), ("a", 9, "shipped", None), ("c", 6, "packed", 20)]]
 
 
+def test_late_scan_counts_in_its_place(spark, tmp_path):
+    root, alerts = str(tmp_path / "landed"), SilenceAlerts(spark, str(tmp_path / "work"))
+    for piece in ([scan("a", "picked", 1, 1), scan("a", "shipped", 3, 9)], [scan("a", "packed", 2, 5)]):
+        land(spark.createDataFrame(piece, SCAN), root, "shipment_events")
+        got = alerts.run(landed_stream(spark, root, "shipment_events", 1)).collect()
+        assert len(got) == (len(piece) == 2)
+
+
 @pytest.mark.parametrize("records_first", [True, False])
 def test_conflicts_are_the_same_in_any_order(spark, data_dir, tmp_path, records_first):
     source = f"{data_dir}/sf0.001"
@@ -92,3 +100,16 @@ def test_settled_conflict_is_gone(spark, tmp_path):
     # A second row of the day takes the correction back.
     land(make_shipments(spark, [record(5)]), root, "shipments_raw")
     assert run() == [("S1", "not recorded"), ("S2", "dates differ")]
+
+
+def test_replayed_batch_changes_nothing_and_only_changes_are_written(spark, tmp_path):
+    conflicts = DeliveryConflicts(spark, str(tmp_path))
+    records = record_side(make_shipments(spark, [good_row(), good_row(shipment_id="S2")]))
+    scans = scan_side(spark.createDataFrame([scan("S1", "shipped", 4, 3), scan("S2", "shipped", 4, 3)], SCAN))
+    later = scan_side(spark.createDataFrame([scan("S1", "packed", 3, 4), scan("S2", "delivered", 5, 3)], SCAN))
+    batches = [records.unionByName(scans, allowMissingColumns=True), records.limit(0).unionByName(later, allowMissingColumns=True)]
+    for batch_id in (0, 0, 1, 1):
+        conflicts.handle_batch(batches[batch_id], batch_id)
+    written = spark.read.parquet(f"{tmp_path}/conflicts").select("batch", "shipment_id", "conflict").collect()
+    assert sorted(map(tuple, written), key=str) == [(0, "S1", "not scanned"), (0, "S2", "not scanned"), (1, "S2", None)]
+    assert [r.shipment_id for r in conflicts.table().collect()] == ["S1"]
