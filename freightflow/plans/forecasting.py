@@ -4,6 +4,7 @@ the 7-day roll-forward, all distributed."""
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -112,8 +113,10 @@ def landed_state(spark: SparkSession, root: str) -> int | None:
     return seen
 
 
-def trained_for(spark: SparkSession, root: str, fact: DataFrame, parts: DataFrame) -> TrainedForecast:
+def trained_for(spark: SparkSession, root: str, inputs: Callable[[], tuple[DataFrame, DataFrame]]) -> TrainedForecast:
+    """The model of the tables at ``root``. ``inputs`` gives the shipment fact and the parts;
+    it's called only if a model has to be trained."""
     key, state = (spark.sparkContext.applicationId, root), landed_state(spark, root)
     if _TRAINED.get(key, (None,))[0] != state:
-        _TRAINED[key] = state, train(spark, fact, parts, new_workspace(spark, "demand-model"))
+        _TRAINED[key] = state, train(spark, *inputs(), new_workspace(spark, "demand-model"))
     return _TRAINED[key][1]
