@@ -1,8 +1,9 @@
 """Shipments whose record and scans disagree about the delivery, while both arrive.
 
-Per shipment and load day the rows are counted and one record is kept; per shipment, the
-best-ranked scan. These can be merged in any order, so either side may come first, however
-far apart. Each micro-batch adds its own, and looks again at the shipments in it only.
+What arrives is stored as it is and merged when it is read: per shipment and load day the
+rows are counted and one record is taken; per shipment, the best-ranked scan. So either side
+may come first, however far apart. Each micro-batch adds its own, and looks again at the
+shipments in it only.
 """
 
 from __future__ import annotations
@@ -39,18 +40,19 @@ def scan_side(scans: DataFrame) -> DataFrame:
     return ranked_scans(scans).select("shipment_id", "scan")
 
 
-def _merged(arrived: DataFrame) -> DataFrame:
-    """One row per shipment and load day, and one without a day for the shipment's scans."""
-    return arrived.groupBy("shipment_id", "load_date").agg(F.sum("rows").alias("rows"), F.max("record").alias("record"), F.min("scan").alias("scan"))
-
-
 def conflicts(arrived: DataFrame) -> DataFrame:
-    """One row per shipment; all columns but its id are null where nothing disagrees. The
-    record of the latest day counts on which the id has a single row and that is valid."""
+    """One row per shipment that has both a scan and a landed row; all columns but its id are
+    null where nothing disagrees. The record of the latest day counts on which the id has a
+    single row and that is valid."""
+    # Most shipments may have no scan. They drop out in the join, before anything is merged.
+    scans = arrived.where("scan is not null").groupBy("shipment_id").agg(F.min("scan").alias("scan"))
+    landed = arrived.where("load_date is not null").select("shipment_id", "load_date", "rows", "record")
+    days = landed.join(scans, "shipment_id").groupBy("shipment_id", "load_date").agg(
+        F.sum("rows").alias("rows"), F.max("record").alias("record"), F.first("scan").alias("scan"))
     version = F.when((F.col("rows") == 1) & F.col("record").isNotNull(), F.struct("load_date", "record"))
-    met = _merged(arrived).groupBy("shipment_id").agg(F.max(version)["record"].alias("record"), F.min("scan").alias("scan"))
+    met = days.groupBy("shipment_id").agg(F.max(version)["record"].alias("record"), F.first("scan").alias("scan"))
     record, scan = F.col("record"), F.col("scan")
-    found = F.when(record.isNotNull() & scan.isNotNull(), conflict(record, scan))
+    found = F.when(record.isNotNull(), conflict(record, scan))
     values = [record["carrier_name"], record["status"], scan["event_status"], record["actual_delivery_date"], scan["event_ts"], F.col("found")]
     return met.withColumn("found", found).select("shipment_id", *[F.when(F.col("found").isNotNull(), v).alias(f) for v, f in zip(values, _FIELDS)])
 
@@ -65,7 +67,7 @@ class DeliveryConflicts:
 
     def handle_batch(self, batch: DataFrame, batch_id: int) -> None:
         new = f"{self.work}/arrived/batch={batch_id}"
-        overwrite_parquet(_merged(batch.withColumn("rows", F.lit(1))), new)
+        overwrite_parquet(batch.withColumn("rows", F.lit(1).cast("bigint")), new)
         arrived, told = self.spark.read.parquet(f"{self.work}/arrived"), read_or_none(self.spark, f"{self.work}/conflicts")
         if told is None:
             changed = conflicts(arrived).where("conflict is not null")

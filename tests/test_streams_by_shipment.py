@@ -12,7 +12,7 @@ from conftest import good_row, make_shipments
 from freightflow.plans.queries_sql import STREAMING_DELIVERY_CONFLICTS_SQL, STREAMING_SILENT_SHIPMENTS_SQL
 from freightflow.sources.tables import read_table
 from freightflow.streaming.common import landed_stream
-from freightflow.streaming.conflicts import DeliveryConflicts, record_side, scan_side, streaming_delivery_conflicts
+from freightflow.streaming.conflicts import DeliveryConflicts, conflicts, record_side, scan_side, streaming_delivery_conflicts
 from freightflow.streaming.silence import SilenceAlerts, streaming_silent_shipments
 
 SCAN = "shipment_id string, event_status string, event_ts string, event_sequence int, received_at timestamp_ntz"
@@ -113,3 +113,10 @@ def test_replayed_batch_changes_nothing_and_only_changes_are_written(spark, tmp_
     written = spark.read.parquet(f"{tmp_path}/conflicts").select("batch", "shipment_id", "conflict").collect()
     assert sorted(map(tuple, written), key=str) == [(0, "S1", "not scanned"), (0, "S2", "not scanned"), (1, "S2", None)]
     assert [r.shipment_id for r in conflicts.table().collect()] == ["S1"]
+
+
+def test_only_shipments_with_a_record_and_a_scan_are_merged(spark):
+    records = record_side(make_shipments(spark, [good_row(), good_row(shipment_id="S2"), good_row(shipment_id="S2")]))
+    scans = scan_side(spark.createDataFrame([scan("S2", "shipped", 4, 3), scan("S3", "shipped", 4, 3)], SCAN))
+    arrived = records.unionByName(scans, allowMissingColumns=True).withColumn("rows", F.lit(1))
+    assert [(r.shipment_id, r.conflict) for r in conflicts(arrived).collect()] == [("S2", None)]
