@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from freightflow.operators import forecast as fc
+from freightflow.operators import boosting
 from freightflow.operators.boosting import BoostedTrees, fit_trees
 
 
@@ -56,3 +57,11 @@ def test_model_learns_from_a_catalog_of_many_parts(spark):
     model = fc.train_demand_model(rows, layout, dict(fc.GBT_SETTINGS, maxIter=20))
     error = model.predict(rows).agg(F.avg(F.abs(F.col("prediction") - F.col("total_quantity")))).first()[0]
     assert error < 5
+
+
+def test_small_blocks_share_a_task(spark):
+    # Every level of every tree starts all tasks, so their number sets the time.
+    rows = spark.range(220_000).select((F.col("id") % 9).cast("double").alias("x"), F.pmod(F.xxhash64("id"), F.lit(20)).cast("double").alias("y"))
+    blocks = boosting._blocks(rows, ["x"], "y", None, [np.arange(8.0)], 0.0, 220_000)
+    assert blocks.getNumPartitions() == 1
+    assert sum(len(b.left) for b in blocks.collect()) == 220_000
