@@ -43,8 +43,9 @@ def train(spark: SparkSession, fact: DataFrame, parts: DataFrame, workspace: str
     demand = spark.read.parquet(f"{workspace}/daily_demand")
     overwrite_parquet(fc.feature_layout(fc.part_positions(demand)), f"{workspace}/feature_layout")
     layout = spark.read.parquet(f"{workspace}/feature_layout")
-    split = fc.time_split(fc.lag_features(fc.calendar_features(demand)))
-    overwrite_parquet(split, f"{workspace}/split")
+    # The cutoff and the rows both come from the features, so these are stored first.
+    overwrite_parquet(fc.lag_features(fc.calendar_features(demand)), f"{workspace}/features")
+    overwrite_parquet(fc.time_split(spark.read.parquet(f"{workspace}/features")), f"{workspace}/split")
     split = spark.read.parquet(f"{workspace}/split")
     model = fc.train_demand_model(split, layout, settings)
     model_dir = f"{workspace}/demand_model"

@@ -4,9 +4,11 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from conftest import good_row, make_shipments
 from freightflow.operators import forecast as fc
 from freightflow.plans import queries
 from freightflow.plans.forecasting import load_model, save_model
+from freightflow.plans.models import demand_models
 
 DEMAND = "order_date date, part_name string, total_quantity bigint"
 
@@ -105,3 +107,19 @@ def test_part_mean_model_beats_the_previous_value_and_takes_new_parts(spark, dat
     predict = fc.train_part_mean_model(split, dict(fc.GBT_SETTINGS, maxIter=2))
     unseen = split.limit(3).withColumn("part_name", F.lit("made up for the test"))
     assert all(r.prediction >= 0 for r in predict(unseen).collect())
+
+
+def test_demand_is_stored_per_day_and_part_not_per_shipment(spark, tmp_path):
+    days = [f"2024-01-0{1 + i % 4}" for i in range(40)]
+    names = [None if i == 39 else f"Part {i % 2}" for i in range(40)]
+    rows = [good_row(shipment_id=f"S{i}", order_date=d, part_name=p, quantity=str(i + 1)) for i, (d, p) in enumerate(zip(days, names))]
+    make_shipments(spark, [*rows, good_row(shipment_id="S0"), good_row(shipment_id="bad", quantity="-1")]).write.parquet(f"{tmp_path}/shipments_raw.parquet")
+    stock = "snapshot_date string, part_name string, warehouse_id string, warehouse_inventory int, inventory_cost_per_unit double"
+    spark.createDataFrame([("2024-01-01", "Part 2", "DC-0001", 1, 2.5)], stock).write.parquet(f"{tmp_path}/inventory_snapshots.parquet")
+    fact, parts = demand_models(spark, str(tmp_path))
+    assert fact.count() == 5  # four days with one part each, and one without a name
+    assert {r.part_name for r in parts.collect()} == {"Part 0", "Part 1", "Part 2", None}
+    expected = {}
+    for i in range(1, 39):  # both rows of the repeated id are rejected
+        expected[days[i], names[i]] = expected.get((days[i], names[i]), 0) + i + 1
+    assert {(str(r.order_date), r.part_name): r.total_quantity for r in fc.daily_demand(fact, parts).collect()} == expected
