@@ -78,8 +78,8 @@ def run_daily_batch(spark: SparkSession, root: str, work: str, feed: str = monit
     events = marts.build_status_history(staged, f"{work}/shipment_status_history")
     steps.append(("status_history", "passed", events, "milestones written"))
 
-    # 3. full-refresh load of the typed raw tables
-    loaded = marts.load_raw_tables(spark, root, f"{work}/raw").collect()
+    # 3. full-refresh load of the typed raw tables, the shipments as staged above
+    loaded = marts.load_raw_tables(spark, root, f"{work}/raw", staged).collect()
     steps.append(("load_raw_tables", "passed", sum(r.row_count for r in loaded), "3 tables"))
 
     # 4. star schema and its declared checks

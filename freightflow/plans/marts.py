@@ -50,13 +50,18 @@ def build_status_history(valid: DataFrame, target: str) -> int:
     return written
 
 
-def load_raw_tables(spark: SparkSession, root: str, target_root: str) -> DataFrame:
+def load_raw_tables(spark: SparkSession, root: str, target_root: str, valid: DataFrame | None = None) -> DataFrame:
     """Full-refresh load of the three typed raw tables under ``target_root``:
     shipments (valid typed rows), shipment_status_history (tracking scans) and
     inventory_snapshots. Columns match by name ignoring case and are cast to
-    the target types. Returns (table_name, row_count) as now stored."""
+    the target types. Returns (table_name, row_count) as now stored.
+
+    ``valid`` are the valid rows of the landed shipments where they are stored
+    already; without them the landed shipments are validated here."""
+    if valid is None:
+        valid = valid_from_landed(tables.landed_shipments(spark, root))
     sources = {
-        "shipments": (valid_from_landed(tables.landed_shipments(spark, root)), SHIPMENT_SCHEMA),
+        "shipments": (valid, SHIPMENT_SCHEMA),
         "shipment_status_history": (tables.tracking_scans(spark, root), EVENT_SCHEMA),
         "inventory_snapshots": (tables.stock_snapshots(spark, root), SNAPSHOT_SCHEMA),
     }

@@ -6,6 +6,7 @@ import os
 import pytest
 
 from conftest import good_row, make_shipments
+from freightflow.plans import ingest, marts
 from freightflow.plans.batch import STEPS, run_daily_batch
 
 
@@ -70,3 +71,21 @@ def test_chain_runs_every_step_on_clean_tables(spark, tmp_path):
     assert forecast.count() == 3 * 7
     assert spark.read.parquet(f"{work}/report_log").count() == 3
     assert spark.read.parquet(f"{work}/quality_history").count() == 1
+
+
+def test_chain_validates_the_landed_shipments_once(spark, tmp_path, monkeypatch):
+    root, work, validated = str(tmp_path / "landed"), str(tmp_path / "run"), []
+    _clean_tables(spark, root)
+
+    def counted(module, name):
+        real = getattr(module, name)
+        monkeypatch.setattr(module, name, lambda *args: validated.append(name) or real(*args))
+
+    counted(ingest, "annotate_shipments")
+    counted(marts, "valid_from_landed")
+    # A null carrier ends the chain at the checks, after the load; the row is made up.
+    extra = good_row(shipment_id="S9999", carrier_name=None)
+    make_shipments(spark, [extra]).write.mode("append").parquet(f"{root}/shipments_raw.parquet")
+    assert statuses(run_daily_batch(spark, root, work))[:4] == ["passed"] * 3 + ["failed"]
+    assert validated == ["annotate_shipments"]
+    assert spark.read.parquet(f"{work}/raw/shipments").count() == 121
