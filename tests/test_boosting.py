@@ -65,3 +65,20 @@ def test_small_blocks_share_a_task(spark):
     blocks = boosting._blocks(rows, ["x"], "y", None, [np.arange(8.0)], 0.0, 220_000)
     assert blocks.getNumPartitions() == 1
     assert sum(len(b.left) for b in blocks.collect()) == 220_000
+
+
+def test_models_side_by_side_equal_separate_ones_in_as_many_jobs(spark):
+    rows = spark.range(400).select(
+        (F.col("id") % 11).cast("double").alias("x"), F.pmod(F.xxhash64("id"), F.lit(5)).cast("double").alias("z"), (F.col("id") % 70).cast("int").alias("part"))
+    rows = rows.withColumn("y", F.col("x") * F.col("z") + 9 * (F.col("part") == 33).cast("int")).cache()
+    samples = [rows.where(F.col("x") <= most) for most in (4, 7, 10)]
+    settings = dict(maxIter=12, maxDepth=2, stepSize=0.4)
+    context, jobs = spark.sparkContext, {}
+    for count in (1, 3):
+        context.setJobGroup(f"{count} models", "")
+        models = boosting.fit_side_by_side(samples[:count], ["x", "z"], "y", "part", **settings)
+        jobs[count] = len(context.statusTracker().getJobIdsForGroup(f"{count} models"))
+    context.setJobGroup("others", "")
+    for model, sample in zip(models, samples):
+        assert model.table(spark).collect() == fit_trees(sample, ["x", "z"], "y", "part", **settings).table(spark).collect()
+    assert jobs[1] >= 24 and jobs[3] - jobs[1] < 24  # twelve trees of two levels more would be 24 jobs a model
