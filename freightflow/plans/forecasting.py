@@ -106,10 +106,9 @@ def landed_state(spark: SparkSession, root: str) -> int | None:
     """A hash of the names, sizes and times of the files that demand comes from."""
     seen = None
     for name in (tables.SHIPMENTS, tables.SNAPSHOTS):
-        files = spark.read.parquet(tables.table_path(root, name)).select(
-            "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time"
-        )
-        found = files.distinct().agg(F.sum(F.xxhash64("*").cast("decimal(38,0)"))).first()[0]
+        # Without their content, so that no file is opened.
+        files = spark.read.format("binaryFile").load(tables.table_path(root, name)).select("path", "length", "modificationTime")
+        found = files.agg(F.sum(F.xxhash64("*").cast("decimal(38,0)"))).first()[0]
         seen = hash((seen, found))
     return seen
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from conftest import good_row, make_shipments
 from freightflow.operators import forecast as fc
 from freightflow.plans import queries
-from freightflow.plans.forecasting import load_model, save_model
+from freightflow.plans.forecasting import landed_state, load_model, save_model
 from freightflow.plans.models import demand_models
 
 DEMAND = "order_date date, part_name string, total_quantity bigint"
@@ -123,3 +123,13 @@ def test_demand_is_stored_per_day_and_part_not_per_shipment(spark, tmp_path):
     for i in range(1, 39):  # both rows of the repeated id are rejected
         expected[days[i], names[i]] = expected.get((days[i], names[i]), 0) + i + 1
     assert {(str(r.order_date), r.part_name): r.total_quantity for r in fc.daily_demand(fact, parts).collect()} == expected
+
+
+def test_state_of_landed_tables_is_told_without_opening_them(spark, tmp_path):
+    for name in ("shipments_raw", "inventory_snapshots"):
+        (tmp_path / f"{name}.parquet").mkdir()
+        (tmp_path / f"{name}.parquet" / "part-0.parquet").write_text("made up for the test, not Parquet")
+    first = landed_state(spark, str(tmp_path))
+    assert landed_state(spark, str(tmp_path)) == first
+    (tmp_path / "shipments_raw.parquet" / "part-1.parquet").write_text("one more file")
+    assert landed_state(spark, str(tmp_path)) != first
